@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evfleet.functions.bits import payload_words, physical_value, raw_bits, raw_value, words_needed
+from evfleet.functions.bits import extract_bits, payload_words, physical_value, raw_value
 from evfleet.functions.j1939 import lookup_key
 from evfleet.operators.dictionary import Dictionary
 
@@ -30,10 +30,9 @@ STATUS_SHORT = "short_payload"
 
 def attach_messages(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Frames with message_name, length, signals (NULL when unknown) and payload words."""
-    le, be = payload_words(F.col("data"), words_needed(dictionary.max_length))
     keyed = frames.withColumn("_key", lookup_key("can_id"))
     side = dictionary.side().withColumnRenamed("frame_id", "_key")
-    return keyed.join(side, "_key", "left").withColumn("_le", le).withColumn("_be", be)
+    return keyed.join(side, "_key", "left").withColumn("_w", payload_words(F.col("data"), dictionary.n_words))
 
 
 def decode_status() -> Column:
@@ -46,13 +45,11 @@ def decode_status() -> Column:
 
 
 def _signal_raw(s) -> Column:
-    bits = raw_bits(F.col("_le"), F.col("_be"), s["start_bit"], s["width"], s["little_endian"])
-    return raw_value(bits, s["width"], s["signed"])
+    return raw_value(extract_bits(F.col("_w"), s["layout"]), s["layout"]["sign_shift"], s["signed"])
 
 
 def _selector_raw(s) -> Column:
-    bits = raw_bits(F.col("_le"), F.col("_be"), s["sel_start"], s["sel_width"], s["sel_little_endian"])
-    return raw_value(bits, s["sel_width"], s["sel_signed"])
+    return raw_value(extract_bits(F.col("_w"), s["sel_layout"]), s["sel_layout"]["sign_shift"], s["sel_signed"])
 
 
 def _present(s) -> Column:
@@ -66,18 +63,27 @@ def _label(labels: Column, raw: Column) -> Column:
 
 def signal_values(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     """One row per decoded signal: seq, bus_id, timestamp, can_id, message_name,
-    signal_name, raw decimal(20,0), value, label, unit."""
+    signal_name, raw decimal(20,0), value, label, unit (plus minimum, maximum).
+
+    ``raw`` and the selector value are projected once as columns, so the
+    bit arithmetic is generated once per signal row however often it is used.
+    """
     attached = attach_messages(frames, dictionary).where(decode_status() == F.lit(STATUS_OK))
-    exploded = attached.select("seq", "bus_id", "timestamp", "can_id", "message_name", "_le", "_be",
+    exploded = attached.select("seq", "bus_id", "timestamp", "can_id", "message_name", "_w",
                                F.inline("signals"))
     s = {c: F.col(c) for c in exploded.columns}
-    raw = _signal_raw(s)
+    with_raw = exploded.select(
+        "seq", "bus_id", "timestamp", "can_id", "message_name", "signal_name", "scale", "offset",
+        "labels", "unit", "minimum", "maximum", "selector_value",
+        _signal_raw(s).alias("raw"),
+        F.when(s["selector_value"].isNotNull(), _selector_raw(s)).alias("_sel_raw"),
+    )
+    present = F.col("selector_value").isNull() | (F.col("_sel_raw") == F.col("selector_value").cast("decimal(20,0)"))
     return (
-        exploded.where(_present(s))
-        .select("seq", "bus_id", "timestamp", "can_id", "message_name", "signal_name",
-                raw.alias("raw"),
-                physical_value(raw, F.col("scale"), F.col("offset")).alias("value"),
-                _label(F.col("labels"), raw).alias("label"),
+        with_raw.where(present)
+        .select("seq", "bus_id", "timestamp", "can_id", "message_name", "signal_name", "raw",
+                physical_value(F.col("raw"), F.col("scale"), F.col("offset")).alias("value"),
+                _label(F.col("labels"), F.col("raw")).alias("label"),
                 "unit", "minimum", "maximum")
     )
 
@@ -85,29 +91,27 @@ def signal_values(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
 LONG_COLUMNS = ["seq", "bus_id", "timestamp", "can_id", "message_name", "signal_name", "raw", "value", "label", "unit"]
 
 
-def _present_signals(attached_signals: Column) -> Column:
-    return F.filter(attached_signals, lambda s: _present(s))
+def _decoded_signals() -> Column:
+    """Present signals of the frame's message, each as struct(s, raw) with raw computed once."""
+    present = F.filter(F.col("signals"), lambda s: _present(s))
+    return F.transform(present, lambda s: F.struct(s.alias("s"), _signal_raw(s).alias("raw")))
 
 
 def signal_map_column() -> Column:
-    present = _present_signals(F.col("signals"))
-    entries = F.transform(present, lambda s: F.struct(
-        s["signal_name"].alias("key"),
-        physical_value(_signal_raw(s), s["scale"], s["offset"]).alias("value")))
+    entries = F.transform(_decoded_signals(), lambda d: F.struct(
+        d["s"]["signal_name"].alias("key"),
+        physical_value(d["raw"], d["s"]["scale"], d["s"]["offset"]).alias("value")))
     return F.map_from_entries(entries)
 
 
 def signal_json_column() -> Column:
-    present = _present_signals(F.col("signals"))
-
-    def member(s):
-        raw = _signal_raw(s)
-        label = _label(s["labels"], raw)
-        number = physical_value(raw, s["scale"], s["offset"])
-        return F.struct(s["signal_name"].alias("key"),
+    def member(d):
+        label = _label(d["s"]["labels"], d["raw"])
+        number = physical_value(d["raw"], d["s"]["scale"], d["s"]["offset"])
+        return F.struct(d["s"]["signal_name"].alias("key"),
                         F.when(label.isNotNull(), label.cast("variant")).otherwise(number.cast("variant")).alias("value"))
 
-    members = F.concat(F.transform(present, member),
+    members = F.concat(F.transform(_decoded_signals(), member),
                        F.array(F.struct(F.lit("MessageName").alias("key"),
                                         F.col("message_name").cast("variant").alias("value"))))
     return F.to_json(F.map_from_entries(members))
@@ -131,7 +135,7 @@ def with_signal_json(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     return (
         attached.withColumn("decode_status", status)
         .withColumn("value", F.when(F.col("decode_status") == F.lit(STATUS_OK), signal_json_column()))
-        .drop("_key", "_le", "_be", "signals", "length")
+        .drop("_key", "_w", "signals", "length")
     )
 
 

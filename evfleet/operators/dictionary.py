@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evfleet.functions.bits import signal_layout, words_needed
+
 # Largest dimension that is broadcast; above it joins shuffle.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -33,6 +35,10 @@ class Dictionary:
     max_length: int
     rows: int
 
+    @property
+    def n_words(self) -> int:
+        return words_needed(self.max_length)
+
     def side(self) -> DataFrame:
         return guarded_broadcast(self.messages, self.rows)
 
@@ -47,22 +53,26 @@ def distinct_signals(signals: DataFrame) -> DataFrame:
 
 
 def fold_dictionary(messages: DataFrame, signals: DataFrame) -> Dictionary:
-    sig = distinct_signals(signals).select("frame_id", *SIGNAL_FIELDS)
+    """One row per message with its signals, each carrying its extraction layout
+    and, for multiplexed signals, the layout of the message's selector."""
+    stats = messages.agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("m")).first()
+    max_length, rows = int(stats["m"] or 8), int(stats["n"])
+    n_words = words_needed(max_length)
+    sig = distinct_signals(signals).select(
+        "frame_id", *SIGNAL_FIELDS,
+        signal_layout(F.col("start_bit"), F.col("width"), F.col("little_endian"), n_words).alias("layout"))
     selector = (
         sig.where(F.col("is_selector"))
         .groupBy("frame_id")
-        .agg(F.min_by(F.struct(
-            F.col("start_bit").alias("sel_start"), F.col("width").alias("sel_width"),
-            F.col("little_endian").alias("sel_little_endian"), F.col("signed").alias("sel_signed")),
-            F.col("start_bit")).alias("sel"))
+        .agg(F.min_by(F.struct(F.col("layout").alias("sel_layout"), F.col("signed").alias("sel_signed")),
+                      F.col("start_bit")).alias("sel"))
     )
     per_message = (
         sig.join(selector, "frame_id", "left")
         .groupBy("frame_id")
         .agg(F.collect_list(F.struct(
-            *[F.col(c) for c in SIGNAL_FIELDS],
-            F.col("sel.sel_start"), F.col("sel.sel_width"),
-            F.col("sel.sel_little_endian"), F.col("sel.sel_signed"),
+            *[F.col(c) for c in SIGNAL_FIELDS], F.col("layout"),
+            F.col("sel.sel_layout"), F.col("sel.sel_signed"),
         )).alias("signals"))
     )
     folded = (
@@ -71,5 +81,4 @@ def fold_dictionary(messages: DataFrame, signals: DataFrame) -> Dictionary:
         .select("frame_id", "message_name", "length",
                 F.coalesce(F.col("signals"), F.array().cast(per_message.schema["signals"].dataType)).alias("signals"))
     )
-    stats = messages.agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("m")).first()
-    return Dictionary(folded, int(stats["m"] or 8), int(stats["n"]))
+    return Dictionary(folded, max_length, rows)
