@@ -353,3 +353,9 @@ FROM can_frames
 WHERE can_id IS NOT NULL AND {KEY_SQL} NOT IN (SELECT frame_id FROM can_messages)
 GROUP BY 1
 """
+
+SIGNAL_ARCHIVE_SQL = f"""
+SELECT seq, bus_id, "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS date, can_id, message_name,
+       signal_name, raw, value, label, unit
+FROM ({SIGNAL_VALUES_SQL}) v
+"""

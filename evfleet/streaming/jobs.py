@@ -211,3 +211,26 @@ def republish_can_signals(spark: SparkSession, root: str) -> DataFrame:
     dictionary = fold_dictionary(read_table(spark, root, "can_messages"), read_table(spark, root, "can_signals"))
     run_to_end(start_republish(stream_table(spark, root, "can_frames"), dictionary, folder))
     return spark.read.parquet(f"{folder}/outbound").select(*REPUBLISH_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) for the final content of each job ----
+
+SEAT_TOTALS_SQL = """
+SELECT seq, bus_id, "timestamp", coalesce(len(seat_number), 0)::INT AS total_seat
+FROM seat_readings WHERE bus_id IS NOT NULL
+"""
+
+ARCHIVE_SEATS_BY_TIME_SQL = """
+SELECT seq, topic, bus_id, seat_number, "timestamp",
+       year(timezone('UTC', "timestamp"))::INT AS year, month(timezone('UTC', "timestamp"))::INT AS month,
+       day(timezone('UTC', "timestamp"))::INT AS day
+FROM seat_readings
+"""
+
+FATIGUE_WINDOWS_SQL = """
+SELECT bus_id, time_bucket(INTERVAL 1 MINUTE, "timestamp") AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, "timestamp") + INTERVAL 1 MINUTE AS window_end,
+       avg(coalesce(status, 0)) AS avg_status, count(*) AS samples
+FROM fatigue_readings
+GROUP BY ALL
+"""
