@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evfleet.functions.timeparts import MICROS_PER_HOUR, truncate_micros, utc_date, utc_parts
+from evfleet.operators.archive import rewrite_in_place
 from evfleet.operators.latest import latest_by_key
 from evfleet.sources.tables import READING_TABLES, read_table
 
@@ -92,6 +93,15 @@ def deduplicate_by_seq(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["seq"])
 
 
+def compact_position_archive(spark: SparkSession, path: str) -> str:
+    """Rewrite the location archive at ``path`` without replayed copies.
+
+    The compacted copy is written completely before it replaces the archive;
+    the previous archive is kept aside and its location returned.
+    """
+    return rewrite_in_place(spark, path, deduplicate_by_seq)
+
+
 def active_buses_per_hour(tables: list[DataFrame], relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting buses per UTC hour across reading tables.
 
