@@ -32,7 +32,11 @@ def attach_messages(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Frames with message_name, length, signals (NULL when unknown) and payload words."""
     keyed = frames.withColumn("_key", lookup_key("can_id"))
     side = dictionary.side().withColumnRenamed("frame_id", "_key")
-    return keyed.join(side, "_key", "left").withColumn("_w", payload_words(F.col("data"), dictionary.n_words))
+    joined = keyed.join(side, "_key", "left").withColumn("_w", payload_words(F.col("data"), dictionary.n_words))
+    selector = raw_value(extract_bits(F.col("_w"), F.col("sel_layout")), F.col("sel_layout")["sign_shift"],
+                         F.col("sel_signed"))
+    return joined.withColumn("_sel_raw", F.when(F.col("sel_layout").isNotNull(), selector)) \
+        .drop("sel_layout", "sel_signed")
 
 
 def decode_status() -> Column:
@@ -48,13 +52,9 @@ def _signal_raw(s) -> Column:
     return raw_value(extract_bits(F.col("_w"), s["layout"]), s["layout"]["sign_shift"], s["signed"])
 
 
-def _selector_raw(s) -> Column:
-    return raw_value(extract_bits(F.col("_w"), s["sel_layout"]), s["sel_layout"]["sign_shift"], s["sel_signed"])
-
-
 def _present(s) -> Column:
-    """A multiplexed signal is present only when its selector holds its value."""
-    return s["selector_value"].isNull() | (_selector_raw(s) == s["selector_value"].cast("decimal(20,0)"))
+    """A multiplexed signal is present only when its message's selector holds its value."""
+    return s["selector_value"].isNull() | (F.col("_sel_raw") == s["selector_value"].cast("decimal(20,0)"))
 
 
 def _label(labels: Column, raw: Column) -> Column:
@@ -69,14 +69,13 @@ def signal_values(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     bit arithmetic is generated once per signal row however often it is used.
     """
     attached = attach_messages(frames, dictionary).where(decode_status() == F.lit(STATUS_OK))
-    exploded = attached.select("seq", "bus_id", "timestamp", "can_id", "message_name", "_w",
+    exploded = attached.select("seq", "bus_id", "timestamp", "can_id", "message_name", "_w", "_sel_raw",
                                F.inline("signals"))
     s = {c: F.col(c) for c in exploded.columns}
     with_raw = exploded.select(
         "seq", "bus_id", "timestamp", "can_id", "message_name", "signal_name", "scale", "offset",
-        "labels", "unit", "minimum", "maximum", "selector_value",
+        "labels", "unit", "minimum", "maximum", "selector_value", "_sel_raw",
         _signal_raw(s).alias("raw"),
-        F.when(s["selector_value"].isNotNull(), _selector_raw(s)).alias("_sel_raw"),
     )
     present = F.col("selector_value").isNull() | (F.col("_sel_raw") == F.col("selector_value").cast("decimal(20,0)"))
     return (
@@ -135,7 +134,7 @@ def with_signal_json(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     return (
         attached.withColumn("decode_status", status)
         .withColumn("value", F.when(F.col("decode_status") == F.lit(STATUS_OK), signal_json_column()))
-        .drop("_key", "_w", "signals", "length")
+        .drop("_key", "_w", "_sel_raw", "signals", "length")
     )
 
 

@@ -53,8 +53,9 @@ def distinct_signals(signals: DataFrame) -> DataFrame:
 
 
 def fold_dictionary(messages: DataFrame, signals: DataFrame) -> Dictionary:
-    """One row per message with its signals, each carrying its extraction layout
-    and, for multiplexed signals, the layout of the message's selector."""
+    """One row per message: its signals (each with its extraction layout) and,
+    for multiplexed messages, the selector's layout, so the selector is
+    extracted once per frame rather than once per signal."""
     stats = messages.agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("m")).first()
     max_length, rows = int(stats["m"] or 8), int(stats["n"])
     n_words = words_needed(max_length)
@@ -66,19 +67,16 @@ def fold_dictionary(messages: DataFrame, signals: DataFrame) -> Dictionary:
         .groupBy("frame_id")
         .agg(F.min_by(F.struct(F.col("layout").alias("sel_layout"), F.col("signed").alias("sel_signed")),
                       F.col("start_bit")).alias("sel"))
+        .select("frame_id", "sel.sel_layout", "sel.sel_signed")
     )
-    per_message = (
-        sig.join(selector, "frame_id", "left")
-        .groupBy("frame_id")
-        .agg(F.collect_list(F.struct(
-            *[F.col(c) for c in SIGNAL_FIELDS], F.col("layout"),
-            F.col("sel.sel_layout"), F.col("sel.sel_signed"),
-        )).alias("signals"))
-    )
+    per_message = sig.groupBy("frame_id").agg(
+        F.collect_list(F.struct(*[F.col(c) for c in SIGNAL_FIELDS], F.col("layout"))).alias("signals"))
     folded = (
         messages.select("frame_id", "message_name", "length")
         .join(per_message, "frame_id", "left")
+        .join(selector, "frame_id", "left")
         .select("frame_id", "message_name", "length",
-                F.coalesce(F.col("signals"), F.array().cast(per_message.schema["signals"].dataType)).alias("signals"))
+                F.coalesce(F.col("signals"), F.array().cast(per_message.schema["signals"].dataType)).alias("signals"),
+                "sel_layout", "sel_signed")
     )
     return Dictionary(folded, max_length, rows)

@@ -8,9 +8,11 @@ its first ``length`` bytes, the surplus discarded and the buffer emptied.
 Batch plan (no key is ever gathered whole into one task):
 
 1. Each key's fragments are cut into slices of a column monotone in the
-   order (e.g. an hour of event time). Per slice, the fold is summarised for
-   every possible starting buffer length ``s < length``: the end length and
-   whether a message completed (``applyInPandas`` per slice).
+   order (e.g. an hour of event time). Rows are hash-partitioned by (key,
+   slice) and sorted within partitions, and one ``mapInPandas`` pass per
+   partition summarises every slice it holds: for each possible starting
+   buffer length ``s < length``, the end length and whether a message
+   completed.
 2. Per key, slice summaries are composed in order with Spark higher-order
    functions, giving each slice its true starting length and the next slice
    in which its trailing bytes complete a message. One row per slice.
@@ -30,7 +32,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from evfleet.functions.j1939 import lookup_key
 from evfleet.operators.dictionary import guarded_broadcast
@@ -84,38 +85,78 @@ _SUMMARY_SCHEMA = "k1 string, k2 bigint, _slice bigint, _end array<int>, _emit a
 _LABEL_SCHEMA = ("k1 string, k2 bigint, _msg_slice bigint, _msg_k int, _slice bigint, _pos bigint, "
                  "_id struct<first:bigint,name:string>, data binary, timestamp timestamp, "
                  "message_name string, length int")
+GROUP = ["k1", "k2", "_slice"]
 
 
-def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(["o1", "o2", "o3"], na_position="last", kind="mergesort").reset_index(drop=True)
+def _slice_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of a partition sorted by (key, slice, order), regrouped into whole slices.
 
-
-def _summaries(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in it:
-        if pdf.empty:
-            continue
-        pdf = _sorted(pdf)
-        end, emit = summarize(pdf["_size"].tolist(), int(pdf["length"].iloc[0]))
-        yield pd.DataFrame({"k1": [pdf["k1"].iloc[0]], "k2": [pdf["k2"].iloc[0]], "_slice": [pdf["_slice"].iloc[0]],
-                            "_end": [end], "_emit": [emit]})
-
-
-def _labels(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in it:
+    A slice may straddle two Arrow batches; its head is held back until the
+    next batch completes it. Slices are bounded, so what is held is bounded.
+    """
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
             continue
-        pdf = _sorted(pdf)
-        ordinals, _ = label(pdf["_size"].tolist(), int(pdf["length"].iloc[0]), int(pdf["start"].iloc[0]))
-        here, later = pdf["_slice"].iloc[0], pdf["completes_in"].iloc[0]
-        msg_slice = [None if o == -1 and pd.isna(later) else (int(later) if o == -1 else int(here)) for o in ordinals]
-        msg_k = [0 if o == -1 else o for o in ordinals]
+        last = tuple(pdf[c].iloc[-1] for c in GROUP)
+        tail = (pdf["k1"] == last[0]) & (pdf["k2"] == last[1]) & (pdf["_slice"] == last[2])
+        carry = pdf[tail]
+        done = pdf[~tail]
+        if not done.empty:
+            yield done.reset_index(drop=True)
+    if carry is not None and not carry.empty:
+        yield carry.reset_index(drop=True)
+
+
+def _runs(pdf: pd.DataFrame):
+    """(start, stop) row ranges of consecutive equal (key, slice) in a sorted frame."""
+    keys = pdf[GROUP]
+    change = (keys != keys.shift()).any(axis=1).to_numpy()
+    starts = np.flatnonzero(change)
+    stops = np.append(starts[1:], len(pdf))
+    return zip(starts.tolist(), stops.tolist())
+
+
+def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in _slice_runs(batches):
+        sizes, lengths = pdf["_size"].to_numpy(), pdf["length"].to_numpy()
+        rows = []
+        for a, b in _runs(pdf):
+            end, emit = summarize(sizes[a:b].tolist(), int(lengths[a]))
+            rows.append((pdf["k1"].iat[a], int(pdf["k2"].iat[a]), int(pdf["_slice"].iat[a]), end, emit))
+        yield pd.DataFrame(rows, columns=["k1", "k2", "_slice", "_end", "_emit"])
+
+
+def _labels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in _slice_runs(batches):
+        sizes, lengths = pdf["_size"].to_numpy(), pdf["length"].to_numpy()
+        msg_slice, msg_k, pos = [], [], []
+        for a, b in _runs(pdf):
+            ordinals, _ = label(sizes[a:b].tolist(), int(lengths[a]), int(pdf["start"].iat[a]))
+            here, later = int(pdf["_slice"].iat[a]), pdf["completes_in"].iat[a]
+            for i, o in enumerate(ordinals):
+                if o == -1:
+                    msg_slice.append(None if pd.isna(later) else int(later))
+                    msg_k.append(0)
+                else:
+                    msg_slice.append(here)
+                    msg_k.append(o)
+                pos.append(i)
         out = pd.DataFrame({
             "k1": pdf["k1"], "k2": pdf["k2"], "_msg_slice": msg_slice, "_msg_k": msg_k,
-            "_slice": pdf["_slice"], "_pos": np.arange(len(pdf)), "_id": pdf["_id"], "data": pdf["data"],
+            "_slice": pdf["_slice"], "_pos": pos, "_id": pdf["_id"], "data": pdf["data"],
             "timestamp": pdf["timestamp"], "message_name": pdf["message_name"], "length": pdf["length"]})
         yield out[out["_msg_slice"].notna()]
 
 
+def _in_slice_order(df: DataFrame) -> DataFrame:
+    """Each (key, slice) in one partition, rows in fold order; hot keys spread by slice."""
+    return df.repartition(*GROUP).sortWithinPartitions(
+        *GROUP, F.col("o1").asc_nulls_last(), F.col("o2").asc_nulls_last(), F.col("o3").asc_nulls_last())
+
+
 def _compose(summaries: DataFrame) -> DataFrame:
     """Per key, fold slice summaries in order: (slice, true start, slice where its tail completes)."""
     ordered = summaries.groupBy("k1", "k2").agg(
@@ -165,11 +206,10 @@ def reassemble(frames: DataFrame, order: Sequence[Column], slice_expr: Column, i
         F.lit(1).alias("fragments"), F.expr("substring(data, 1, length)").alias("data"))
     short = base.where(F.col("_size") < F.col("length"))
 
-    summaries = short.select("k1", "k2", "_slice", "length", "_size", "o1", "o2", "o3") \
-        .groupBy("k1", "k2", "_slice").applyInPandas(_summaries, _SUMMARY_SCHEMA)
+    summaries = _in_slice_order(short.select("k1", "k2", "_slice", "length", "_size", "o1", "o2", "o3")) \
+        .mapInPandas(_summaries, _SUMMARY_SCHEMA)
     starts = _compose(summaries)
-    labelled = short.join(starts, ["k1", "k2", "_slice"]).groupBy("k1", "k2", "_slice") \
-        .applyInPandas(_labels, _LABEL_SCHEMA)
+    labelled = _in_slice_order(short.join(starts, GROUP)).mapInPandas(_labels, _LABEL_SCHEMA)
 
     parts = F.sort_array(F.collect_list(F.struct(
         F.struct("_slice", "_pos").alias("rank"), "_id", "data", "timestamp"))).alias("parts")

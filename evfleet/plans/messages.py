@@ -26,9 +26,9 @@ def _hour_slice(ts: str = "timestamp"):
 
 def reassemble_archive(frames: DataFrame, messages: DataFrame) -> DataFrame:
     """Messages over 8 bytes rebuilt per (bus_id, can_id) in (timestamp, seq) order."""
-    usable = frames.where(F.col("bus_id").isNotNull() & F.col("can_id").isNotNull() & F.col("data").isNotNull()) \
-        .dropDuplicates(["seq"])
-    fragments = long_messages(usable, messages)
+    usable = frames.where(F.col("bus_id").isNotNull() & F.col("can_id").isNotNull() & F.col("data").isNotNull())
+    # Keep only fragments of long messages (a broadcast semi-join) before the replay shuffle.
+    fragments = long_messages(usable, messages).dropDuplicates(["seq"])
     rebuilt = reassemble(fragments, order=[F.col("timestamp"), F.lit(None), F.col("seq")],
                          slice_expr=_hour_slice(), ident=F.struct(F.col("seq").alias("first"), F.lit(None).cast("string").alias("name")))
     return rebuilt.select("bus_id", "can_id", "message_name", "timestamp",

@@ -169,7 +169,10 @@ SIGNAL_ARCHIVE_COLUMNS = ["seq", "bus_id", "timestamp", "date", "can_id", "messa
 def start_signal_archive(frames: DataFrame, dictionary, folder: str, processing_time: str | None = None):
     """Stream-static decode against the broadcast dictionary into a date/message partitioned archive."""
     values = decode.signal_values(frames, dictionary).withColumn("date", utc_date("timestamp"))
-    writer = (values.select(*SIGNAL_ARCHIVE_COLUMNS).writeStream.format("parquet")
+    # One writer task per (date, message) of a micro-batch, rather than every task writing every folder;
+    # a micro-batch is bounded by the source's per-trigger limit, so no value grows without bound.
+    clustered = values.select(*SIGNAL_ARCHIVE_COLUMNS).repartition("date", "message_name")
+    writer = (clustered.writeStream.format("parquet")
               .option("path", f"{folder}/archive").option("checkpointLocation", _checkpoint(folder))
               .partitionBy("date", "message_name"))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
