@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from evfleet.functions.timeparts import utc_date
+from evfleet.functions.timeparts import utc_date, utc_parts
 from evfleet.operators import decode
 from evfleet.operators.dictionary import fold_dictionary
 from evfleet.operators.keyed_table import KeyedTable
@@ -66,17 +66,24 @@ def seat_totals(spark: SparkSession, root: str) -> DataFrame:
 SEAT_ARCHIVE_COLUMNS = ["seq", "topic", "bus_id", "seat_number", "timestamp", "year", "month", "day"]
 
 
-def start_seat_archive(seats: DataFrame, folder: str, processing_time: str | None = None):
-    """File sink partitioned by UTC year, month, day; exactly-once through its commit log."""
-    d = utc_date("timestamp")
-    parts = seats.select("seq", "topic", "bus_id", "seat_number", "timestamp",
-                         F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
-    writer = (parts.writeStream.format("parquet").option("path", f"{folder}/archive")
-              .option("checkpointLocation", _checkpoint(folder)).partitionBy("year", "month", "day"))
+def start_archive_by_time(stream: DataFrame, folder: str, grain: str = "day", processing_time: str | None = None):
+    """File sink partitioned by UTC calendar parts of ``timestamp`` down to ``grain``
+    (day by default: finer grains write many small files); exactly-once through
+    the sink's commit log."""
+    parts = utc_parts("timestamp", grain)
+    names = [p for p in ("year", "month", "day", "hour", "minute", "second")][: len(parts)]
+    writer = (stream.select(*stream.columns, *parts).writeStream.format("parquet")
+              .option("path", f"{folder}/archive").option("checkpointLocation", _checkpoint(folder))
+              .partitionBy(*names))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
+def start_seat_archive(seats: DataFrame, folder: str, processing_time: str | None = None):
+    return start_archive_by_time(seats.select("seq", "topic", "bus_id", "seat_number", "timestamp"), folder,
+                                 "day", processing_time)
+
+
 def archive_seats_by_time(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "archive_seats_by_time")
     run_to_end(start_seat_archive(stream_table(spark, root, "seat_readings"), folder))

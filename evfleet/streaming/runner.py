@@ -49,3 +49,15 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | str, colum
     if BATCH_COLUMN not in full.fieldNames():
         full = full.add(BATCH_COLUMN, LongType())
     return spark.read.schema(full).parquet(root).select(*columns)
+
+
+def preview_stream(stream: DataFrame, mode: str = "append", sink: str = "console", name: str | None = None,
+                   checkpoint: str | None = None, processing_time: str | None = None) -> StreamingQuery:
+    """Show micro-batches untruncated (``console``), or keep them queryable (``memory`` with ``name``)."""
+    writer = stream.writeStream.format(sink).outputMode(mode).option("truncate", "false")
+    if name:
+        writer = writer.queryName(name)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()

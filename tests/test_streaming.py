@@ -75,3 +75,16 @@ def test_seat_totals_restart(spark, sf, tmp_path):
     run_to_end(jobs.start_seat_totals(spark, stream_table(spark, str(data), "seat_readings", 1), folder))
     rows = jobs.read_batches(spark, f"{folder}/rows", jobs.SEAT_TOTAL_SCHEMA, jobs.SEAT_TOTAL_COLUMNS)
     assert_matches_sql(rows, sf, ["seat_readings"], jobs.SEAT_TOTALS_SQL)
+
+
+def test_preview_to_memory_and_archive_grain(spark, sf, tmp_path):
+    from evfleet.streaming.runner import preview_stream
+    q = preview_stream(stream_table(spark, sf, "fatigue_readings"), sink="memory", name="fatigue_preview",
+                       checkpoint=str(tmp_path / "ck"))
+    run_to_end(q)
+    assert spark.table("fatigue_preview").count() == spark.read.parquet(f"{sf}/fatigue_readings.parquet").count()
+    folder = str(tmp_path / "hourly")
+    run_to_end(jobs.start_archive_by_time(stream_table(spark, sf, "fatigue_readings"), folder, "hour"))
+    back = spark.read.parquet(f"{folder}/archive")
+    assert {"year", "month", "day", "hour"} <= set(back.columns)
+    assert back.count() == spark.read.parquet(f"{sf}/fatigue_readings.parquet").count()
