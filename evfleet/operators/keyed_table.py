@@ -44,8 +44,12 @@ class KeyedTable:
 
     def upsert(self, df: DataFrame, batch_id: str | int | None = None) -> str:
         """Append ``df`` as one batch; NULL keys are not stored. Returns the batch id."""
+        # A fresh id never replaces anything; a numbered micro-batch replaces only
+        # its own earlier attempt, which keeps replays after a restart idempotent.
+        mode = "overwrite"
         if batch_id is None:
             batch_id = f"t{int(time.time() * 1000):015d}{uuid.uuid4().hex[:8]}"
+            mode = "errorifexists"
         elif isinstance(batch_id, int):
             batch_id = f"b{batch_id:015d}"
         rows = df.select(*self.columns)
@@ -53,7 +57,7 @@ class KeyedTable:
             rows = rows.where(F.col(k).isNotNull())
         # Within one batch the key is already reduced, so reads merge fewer rows.
         rows = latest_by_key(rows, self.keys, self.order)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        rows.write.mode(mode).parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
         return str(batch_id)
 
     def read(self) -> DataFrame:

@@ -48,3 +48,24 @@ def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
 
     joined = with_lag.join(carry_in, on=[*group_cols, _SLICE], how="left")
     return joined.withColumn(prev_name, F.coalesce(F.col(_PREV), F.col(_CARRY))).drop(_SLICE, _PREV, _CARRY)
+
+
+def running_count(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], flag: Column,
+                  slice_expr: Column, name: str) -> DataFrame:
+    """Add ``name``: the number of rows with ``flag`` true up to and including this row of its group.
+
+    The count is summed within each slice, and each slice adds the total of
+    all earlier slices of its group (a sum over one row per slice), so no
+    group is ever sorted in one piece.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    sliced = df.withColumn(_SLICE, slice_expr).withColumn("_flag", F.when(flag, 1).otherwise(0))
+    in_slice = Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = sliced.withColumn("_local", F.sum("_flag").over(in_slice))
+    totals = counted.groupBy(*group_cols, _SLICE).agg(F.sum("_flag").alias("_total"))
+    before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, _SLICE, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    joined = counted.join(offsets, on=[*group_cols, _SLICE], how="left")
+    return joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")) \
+        .drop(_SLICE, "_flag", "_local", "_offset")

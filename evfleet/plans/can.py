@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evfleet.functions.j1939 import hex8, id_fields
-from evfleet.functions.timeparts import utc_date
+from evfleet.functions.timeparts import MICROS_PER_HOUR, truncate_micros, utc_date
 from evfleet.operators import decode, lookup
 from evfleet.operators.dictionary import Dictionary, fold_dictionary
 from evfleet.operators.keyed_table import KeyedTable
 from evfleet.operators.latest import latest_by_key
+from evfleet.operators.sequence import with_previous
 from evfleet.session import run_folder
 from evfleet.sources.tables import read_table
 
@@ -20,6 +21,7 @@ SENSOR_COLUMNS = ["bus_id", "timestamp", "can_id", "dlc", "data", "message_name"
 SENSOR_KEY = ["bus_id", "timestamp", "can_id"]
 RECENT_ROWS = 10
 QUANTILE_ACCURACY = 10_000
+CHANGE_SLICE_MICROS = MICROS_PER_HOUR
 
 
 def base_dictionary(spark: SparkSession, root: str) -> Dictionary:
@@ -80,6 +82,25 @@ def signal_quantiles(frames: DataFrame, dictionary: Dictionary, accuracy: int =
     )
 
 
+def signal_changes(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Readings where a signal's value differs from the previous reading of the
+    same bus, message and signal (time, then seq order); the first reading counts
+    as a change from NULL. Replayed frames are read once.
+
+    Pairing uses time slices of the signal's history, so a bus that reports a
+    signal at a high rate never has its whole history sorted in one task.
+    """
+    once = frames.where(F.col("bus_id").isNotNull()).dropDuplicates(["seq"])
+    values = decode.signal_values(once, dictionary).select(
+        "bus_id", "message_name", "signal_name", "timestamp", "seq", "value")
+    paired = with_previous(values, ["bus_id", "message_name", "signal_name"], ["timestamp", "seq"], ["value"],
+                           truncate_micros("timestamp", CHANGE_SLICE_MICROS))
+    prev = F.col("prev.value")
+    changed = F.col("prev").isNull() | ~prev.eqNullSafe(F.col("value"))
+    return paired.where(changed).select("bus_id", "message_name", "signal_name", "timestamp", "seq",
+                                        prev.alias("previous_value"), "value")
+
+
 def sensor_rows(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Rows of the sensor table: one per (bus_id, timestamp, can_id), highest seq wins.
 
@@ -177,6 +198,10 @@ def signal_quantiles_approx_query(spark: SparkSession, root: str) -> DataFrame:
     return signal_quantiles(frames_of(spark, root), base_dictionary(spark, root))
 
 
+def signal_changes_query(spark: SparkSession, root: str) -> DataFrame:
+    return signal_changes(frames_of(spark, root), base_dictionary(spark, root))
+
+
 def can_sensor_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every frame into sensor_data_bus and return the stored table."""
     table = sensor_table(spark, f"{run_folder(spark, 'serving')}/sensor_data_bus")
@@ -359,3 +384,11 @@ SELECT seq, bus_id, "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS d
        signal_name, raw, value, label, unit
 FROM ({SIGNAL_VALUES_SQL}) v
 """
+
+SIGNAL_CHANGES_SQL = f"""
+SELECT bus_id, message_name, signal_name, "timestamp", seq, pv AS previous_value, value FROM (
+  SELECT *, lag(value) OVER w AS pv, row_number() OVER w AS rn
+  FROM ({signal_values_sql(_FRAMES_ONCE)}) v
+  WINDOW w AS (PARTITION BY bus_id, message_name, signal_name ORDER BY "timestamp", seq))
+WHERE rn = 1 OR pv IS DISTINCT FROM value
+"""

@@ -59,7 +59,7 @@ def export_decoded(decoded: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write decoded messages as JSON Lines (one object per message); return them and their count."""
     seen = Observation("decoded_messages")
     kept = decoded.persist()
-    kept.observe(seen, F.count(F.lit(1)).alias("messages")).select("value").write.mode("overwrite").text(path)
+    kept.observe(seen, F.count(F.lit(1)).alias("messages")).select("value").write.mode("errorifexists").text(path)
     return kept, int(seen.get["messages"])
 
 

@@ -25,6 +25,9 @@ def read_capture_files(spark: SparkSession, paths: list[str] | str) -> DataFrame
 
 
 def write_capture_csv(lines: DataFrame, path: str) -> None:
-    """Lines in the logger's eight-column layout, header included, every field quoted."""
+    """Lines in the logger's eight-column layout, header included, every field quoted.
+
+    ``path`` must not exist yet; nothing already there is replaced.
+    """
     out = lines.select(*[F.col(c).alias(h) for c, h in zip(CAPTURE_TEXT_COLUMNS, CAPTURE_HEADERS)])
-    out.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
+    out.write.mode("errorifexists").option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
