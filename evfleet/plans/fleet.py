@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from evfleet.functions.timeparts import MICROS_PER_HOUR, truncate_micros, utc_date, utc_parts
 from evfleet.operators.archive import rewrite_in_place
 from evfleet.operators.latest import latest_by_key
+from evfleet.operators.sequence import running_count, with_previous
 from evfleet.sources.tables import READING_TABLES, read_table
 
 MINUTE_PARTS = ["year", "month", "day", "hour", "minute"]
@@ -88,6 +89,26 @@ def bus_status_snapshot(positions: DataFrame, fatigue: DataFrame, seats: DataFra
     )
 
 
+def fatigue_alerts(fatigue: DataFrame) -> DataFrame:
+    """Fatigue episodes: maximal runs of consecutive non-zero verdicts per bus.
+
+    Readings of a bus are taken in (timestamp, seq) order, replays once; a
+    missing status is 0. One row per episode: bus_id, episode_no (1-based per
+    bus), start_time, end_time, readings, peak_status (largest code seen).
+    Pairing and numbering run over hourly slices of each bus's history.
+    """
+    readings = fill_fatigue_status(fatigue.where(F.col("bus_id").isNotNull()).dropDuplicates(["seq"])) \
+        .select("bus_id", "timestamp", "seq", "status")
+    slice_of = truncate_micros("timestamp", MICROS_PER_HOUR)
+    paired = with_previous(readings, ["bus_id"], ["timestamp", "seq"], ["status"], slice_of)
+    alert = F.col("status") != 0
+    opens = alert & (F.col("prev").isNull() | (F.col("prev.status") == 0))
+    numbered = running_count(paired, ["bus_id"], ["timestamp", "seq"], opens, slice_of, "episode_no")
+    return numbered.where(alert).groupBy("bus_id", "episode_no").agg(
+        F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"),
+        F.count(F.lit(1)).alias("readings"), F.max("status").alias("peak_status"))
+
+
 def deduplicate_by_seq(readings: DataFrame) -> DataFrame:
     """One row per source record: rows sharing ``seq`` are identical replays."""
     return readings.dropDuplicates(["seq"])
@@ -141,6 +162,10 @@ def bus_status_snapshot_query(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, "seat_readings"))
 
 
+def fatigue_alerts_query(spark: SparkSession, root: str) -> DataFrame:
+    return fatigue_alerts(read_table(spark, root, "fatigue_readings"))
+
+
 def active_buses_per_hour_query(spark: SparkSession, root: str) -> DataFrame:
     return active_buses_per_hour([read_table(spark, root, t) for t in READING_TABLES])
 
@@ -197,3 +222,20 @@ FROM b LEFT JOIN p USING (bus_id) LEFT JOIN f USING (bus_id) LEFT JOIN s USING (
 DEDUPLICATE_POSITIONS_SQL = """
 SELECT DISTINCT seq, topic, bus_id, lat, long, "timestamp" FROM bus_positions
 """
+
+FATIGUE_ALERTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (seq) bus_id, "timestamp", seq, coalesce(status, 0) AS status
+  FROM fatigue_readings WHERE bus_id IS NOT NULL
+), p AS (
+  SELECT *, lag(status) OVER (PARTITION BY bus_id ORDER BY "timestamp", seq) AS ps FROM r
+), n AS (
+  SELECT *, sum(CASE WHEN status <> 0 AND (ps IS NULL OR ps = 0) THEN 1 ELSE 0 END)
+            OVER (PARTITION BY bus_id ORDER BY "timestamp", seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS episode_no
+  FROM p
+)
+SELECT bus_id, episode_no::BIGINT AS episode_no, min("timestamp") AS start_time, max("timestamp") AS end_time,
+       count(*) AS readings, max(status) AS peak_status
+FROM n WHERE status <> 0 GROUP BY bus_id, episode_no
+"""

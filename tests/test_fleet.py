@@ -55,3 +55,19 @@ def test_fatigue_vector(spark):
                                "bus_id string, status int, timestamp timestamp")
     row = f.fatigue_per_minute(df).first()
     assert (row.avg_status, row.samples) == (0.5, 4)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_fatigue_alerts(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(f.fatigue_alerts_query(spark, root), root, ["fatigue_readings"], f.FATIGUE_ALERTS_SQL)
+
+
+def test_fatigue_alert_vector(spark):
+    import datetime as dt
+    t = lambda h: dt.datetime(2026, 3, 2, 5, 0) + dt.timedelta(minutes=25 * h)
+    rows = [(1, "A", 0, t(0)), (2, "A", 2, t(1)), (3, "A", 3, t(2)), (4, "A", None, t(3)),
+            (5, "A", 1, t(4)), (5, "A", 1, t(4)), (6, "A", -1, t(5))]
+    df = spark.createDataFrame(rows, "seq long, bus_id string, status int, timestamp timestamp")
+    got = [(r.episode_no, r.readings, r.peak_status) for r in f.fatigue_alerts(df).orderBy("episode_no").collect()]
+    assert got == [(1, 2, 3), (2, 2, 1)]
