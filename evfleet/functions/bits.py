@@ -27,16 +27,29 @@ def words_needed(max_length_bytes: int) -> int:
     return max(1, (max_length_bytes + 7) // 8) + 1
 
 
+def byte_swap(word: Column) -> Column:
+    """The 8 bytes of a long in reverse order."""
+    parts = []
+    for i in range(8):
+        shift = 56 - 16 * i
+        moved = F.shiftleft(word, shift) if shift >= 0 else F.shiftrightunsigned(word, -shift)
+        parts.append(moved.bitwiseAND(F.lit(0xFF << (56 - 8 * i)).cast("long")) if 0 < i < 7 else moved)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.bitwiseOR(p)
+    return out
+
+
 def payload_words(data: Column, n_words: int) -> Column:
-    """array<long> of 2 * ``n_words``: little-endian words then big-endian words; missing bytes are 0."""
+    """array<long> of 2 * ``n_words``: little-endian words then big-endian words; missing bytes are 0.
+
+    Each 8-byte chunk is read once as a big-endian long (hex text through
+    ``conv`` with a signed target, so all 64 bits survive); its little-endian
+    twin is a byte swap in plain shifts and masks.
+    """
     hexed = F.rpad(F.hex(data), 16 * n_words, "0")
-    le, be = [], []
-    for k in range(n_words):
-        chunk = F.substring(hexed, 16 * k + 1, 16)
-        reversed_pairs = F.concat(*[F.substring(chunk, 2 * i + 1, 2) for i in range(7, -1, -1)])
-        le.append(F.conv(reversed_pairs, 16, -10).cast("long"))
-        be.append(F.conv(chunk, 16, -10).cast("long"))
-    return F.array(*le, *be)
+    be = [F.conv(F.substring(hexed, 16 * k + 1, 16), 16, -10).cast("long") for k in range(n_words)]
+    return F.array(*[byte_swap(w) for w in be], *be)
 
 
 def _shl(x: Column, n: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from evfleet.functions.bits import extract_bits, payload_words, physical_value, raw_value
 from evfleet.functions.j1939 import lookup_key
 from evfleet.operators.dictionary import Dictionary
+from evfleet.operators.partitioning import spread
 
 STATUS_OK = "ok"
 STATUS_NULL = "null_input"
@@ -30,7 +31,7 @@ STATUS_SHORT = "short_payload"
 
 def attach_messages(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Frames with message_name, length, signals (NULL when unknown) and payload words."""
-    keyed = frames.withColumn("_key", lookup_key("can_id"))
+    keyed = spread(frames).withColumn("_key", lookup_key("can_id"))
     side = dictionary.side().withColumnRenamed("frame_id", "_key")
     joined = keyed.join(side, "_key", "left").withColumn("_w", payload_words(F.col("data"), dictionary.n_words))
     selector = raw_value(extract_bits(F.col("_w"), F.col("sel_layout")), F.col("sel_layout")["sign_shift"],

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from evfleet.functions import protobuf_wire as wire
 from evfleet.functions.timeparts import epoch_millis_to_time
+from evfleet.operators.partitioning import spread
 
 UNKNOWN_TOPIC, MISSING_BUS_ID, NULL_VALUE, BAD_PAYLOAD = "unknown_topic", "missing_bus_id", "null_value", "bad_payload"
 
@@ -82,7 +83,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def decode_envelopes(env: DataFrame) -> DataFrame:
     """Every envelope with its routing fields, decoded payload and ``reason`` (NULL when usable)."""
-    decoded = envelope_fields(env).mapInArrow(_decode_batches, DECODED_SCHEMA)
+    decoded = spread(envelope_fields(env)).mapInArrow(_decode_batches, DECODED_SCHEMA)
     reason = F.coalesce(F.col("pre_reason"), F.when(~F.col("parsed"), F.lit(BAD_PAYLOAD)))
     return decoded.withColumn("reason", reason).drop("pre_reason")
 
