@@ -45,3 +45,15 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+
+
+def read_archive(spark: SparkSession, root: str, topic: str, schema=None) -> DataFrame:
+    """One topic's archive under ``root/topic=<topic>``, in either layout the jobs write
+    (``bus_id=<b>/`` from a file sink, or ``batch_id=<n>/bus_id=<b>/`` from a batch-keyed sink).
+
+    With ``schema`` the column types are declared, partition columns included;
+    otherwise they are inferred. The batch folder level is dropped.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(f"{root.rstrip('/')}/topic={topic}")
+    return df.drop("batch_id") if "batch_id" in df.columns else df

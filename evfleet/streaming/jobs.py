@@ -135,23 +135,32 @@ def fatigue_windows(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- incremental mileage ----
 
-SEEN_SCHEMA = "seq bigint, topic string, bus_id string, lat double, long double, timestamp timestamp, date date"
+SEEN_SCHEMA = "seq bigint, topic string, bus_id string, lat double, long double, timestamp timestamp, " \
+              "date date, batch_id bigint"
 
 
 def start_mileage_incremental(spark: SparkSession, positions: DataFrame, folder: str,
                               processing_time: str | None = None):
     """Per micro-batch: store its fixes, recompute only the bus-days it touched, upsert them,
-    then recompute totals of the buses it touched from the daily table."""
+    then recompute totals of the buses it touched from the daily table.
+
+    Fixes are stored as ``seen/date=<d>/batch_id=<n>/``, written with dynamic
+    partition overwrite: a replayed batch replaces only its own folders, and
+    the recomputation reads only the dates the batch touched.
+    """
     day_table, bus_table = mileage.mileage_tables(spark, folder)
     seen_root = f"{folder}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fixes = batch.where(F.col("bus_id").isNotNull()).withColumn("date", utc_date("timestamp"))
-        write_batch(fixes, seen_root, batch_id, partition_by=["date"])
-        touched = read_batches(spark, f"{seen_root}/batch_id={batch_id}", SEEN_SCHEMA.replace(", date date", "")
-                               + ", date date", ["bus_id", "date"]).distinct()
-        seen = read_batches(spark, seen_root, SEEN_SCHEMA, ["seq", "topic", "bus_id", "lat", "long", "timestamp", "date"])
-        affected = seen.join(touched, ["bus_id", "date"], "left_semi").drop("date")
+        fixes = batch.where(F.col("bus_id").isNotNull()).select(
+            "seq", "topic", "bus_id", "lat", "long", "timestamp",
+            utc_date("timestamp").alias("date"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        fixes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("date", "batch_id").parquet(seen_root)
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_root)
+        touched = seen.where(F.col("batch_id") == F.lit(batch_id)).select("bus_id", "date").distinct()
+        # The semi-join on the date partition column lets dynamic partition pruning skip untouched days.
+        affected = seen.join(touched, ["bus_id", "date"], "left_semi").drop("date", "batch_id")
         day_table.upsert(mileage.daily_mileage(mileage.trip_legs(affected)), batch_id=batch_id)
         buses = touched.select("bus_id").distinct()
         daily = day_table.read().join(buses, "bus_id", "left_semi")
