@@ -33,7 +33,7 @@ def read_dbc_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     Dictionary files are small; each is read whole (``wholetext``) so its line
     numbers are exact, then split into lines on the executors.
     """
-    files = spark.read.option("wholetext", True).text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value"))
     return files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

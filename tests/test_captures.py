@@ -5,7 +5,7 @@ import pytest
 
 from evfleet.plans import captures as c
 from evfleet.plans import dictionary as d
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 CAP = ["capture_rows", "can_messages", "pgn_catalogue"]
 
@@ -75,5 +75,15 @@ def test_dbc_files_round_trip(spark, sf, tmp_path):
     for name, text in by_file.items():
         (tmp_path / name).write_text("\n".join(text), newline="")
     loaded = read_dbc_files(spark, str(tmp_path))
-    assert sorted(map(tuple, dbc_signals(loaded).select("file_name", "frame_id", "signal_name").collect())) == \
-        sorted(map(tuple, d.read_signal_dictionary_query(spark, sf).select("file_name", "frame_id", "signal_name").collect()))
+    got = sorted(tuple(r) for r in loaded.collect())
+    assert got == sorted((r.file_name, r.line_no, r.line) for r in lines)
+    assert_same_rows(rows_of(dbc_signals(loaded)), rows_of(d.read_signal_dictionary_query(spark, sf)))
+
+
+def test_catalogue_file_round_trip(spark, sf, tmp_path):
+    from evfleet.sources.catalogue import read_pgn_catalogue_file
+    rows = spark.read.parquet(f"{sf}/pgn_catalogue.parquet").orderBy("row_no").collect()
+    path = tmp_path / "pgn.csv"
+    path.write_text("PGN;Comment\r\n" + "".join(f"{r.pgn};{r.comment}\r\n" for r in rows))
+    got = [tuple(r) for r in read_pgn_catalogue_file(spark, str(path)).orderBy("row_no").collect()]
+    assert got == [(r.row_no, r.pgn, r.comment) for r in rows]
