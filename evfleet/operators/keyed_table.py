@@ -3,7 +3,8 @@
 An upsert appends its rows as one batch folder (``upsert_batch=<id>``); a read
 merges all batches with last-write-wins per key. Each upsert therefore costs
 O(batch), not O(table), like the log-structured store it stands in for.
-Batch ids sort in write order (``t<millis>…`` by default, ``b<n>`` for
+``compact`` folds the live batches into one so reads stay proportional to
+the table, not to its history. Batch ids sort in write order (``t<millis>…`` by default, ``b<n>`` for
 numbered micro-batches); on equal ``order`` values the later batch wins.
 Writing a batch id that already exists overwrites that folder, so a replayed
 micro-batch is idempotent, and rewriting the same rows changes nothing on
@@ -22,15 +23,27 @@ from pyspark.sql import functions as F
 from evfleet.operators.latest import latest_by_key
 
 BATCH_COLUMN = "upsert_batch"
+COMPACTIONS = "_compactions"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 class KeyedTable:
     """A table with a primary key; the row with the greatest ``order`` wins."""
 
@@ -60,11 +73,42 @@ class KeyedTable:
         rows.write.mode(mode).parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
         return str(batch_id)
 
+    def _live_batches(self) -> list[str]:
+        """Batch ids a read must merge: from the latest completed compaction onward."""
+        prefix = f"{BATCH_COLUMN}="
+        batches = sorted(n[len(prefix):] for n in _children(self.spark, self.path) if n.startswith(prefix))
+        marks = sorted(_children(self.spark, f"{self.path}/{COMPACTIONS}"))
+        if marks:
+            batches = [b for b in batches if b >= marks[-1]]
+        return batches
+
     def read(self) -> DataFrame:
         """Current content: one row per key."""
-        if not _path_exists(self.spark, self.path):
+        batches = self._live_batches()
+        if not batches:
             raise FileNotFoundError(self.path)
-        stored = self.spark.read.parquet(self.path).select(*self.columns, F.col(BATCH_COLUMN).cast("string"))
+        paths = [f"{self.path}/{BATCH_COLUMN}={b}" for b in batches]
+        stored = self.spark.read.option("basePath", self.path).parquet(*paths) \
+            .select(*self.columns, F.col(BATCH_COLUMN).cast("string"))
         # Equal order values are settled by the later batch: a rerun replaces.
         merged = latest_by_key(stored, self.keys, [*self.order, BATCH_COLUMN])
         return merged.drop(BATCH_COLUMN)
+
+    def compact(self) -> str:
+        """Fold all live batches into one; later reads skip the batches it covers.
+
+        The merged rows are written as batch ``<newest>c<token>``, which sorts
+        after every covered batch and before any later one; a marker under
+        ``_compactions/`` is written only once that batch is complete, so an
+        interrupted compaction leaves at most rows that merge away. Covered
+        batches are left in place (nothing is deleted). Returns the new id.
+        """
+        batches = self._live_batches()
+        if not batches:
+            raise FileNotFoundError(self.path)
+        merged = self.read()
+        compacted = f"{batches[-1]}c{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(f"{self.path}/{BATCH_COLUMN}={compacted}")
+        fs, marker = _fs(self.spark, f"{self.path}/{COMPACTIONS}/{compacted}")
+        fs.create(marker, False).close()
+        return compacted

@@ -98,14 +98,23 @@ def _table_rows(topic: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _write_topic(layout: IngestLayout, topic: str, decoded: DataFrame, batch_id: int) -> DataFrame:
+def _write_topic(layout: IngestLayout, topic: str, decoded: DataFrame, batch_id: int,
+                 compact_every: int | None = None) -> DataFrame:
     rows = env.TOPIC_ROWS[topic](decoded)
     write_batch(rows, layout.archive(topic), batch_id, partition_by=["bus_id"])
     if topic in TABLE_NAMES:
-        layout.table(topic).upsert(_table_rows(topic, rows), batch_id=batch_id)
+        table = layout.table(topic)
+        table.upsert(_table_rows(topic, rows), batch_id=batch_id)
+        _maybe_compact(table, batch_id, compact_every)
     return rows
 
 
+def _maybe_compact(table: KeyedTable, batch_id: int, compact_every: int | None) -> None:
+    """Fold a keyed table's batches every ``compact_every`` micro-batches."""
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        table.compact()
+
+
 def sensor_rows_from_frames(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Keyed sensor rows from ingested frames; the newest source offset wins per key."""
     keyed = frames.where(F.col("bus_id").isNotNull() & F.col("can_id").isNotNull())
@@ -130,15 +139,18 @@ def outbound_records(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 
 def ingest_topic(spark: SparkSession, envelopes: DataFrame, topic: str, root: str,
-                 processing_time: str | None = None):
-    """Start one topic's ingest: archive, keyed table (not for CAN frames) and quarantine."""
+                 processing_time: str | None = None, compact_every: int | None = None):
+    """Start one topic's ingest: archive, keyed table (not for CAN frames) and quarantine.
+
+    ``compact_every`` folds the keyed table's upsert batches every that many micro-batches.
+    """
     layout = IngestLayout(spark, root)
     routed = envelopes.where(F.get(F.col("headers"), 0)["value"].cast("string") == F.lit(topic))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = env.decode_envelopes(batch).persist()
         try:
-            _write_topic(layout, topic, decoded, batch_id)
+            _write_topic(layout, topic, decoded, batch_id, compact_every)
             write_batch(env.quarantine(decoded), layout.quarantine, batch_id)
         finally:
             decoded.unpersist()
@@ -147,7 +159,7 @@ def ingest_topic(spark: SparkSession, envelopes: DataFrame, topic: str, root: st
 
 
 def ingest_fleet(spark: SparkSession, envelopes: DataFrame, dictionary: Dictionary, root: str,
-                 processing_time: str | None = None):
+                 processing_time: str | None = None, compact_every: int | None = None):
     """The deployed entry point: all topics from one stream, decoded once per micro-batch."""
     layout = IngestLayout(spark, root)
 
@@ -155,10 +167,12 @@ def ingest_fleet(spark: SparkSession, envelopes: DataFrame, dictionary: Dictiona
         decoded = env.decode_envelopes(batch).persist()
         try:
             for topic in (wire.LOCATION, wire.FATIGUE, wire.SEATS):
-                _write_topic(layout, topic, decoded, batch_id)
+                _write_topic(layout, topic, decoded, batch_id, compact_every)
             frames = env.frames(decoded)
             write_batch(frames, layout.archive(wire.FRAMES), batch_id, partition_by=["bus_id"])
-            layout.sensor_table().upsert(sensor_rows_from_frames(frames, dictionary), batch_id=batch_id)
+            sensor = layout.sensor_table()
+            sensor.upsert(sensor_rows_from_frames(frames, dictionary), batch_id=batch_id)
+            _maybe_compact(sensor, batch_id, compact_every)
             write_batch(outbound_records(frames, dictionary).drop("header_keys"), layout.outbound, batch_id)
             write_batch(env.quarantine(decoded), layout.quarantine, batch_id)
         finally:

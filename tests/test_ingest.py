@@ -125,10 +125,10 @@ def test_stream_equals_batch_across_restart(spark, sf, tmp_path, topic):
         pq.write_table(table.slice(i * step, step), str(folder / f"part-{i}.parquet"))
     out = str(tmp_path / "out")
     src = lambda: stream_table(spark, str(tmp_path / "data"), "envelopes", 1)
-    run_to_end(ingest.ingest_topic(spark, src(), topic, out))
+    run_to_end(ingest.ingest_topic(spark, src(), topic, out, compact_every=2))
     pq.write_table(table.slice(2 * step, step), str(folder / "part-2.parquet"))
-    run_to_end(ingest.ingest_topic(spark, src(), topic, out))
-    run_to_end(ingest.ingest_topic(spark, src(), topic, out))
+    run_to_end(ingest.ingest_topic(spark, src(), topic, out, compact_every=2))
+    run_to_end(ingest.ingest_topic(spark, src(), topic, out, compact_every=2))
     got = ingest.IngestLayout(spark, out).read_archive(topic)
     expected = env.TOPIC_ROWS[topic](env.decode_envelopes(read_table(spark, sf, "envelopes")))
     assert_same_rows(rows_of(got), rows_of(expected.select(*got.columns)))

@@ -61,3 +61,23 @@ def test_upsert_is_idempotent(spark, sf, tmp_path):
     first = table.read().count()
     table.upsert(rows)
     assert table.read().count() == first
+
+
+def test_compaction_keeps_content_and_later_upserts_win(spark, sf, tmp_path):
+    from pyspark.sql import functions as F
+    from evfleet.sources.tables import read_table
+    from tests.compare import assert_same_rows, rows_of
+    table = s.location_table(spark, str(tmp_path / "bus_location"))
+    rows = s.location_rows(read_table(spark, sf, "bus_positions"))
+    table.upsert(rows.where(F.col("seq") % 2 == 0), batch_id=1)
+    table.upsert(rows.where(F.col("seq") % 2 == 1), batch_id=2)
+    before = rows_of(table.read())
+    table.compact()
+    assert_same_rows(rows_of(table.read()), before)
+    # A later upsert of a key with a higher seq replaces the compacted row.
+    one = table.read().limit(1).collect()[0]
+    newer = spark.createDataFrame([(one.topic, one.bus_id, 1.0, 2.0, one.timestamp, one.seq + 10**9)], table.read().schema)
+    table.upsert(newer, batch_id=3)
+    got = table.read().where((F.col("bus_id") == one.bus_id) & (F.col("timestamp") == one.timestamp)).first()
+    assert (got.lat, got.long) == (1.0, 2.0)
+    assert table.read().count() == len(before)
