@@ -47,6 +47,8 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 class KeyedTable:
     """A table with a primary key; the row with the greatest ``order`` wins."""
 
+    store_null_keys = False
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
                  columns: Sequence[str]):
         self.spark = spark
@@ -56,7 +58,8 @@ class KeyedTable:
         self.columns = list(columns)
 
     def upsert(self, df: DataFrame, batch_id: str | int | None = None) -> str:
-        """Append ``df`` as one batch; NULL keys are not stored. Returns the batch id."""
+        """Append ``df`` as one batch (rows with a NULL key are dropped unless the table
+        stores them). Returns the batch id."""
         # A fresh id never replaces anything; a numbered micro-batch replaces only
         # its own earlier attempt, which keeps replays after a restart idempotent.
         mode = "overwrite"
@@ -66,13 +69,18 @@ class KeyedTable:
         elif isinstance(batch_id, int):
             batch_id = f"b{batch_id:015d}"
         rows = df.select(*self.columns)
-        for k in self.keys:
-            rows = rows.where(F.col(k).isNotNull())
+        if not self.store_null_keys:
+            for k in self.keys:
+                rows = rows.where(F.col(k).isNotNull())
         # Within one batch the key is already reduced, so reads merge fewer rows.
-        rows = latest_by_key(rows, self.keys, self.order)
-        rows.write.mode(mode).parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        self._reduce(rows).write.mode(mode).parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
         return str(batch_id)
 
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        """One row per key among ``rows`` (a batch, or all live batches tagged with their id)."""
+        order = [*self.order, BATCH_COLUMN] if BATCH_COLUMN in rows.columns else self.order
+        return latest_by_key(rows, self.keys, order)
+
     def _live_batches(self) -> list[str]:
         """Batch ids a read must merge: from the latest completed compaction onward."""
         prefix = f"{BATCH_COLUMN}="
@@ -91,8 +99,7 @@ class KeyedTable:
         stored = self.spark.read.option("basePath", self.path).parquet(*paths) \
             .select(*self.columns, F.col(BATCH_COLUMN).cast("string"))
         # Equal order values are settled by the later batch: a rerun replaces.
-        merged = latest_by_key(stored, self.keys, [*self.order, BATCH_COLUMN])
-        return merged.drop(BATCH_COLUMN)
+        return self._reduce(stored).select(*self.columns)
 
     def compact(self) -> str:
         """Fold all live batches into one; later reads skip the batches it covers.
@@ -112,3 +119,22 @@ class KeyedTable:
         fs, marker = _fs(self.spark, f"{self.path}/{COMPACTIONS}/{compacted}")
         fs.create(marker, False).close()
         return compacted
+
+
+class AdditiveTable(KeyedTable):
+    """A table of partial sums per key: batches add up on read.
+
+    Suited to aggregates kept current from a stream (counts, sums) where late
+    rows must still count: each micro-batch appends its partial sums, a read
+    sums them per key, and ``compact`` folds them like a keyed table's batches.
+    A NULL key is a group of its own.
+    """
+
+    store_null_keys = True
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
+        super().__init__(spark, path, keys, [], [*keys, *values])
+        self.values = list(values)
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])

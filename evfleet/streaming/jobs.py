@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType
 from evfleet.functions.timeparts import utc_date, utc_parts
 from evfleet.operators import decode
 from evfleet.operators.dictionary import fold_dictionary
-from evfleet.operators.keyed_table import KeyedTable
+from evfleet.operators.keyed_table import AdditiveTable, KeyedTable
 from evfleet.plans import fleet, mileage
 from evfleet.session import run_folder
 from evfleet.sources.tables import read_table, stream_table
@@ -95,9 +95,6 @@ def archive_seats_by_time(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- fatigue windows ----
 
-PARTIAL_SCHEMA = "bus_id string, window_start timestamp, window_end timestamp, status_sum bigint, samples bigint"
-
-
 def fatigue_window_partials(fatigue: DataFrame) -> DataFrame:
     """Per bus and one-minute window: sum of statuses (missing = 0) and sample count."""
     w = F.window("timestamp", "1 minute")
@@ -108,28 +105,33 @@ def fatigue_window_partials(fatigue: DataFrame) -> DataFrame:
              "status_sum", "samples")
 
 
-def merge_fatigue_windows(partials: DataFrame) -> DataFrame:
-    merged = partials.groupBy("bus_id", "window_start", "window_end").agg(
-        F.sum("status_sum").alias("status_sum"), F.sum("samples").alias("samples"))
-    return merged.select("bus_id", "window_start", "window_end",
-                         (F.col("status_sum") / F.col("samples")).alias("avg_status"), "samples")
+def fatigue_window_table(spark: SparkSession, folder: str) -> AdditiveTable:
+    return AdditiveTable(spark, f"{folder}/partials", ["bus_id", "window_start", "window_end"],
+                         ["status_sum", "samples"])
 
 
-def start_fatigue_windows(fatigue: DataFrame, folder: str, processing_time: str | None = None):
+def start_fatigue_windows(spark: SparkSession, fatigue: DataFrame, folder: str,
+                          processing_time: str | None = None, compact_every: int | None = None):
+    """Per micro-batch, add its window partial sums; fold them every ``compact_every`` batches."""
+    table = fatigue_window_table(spark, folder)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(fatigue_window_partials(batch), f"{folder}/partials", batch_id)
+        table.upsert(fatigue_window_partials(batch), batch_id=batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     return start_batches(fatigue, handle, _checkpoint(folder), processing_time=processing_time)
 
 
 def read_fatigue_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_fatigue_windows(read_batches(spark, f"{folder}/partials", PARTIAL_SCHEMA,
-                                              ["bus_id", "window_start", "window_end", "status_sum", "samples"]))
+    merged = fatigue_window_table(spark, folder).read()
+    return merged.select("bus_id", "window_start", "window_end",
+                         (F.col("status_sum") / F.col("samples")).alias("avg_status"), "samples")
 
 
 def fatigue_windows(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "fatigue_windows")
-    run_to_end(start_fatigue_windows(stream_table(spark, root, "fatigue_readings"), folder))
+    run_to_end(start_fatigue_windows(spark, stream_table(spark, root, "fatigue_readings"), folder))
     return read_fatigue_windows(spark, folder)
 
 

@@ -88,3 +88,15 @@ def test_preview_to_memory_and_archive_grain(spark, sf, tmp_path):
     back = spark.read.parquet(f"{folder}/archive")
     assert {"year", "month", "day", "hour"} <= set(back.columns)
     assert back.count() == spark.read.parquet(f"{sf}/fatigue_readings.parquet").count()
+
+
+def test_fatigue_windows_with_compaction_and_restart(spark, sf, tmp_path):
+    data = tmp_path / "data"
+    later = _split_table(f"{sf}/fatigue_readings.parquet", data, "fatigue_readings", parts=5, first=3)
+    folder = str(tmp_path / "job")
+    src = lambda: stream_table(spark, str(data), "fatigue_readings", 1)
+    run_to_end(jobs.start_fatigue_windows(spark, src(), folder, compact_every=2))
+    for write in later:
+        write()
+    run_to_end(jobs.start_fatigue_windows(spark, src(), folder, compact_every=2))
+    assert_matches_sql(jobs.read_fatigue_windows(spark, folder), sf, ["fatigue_readings"], jobs.FATIGUE_WINDOWS_SQL)
