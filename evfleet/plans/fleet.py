@@ -58,6 +58,22 @@ def daily_crowdedness(seat_readings: DataFrame) -> DataFrame:
     )
 
 
+def seat_usage(seat_readings: DataFrame) -> DataFrame:
+    """Per bus, UTC day and seat number: readings that report the seat occupied
+    (a seat listed twice in one reading counts once), and that count's share of
+    the bus-day's readings. Replays count like any reading; NULL bus_id is a group.
+
+    Both counts aggregate map-side; a bus-day's readings are never gathered.
+    """
+    readings = seat_readings.select("bus_id", utc_date("timestamp").alias("date"), "seat_number")
+    per_day = readings.groupBy("bus_id", "date").agg(F.count(F.lit(1)).alias("_readings"))
+    seats = readings.select("bus_id", "date", F.explode(F.array_distinct("seat_number")).alias("seat_number"))
+    used = seats.groupBy("bus_id", "date", "seat_number").agg(F.count(F.lit(1)).alias("readings"))
+    joined = used.join(per_day, [used.bus_id.eqNullSafe(per_day.bus_id), used.date == per_day.date])
+    return joined.select(used.bus_id, used.date, "seat_number", "readings",
+                         (F.col("readings") / F.col("_readings")).alias("share"))
+
+
 def latest_position_per_bus(positions: DataFrame) -> DataFrame:
     """Each bus's newest fix by event time, ties by source sequence."""
     fixes = positions.where(F.col("bus_id").isNotNull()).select("bus_id", "timestamp", "lat", "long", "seq")
@@ -166,6 +182,10 @@ def fatigue_alerts_query(spark: SparkSession, root: str) -> DataFrame:
     return fatigue_alerts(read_table(spark, root, "fatigue_readings"))
 
 
+def seat_usage_query(spark: SparkSession, root: str) -> DataFrame:
+    return seat_usage(read_table(spark, root, "seat_readings"))
+
+
 def active_buses_per_hour_query(spark: SparkSession, root: str) -> DataFrame:
     return active_buses_per_hour([read_table(spark, root, t) for t in READING_TABLES])
 
@@ -239,3 +259,16 @@ SELECT bus_id, episode_no::BIGINT AS episode_no, min("timestamp") AS start_time,
        count(*) AS readings, max(status) AS peak_status
 FROM n WHERE status <> 0 GROUP BY bus_id, episode_no
 """
+
+SEAT_USAGE_SQL = """
+WITH r AS (
+  SELECT bus_id, CAST(timezone('UTC', "timestamp") AS DATE) AS date, seat_number FROM seat_readings
+), d AS (
+  SELECT bus_id, date, count(*) AS n FROM r GROUP BY ALL
+), u AS (
+  SELECT bus_id, date, s AS seat_number, count(*) AS readings
+  FROM (SELECT bus_id, date, unnest(list_distinct(seat_number)) AS s FROM r) GROUP BY ALL
+)
+SELECT u.bus_id, u.date, u.seat_number, u.readings, u.readings / d.n AS share
+FROM u JOIN d ON u.bus_id IS NOT DISTINCT FROM d.bus_id AND u.date = d.date
+"""

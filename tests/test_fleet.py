@@ -71,3 +71,9 @@ def test_fatigue_alert_vector(spark):
     df = spark.createDataFrame(rows, "seq long, bus_id string, status int, timestamp timestamp")
     got = [(r.episode_no, r.readings, r.peak_status) for r in f.fatigue_alerts(df).orderBy("episode_no").collect()]
     assert got == [(1, 2, 3), (2, 2, 1)]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_seat_usage(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(f.seat_usage_query(spark, root), root, ["seat_readings"], f.SEAT_USAGE_SQL)
