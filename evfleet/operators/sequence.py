@@ -54,13 +54,17 @@ def running_count(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
                   slice_expr: Column, name: str) -> DataFrame:
     """Add ``name``: the number of rows with ``flag`` true up to and including this row of its group.
 
+    Among rows equal in ``order_cols`` flagged rows count first, so identical
+    replays of a flagged row get the same count as the row itself.
+
     The count is summed within each slice, and each slice adds the total of
     all earlier slices of its group (a sum over one row per slice), so no
     group is ever sorted in one piece.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     sliced = df.withColumn(_SLICE, slice_expr).withColumn("_flag", F.when(flag, 1).otherwise(0))
-    in_slice = Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols) \
+    # Rows equal in order (replays) take flagged rows first, so equal rows share one count.
+    in_slice = Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols, F.col("_flag").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = sliced.withColumn("_local", F.sum("_flag").over(in_slice))
     totals = counted.groupBy(*group_cols, _SLICE).agg(F.sum("_flag").alias("_total"))

@@ -251,7 +251,8 @@ WITH r AS (
   SELECT *, lag(status) OVER (PARTITION BY bus_id ORDER BY "timestamp", seq) AS ps FROM r
 ), n AS (
   SELECT *, sum(CASE WHEN status <> 0 AND (ps IS NULL OR ps = 0) THEN 1 ELSE 0 END)
-            OVER (PARTITION BY bus_id ORDER BY "timestamp", seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            OVER (PARTITION BY bus_id ORDER BY "timestamp", seq, (status <> 0 AND (ps IS NULL OR ps = 0)) DESC
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
             AS episode_no
   FROM p
 )

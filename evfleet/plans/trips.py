@@ -63,7 +63,7 @@ WITH fixes AS (
     END AS leg
   FROM paired
 ), numbered AS (
-  SELECT *, sum(CASE WHEN s THEN 1 ELSE 0 END) OVER (PARTITION BY bus_id, date ORDER BY "timestamp", seq
+  SELECT *, sum(CASE WHEN s THEN 1 ELSE 0 END) OVER (PARTITION BY bus_id, date ORDER BY "timestamp", seq, s DESC
                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_no
   FROM marked
 )

@@ -27,3 +27,14 @@ def test_signal_changes(spark, request, which):
     root = request.getfixturevalue(which)
     assert_matches_sql(can.signal_changes_query(spark, root), root, ["can_frames", "can_messages", "can_signals"],
                        can.SIGNAL_CHANGES_SQL)
+
+
+def test_replayed_fix_stays_in_its_trip(spark):
+    t = lambda m: dt.datetime(2026, 3, 2, 13, 47) + dt.timedelta(minutes=m)
+    # A replayed fix (same seq, identical row) right after a reporting gap.
+    rows = [(1, "p", "A", 1.0, 1.0, t(0)), (2, "p", "A", 1.0, 1.1, t(13)), (2, "p", "A", 1.0, 1.1, t(13)),
+            (3, "p", "A", 1.0, 1.2, t(15))]
+    df = spark.createDataFrame(rows, "seq long, topic string, bus_id string, lat double, long double, timestamp timestamp")
+    for _ in range(3):
+        got = [(r.trip_no, r.fixes) for r in trips.trip_segments(df.repartition(3)).orderBy("trip_no").collect()]
+        assert got == [(1, 1), (2, 3)]
