@@ -9,7 +9,6 @@ source for deployments that ship the Kafka connector.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from evfleet.sources.tables import read_table, stream_table
 

@@ -6,7 +6,7 @@ import pytest
 from evfleet.operators import decode
 from evfleet.operators.dictionary import fold_dictionary
 from evfleet.plans import can
-from tests.compare import assert_matches_sql, assert_same_rows, duck, norm
+from tests.compare import assert_matches_sql, duck, norm
 
 CAN = ["can_frames", "can_messages", "can_signals"]
 

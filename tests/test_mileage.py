@@ -1,6 +1,5 @@
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from evfleet.plans import mileage as m
 from tests.compare import assert_matches_sql
