@@ -19,6 +19,8 @@ from evfleet.sources.tables import read_table
 
 SENSOR_COLUMNS = ["bus_id", "timestamp", "can_id", "dlc", "data", "message_name", "value", "decode_status"]
 SENSOR_KEY = ["bus_id", "timestamp", "can_id"]
+# Selectable keys: one row per frame id and time (default), one per time, one per message and time.
+SENSOR_KEYS = {"frame": SENSOR_KEY, "time": ["bus_id", "timestamp"], "message": ["bus_id", "message_name", "timestamp"]}
 RECENT_ROWS = 10
 QUANTILE_ACCURACY = 10_000
 CHANGE_SLICE_MICROS = MICROS_PER_HOUR
@@ -101,23 +103,26 @@ def signal_changes(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
                                         prev.alias("previous_value"), "value")
 
 
-def sensor_rows(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Rows of the sensor table: one per (bus_id, timestamp, can_id), highest seq wins.
+def sensor_rows(frames: DataFrame, dictionary: Dictionary, key: str = "frame") -> DataFrame:
+    """Rows of the sensor table: one per key (see ``SENSOR_KEYS``), highest seq wins.
 
-    Frames are reduced to their key winners before decoding, so each stored
-    row is decoded once.
+    With the default key, frames are reduced to their key winners before
+    decoding, so each stored row is decoded once; the message key needs the
+    message name first, so there frames are decoded and then reduced.
     """
-    keyed = frames.where(F.col("bus_id").isNotNull() & F.col("can_id").isNotNull())
-    winners = latest_by_key(keyed.select("bus_id", "timestamp", "can_id", "seq", "dlc", "data"),
-                            ["bus_id", "timestamp", "can_id"], ["seq"])
-    decoded = decode.with_signal_json(winners, dictionary)
-    return decoded.select(
-        "bus_id", "timestamp", hex8(F.col("can_id")).alias("can_id"), "dlc",
-        F.upper(F.hex("data")).alias("data"), "message_name", "value", "decode_status", "seq")
-
-
-def sensor_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, SENSOR_KEY, ["seq"], [*SENSOR_COLUMNS, "seq"])
+    keyed = frames.where(F.col("bus_id").isNotNull() & F.col("can_id").isNotNull()) \
+        .select("bus_id", "timestamp", "can_id", "seq", "dlc", "data")
+    columns = ["bus_id", "timestamp", hex8(F.col("can_id")).alias("can_id"), "dlc",
+               F.upper(F.hex("data")).alias("data"), "message_name", "value", "decode_status", "seq"]
+    if key == "message":
+        decoded = decode.with_signal_json(keyed, dictionary).select(*columns)
+        return latest_by_key(decoded, SENSOR_KEYS[key], ["seq"])
+    winners = latest_by_key(keyed, ["bus_id", "timestamp", "can_id"] if key == "frame" else SENSOR_KEYS[key], ["seq"])
+    return decode.with_signal_json(winners, dictionary).select(*columns)
+
+
+def sensor_table(spark: SparkSession, path: str, key: str = "frame") -> KeyedTable:
+    return KeyedTable(spark, path, SENSOR_KEYS[key], ["seq"], [*SENSOR_COLUMNS, "seq"])
 
 
 def newest_sensor_rows(table: DataFrame, n: int | None = None) -> DataFrame:

@@ -70,13 +70,16 @@ def newest_first(table: DataFrame, columns: list[str]) -> DataFrame:
     return table.select(*columns).orderBy("bus_id", F.col("timestamp").desc())
 
 
-def newest_n(table: DataFrame, columns: list[str], n: int = RECENT_ROWS) -> DataFrame:
-    """The first n rows by timestamp descending (one bus already selected)."""
-    return table.select(*columns).orderBy(F.col("timestamp").desc()).limit(n)
+def newest_n(table: DataFrame, columns: list[str], n: int = RECENT_ROWS, newest: bool = True) -> DataFrame:
+    """The first n rows by time, newest first (or oldest first); one bus already selected."""
+    order = F.col("timestamp").desc() if newest else F.col("timestamp").asc()
+    return table.select(*columns).orderBy(order).limit(n)
 
 
-def recent_per_bus(table: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
-    ranked = top_n_per_group(table.select(*LOCATION_COLUMNS), ["bus_id"], [F.col("timestamp").desc()], n, "rank")
+def recent_per_bus(table: DataFrame, n: int = RECENT_ROWS, newest: bool = True) -> DataFrame:
+    """The first n rows of every bus by time, with their 1-based rank."""
+    order = F.col("timestamp").desc() if newest else F.col("timestamp").asc()
+    ranked = top_n_per_group(table.select(*LOCATION_COLUMNS), ["bus_id"], [order], n, "rank")
     return ranked.select(*LOCATION_COLUMNS, F.col("rank").cast("int"))
 
 

@@ -176,3 +176,15 @@ def test_json_vector(spark):
     r = decode.signal_json(_frames(spark, [(0x0CFF1027, "393040E201001E05")]), d).first()
     obj = json.loads(r.value)
     assert obj["direction"] == "forward" and obj["MessageName"] == "MOTION" and obj["cabin_temp"] == -10
+
+
+def test_sensor_table_keys(spark, sf):
+    from evfleet.sources.tables import read_table
+    d = can.base_dictionary(spark, sf)
+    frames = read_table(spark, sf, "can_frames")
+    known = frames.where("bus_id IS NOT NULL AND can_id IS NOT NULL")
+    for key, cols in can.SENSOR_KEYS.items():
+        rows = can.sensor_rows(frames, d, key=key)
+        assert rows.count() == rows.select(*cols).distinct().count()
+    assert can.sensor_rows(frames, d, "frame").count() == known.select("bus_id", "timestamp", "can_id").distinct().count()
+    assert can.sensor_rows(frames, d, "time").count() == known.select("bus_id", "timestamp").distinct().count()

@@ -81,3 +81,14 @@ def test_compaction_keeps_content_and_later_upserts_win(spark, sf, tmp_path):
     got = table.read().where((F.col("bus_id") == one.bus_id) & (F.col("timestamp") == one.timestamp)).first()
     assert (got.lat, got.long) == (1.0, 2.0)
     assert table.read().count() == len(before)
+
+
+def test_oldest_first_reads(spark, sf):
+    from evfleet.sources.tables import read_table
+    table = s.stored(s.fatigue_rows(read_table(spark, sf, "fatigue_readings")))
+    bus = table.where("bus_id = 'EV-000000'")
+    oldest = [r.timestamp for r in s.newest_n(bus, s.FATIGUE_COLUMNS, newest=False).collect()]
+    everything = sorted(r.timestamp for r in bus.collect())
+    assert oldest == everything[:10]
+    firsts = s.recent_per_bus(s.stored(s.location_rows(read_table(spark, sf, "bus_positions"))), 1, newest=False)
+    assert firsts.count() == read_table(spark, sf, "bus_positions").where("bus_id IS NOT NULL").select("bus_id").distinct().count()
