@@ -40,9 +40,13 @@ OUTPUT_COLUMNS = ["bus_id", "can_id", "message_name", "timestamp", "first_seq",
 
 
 def long_messages(frames: DataFrame, messages: DataFrame, rows: int | None = None) -> DataFrame:
-    """Frames of messages longer than 8 bytes, with message_name and length."""
+    """Frames of messages longer than 8 bytes, with message_name and length.
+
+    With ``rows`` (the dictionary's measured size) the message side is broadcast
+    under the limit; without it Catalyst chooses by its size estimate.
+    """
     side = messages.where(F.col("length") > 8).select(F.col("frame_id").alias("_key"), "message_name", "length")
-    side = guarded_broadcast(side, rows) if rows is not None else F.broadcast(side)
+    side = guarded_broadcast(side, rows) if rows is not None else side
     return frames.withColumn("_key", lookup_key("can_id")).join(side, "_key").drop("_key")
 
 

@@ -30,6 +30,12 @@ def base_dictionary(spark: SparkSession, root: str) -> Dictionary:
     return fold_dictionary(read_table(spark, root, "can_messages"), read_table(spark, root, "can_signals"))
 
 
+def messages_of(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """The message table and its measured row count (for the broadcast guard)."""
+    messages = read_table(spark, root, "can_messages")
+    return messages, messages.count()
+
+
 def frames_of(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "can_frames")
 
@@ -160,15 +166,18 @@ def signals_wide_query(spark: SparkSession, root: str, message_name: str = "MOTI
 
 
 def message_names_query(spark: SparkSession, root: str) -> DataFrame:
-    return lookup.message_names(frames_of(spark, root), read_table(spark, root, "can_messages"), rows=0)
+    messages, rows = messages_of(spark, root)
+    return lookup.message_names(frames_of(spark, root), messages, rows=rows)
 
 
 def message_names_fallback_query(spark: SparkSession, root: str) -> DataFrame:
-    return lookup.message_names_fallback(frames_of(spark, root), read_table(spark, root, "can_messages"), rows=0)
+    messages, rows = messages_of(spark, root)
+    return lookup.message_names_fallback(frames_of(spark, root), messages, rows=rows)
 
 
 def known_frames_query(spark: SparkSession, root: str) -> DataFrame:
-    return lookup.known_frames(frames_of(spark, root), read_table(spark, root, "can_messages"), rows=0)
+    messages, rows = messages_of(spark, root)
+    return lookup.known_frames(frames_of(spark, root), messages, rows=rows)
 
 
 def seen_messages_query(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +193,8 @@ def dictionary_coverage_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_frame_ids_query(spark: SparkSession, root: str) -> DataFrame:
-    return lookup.unknown_frame_ids(frames_of(spark, root), read_table(spark, root, "can_messages"), rows=0)
+    messages, rows = messages_of(spark, root)
+    return lookup.unknown_frame_ids(frames_of(spark, root), messages, rows=rows)
 
 
 def signal_names_query(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from evfleet.functions.timeparts import MICROS_PER_HOUR
 from evfleet.operators import decode
-from evfleet.operators.dictionary import Dictionary, fold_dictionary
+from evfleet.functions.j1939 import lookup_key
+from evfleet.operators.dictionary import Dictionary, fold_dictionary, guarded_broadcast
 from evfleet.operators.lookup import known_frames
 from evfleet.operators.reassembly import OUTPUT_COLUMNS, long_messages, reassemble
 from evfleet.plans.captures import normalize_capture
@@ -28,7 +29,7 @@ def reassemble_archive(frames: DataFrame, messages: DataFrame) -> DataFrame:
     """Messages over 8 bytes rebuilt per (bus_id, can_id) in (timestamp, seq) order."""
     usable = frames.where(F.col("bus_id").isNotNull() & F.col("can_id").isNotNull() & F.col("data").isNotNull())
     # Keep only fragments of long messages (a broadcast semi-join) before the replay shuffle.
-    fragments = long_messages(usable, messages).dropDuplicates(["seq"])
+    fragments = long_messages(usable, messages, messages.count()).dropDuplicates(["seq"])
     rebuilt = reassemble(fragments, order=[F.col("timestamp"), F.lit(None), F.col("seq")],
                          slice_expr=_hour_slice(), ident=F.struct(F.col("seq").alias("first"), F.lit(None).cast("string").alias("name")))
     return rebuilt.select("bus_id", "can_id", "message_name", "timestamp",
@@ -46,8 +47,9 @@ def decode_captures(rows: DataFrame, messages: DataFrame, dictionary: Dictionary
                          slice_expr=_hour_slice(), ident=ident) \
         .select(F.col("_last.name").alias("file_name"), F.col("_last.first").alias("line_no"),
                 "bus_id", "can_id", "timestamp", "data")
-    single = known.join(F.broadcast(messages.where(F.col("length") <= 8).select(F.col("frame_id").alias("_k"))),
-                        F.expr("(can_id & 536870656) | 254") == F.col("_k"), "left_semi") \
+    short_messages = guarded_broadcast(messages.where(F.col("length") <= 8).select(F.col("frame_id").alias("_k")),
+                                       dictionary.rows)
+    single = known.join(short_messages, lookup_key("can_id") == F.col("_k"), "left_semi") \
         .select("file_name", "line_no", "bus_id", "can_id", "timestamp", "data")
     candidates = rebuilt.unionByName(single).withColumn("seq", F.col("line_no"))
     decoded = decode.with_signal_json(candidates, dictionary)

@@ -63,7 +63,7 @@ def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
 def reassembled_stream(frames: DataFrame, messages: DataFrame, timeout: str | None = None) -> DataFrame:
     """Completed messages from a frame stream; optional processing-time timeout drops stale buffers."""
     usable = frames.where(F.col("bus_id").isNotNull() & F.col("can_id").isNotNull() & F.col("data").isNotNull())
-    fragments = long_messages(usable, messages).select("bus_id", "can_id", "message_name", "length", "timestamp",
+    fragments = long_messages(usable, messages, messages.count()).select("bus_id", "can_id", "message_name", "length", "timestamp",
                                                        "seq", "data")
     mode = GroupStateTimeout.ProcessingTimeTimeout if timeout else GroupStateTimeout.NoTimeout
     return fragments.groupBy("bus_id", "can_id").applyInPandasWithState(
