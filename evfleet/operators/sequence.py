@@ -30,7 +30,8 @@ def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
 
     Rows are ordered by ``order_cols`` within ``group_cols``; ``slice_expr`` must
     be non-decreasing in that order within a group. ``prev_name`` is NULL for
-    the first row of a group.
+    the first row of a group. Group columns must be non-NULL (callers filter
+    NULL keys first): slice boundaries are stitched with an equi-join.
     """
     group_cols, order_cols, carry_cols = list(group_cols), list(order_cols), list(carry_cols)
     sliced = df.withColumn(_SLICE, slice_expr)
