@@ -92,3 +92,30 @@ def test_oldest_first_reads(spark, sf):
     assert oldest == everything[:10]
     firsts = s.recent_per_bus(s.stored(s.location_rows(read_table(spark, sf, "bus_positions"))), 1, newest=False)
     assert firsts.count() == read_table(spark, sf, "bus_positions").where("bus_id IS NOT NULL").select("bus_id").distinct().count()
+
+
+def test_reads_skip_batches_covered_by_compaction(spark, tmp_path):
+    import datetime as dt
+    table = s.fatigue_table(spark, str(tmp_path / "driver_fatigue"))
+    schema = "topic string, bus_id string, status int, timestamp timestamp, seq long"
+    ts = dt.datetime(2026, 3, 2, 6, 0)
+    for i in range(3):
+        table.upsert(spark.createDataFrame([("driver_fatigue_detection", "A", i, ts, i)], schema), batch_id=i)
+    assert len(table._live_batches()) == 3
+    compacted = table.compact()
+    assert table._live_batches() == [compacted]
+    table.upsert(spark.createDataFrame([("driver_fatigue_detection", "A", 9, ts, 9)], schema), batch_id=3)
+    assert table._live_batches() == [compacted, "b000000000000003"]
+    assert [r.status for r in table.read().collect()] == [9]
+
+
+def test_additive_table_sums_and_keeps_null_keys(spark, tmp_path):
+    from evfleet.operators.keyed_table import AdditiveTable
+    table = AdditiveTable(spark, str(tmp_path / "sums"), ["k"], ["n"])
+    df = lambda rows: spark.createDataFrame(rows, "k string, n long")
+    table.upsert(df([("a", 1), (None, 2), ("a", 3)]), batch_id=0)
+    table.upsert(df([("a", 10), (None, 5)]), batch_id=1)
+    table.upsert(df([("a", 10), (None, 5)]), batch_id=1)  # a replayed batch replaces itself
+    assert {r.k: r.n for r in table.read().collect()} == {"a": 14, None: 7}
+    table.compact()
+    assert {r.k: r.n for r in table.read().collect()} == {"a": 14, None: 7}
