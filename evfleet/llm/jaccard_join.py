@@ -6,17 +6,18 @@ The join divides the metric space around pivots and works region by region:
 
 1. *Regions.* Unrelated documents all lie at distance 1 from each other, where
    pivots cannot tell them apart, so regions form around what documents share.
-   In one global order of all shingles, two linked documents have a common
-   shingle among the first ``size - ceil(0.75 * size) + 1`` of either. All
-   documents with such a shingle go to the region of one pivot, the least of
-   them. Every link therefore lies inside a region. The order puts shingles
-   that many documents have last, by a table of frequencies over the corpus.
+   In one global order of all shingles, two linked documents have m shingles in
+   common among the first ``size - ceil(0.75 * size) + m`` of either. Documents
+   that share fewer than m with any others leave. All that hold one shingle go
+   to the region of one pivot, the least of them, so every link lies inside a
+   region. The order puts shingles that many documents have last, by a table of
+   frequencies over the corpus.
 2. *Stars.* Every member's exact distance to its pivot is computed. Members
-   within 1/4 link to it.
-3. *Boundaries.* By the triangle inequality, a member beyond 1/4 of the pivot
-   can only link to members whose own distance is smaller by at most 1/4. These,
-   and the far members themselves, are joined again around new pivots until
-   nobody is left; large remainders are cut into blocks that meet pairwise.
+   within 1/4 link to it; others may link to a few landmarks of the region.
+3. *Boundaries.* A member still open is compared with all others whose distance
+   to the pivot differs from its own by 1/4 at most, since by the triangle
+   inequality it cannot link to any other. Both sides are cut into blocks, so a
+   task holds a bounded number of sets, and stops when its sets are connected.
 
 Links found this way need not be all pairs, but connect the same documents.
 Documents with equal sets count as one throughout, so exact copies cost
@@ -42,8 +43,10 @@ SHINGLE_WORDS = 5
 RADIUS = 0.25
 #: The frequency table has 2**LOAD_BITS cells, dealt out in parts of 2**PART_BITS.
 LOAD_BITS, PART_BITS = 20, 14
-#: Members of a region that one task compares with their pivot, or with each other.
-STAR_MEMBERS, BLOCK_MEMBERS = 2000, 250
+#: A document compares its first shingles with others' on this share of its set beyond the least number.
+MORE_SHARE = 0.04
+#: Members of a region that one task compares with their pivot, and with each other; landmarks of a region.
+STAR_MEMBERS, BLOCK_MEMBERS, LANDMARKS = 2000, 250, 8
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -119,7 +122,7 @@ def _first_shingles(scale) -> object:
                 seen.add(node)
                 rank = order[(found >> np.uint64(64 - LOAD_BITS)).astype(np.int64)].astype(np.uint64)
                 rank = rank << np.uint64(56) | mix(found) >> np.uint64(8)
-                k = len(found) - -(-3 * len(found) // 4) + 1
+                k = len(found) - -(-3 * len(found) // 4) + max(1, int(MORE_SHARE * len(found)))
                 rows.append((node, found[np.argpartition(rank, k - 1)[:k]]))
                 if len(rows) == 2000:
                     yield _pairs(rows)
@@ -158,57 +161,85 @@ def _linked(size: int, other: int, common: int) -> bool:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distance of each member to its region's pivot, whose row comes first."""
-    pivot, center = None, np.zeros(0, np.int64)
+    """Distance of each member to its region's pivot, and the set that it links to: the pivot or a landmark.
+
+    A share of a region comes with the pivot (rank 0) and the landmarks (rank 1) ahead of other members.
+    """
+    center, landmarks = np.zeros(0, np.int64), []
     for batch in batches:
         out = []
-        for p, node, found in zip(batch["pivot"].to_pylist(), batch["node"].to_pylist(), batch["found"], strict=True):
+        for p, node, rank, own, found in zip(*(batch[c].to_pylist() for c in ("pivot", "node", "rank", "own")),
+                                             batch["found"], strict=True):
             found = np.asarray(found.values)
-            if node == p:
-                pivot, center = p, found
-            elif p == pivot:
-                common = _common(center, found)
-                distance = 1 - common / (len(center) + len(found) - common)
-                out.append((p, node, distance, _linked(len(center), len(found), common)))
-            else:
-                raise ValueError("a region's members came before its pivot")
+            if rank == 0:
+                center, landmarks = found, []
+                continue
+            common = _common(center, found)
+            link = p if _linked(len(center), len(found), common) else next(
+                (n for n, x in landmarks if _linked(len(x), len(found), _common(x, found))), None)
+            if rank == 1 and link is not None:
+                landmarks.append((node, found))
+            if own:
+                out.append((p, node, 1 - common / (len(center) + len(found) - common), link))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in out], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.bool_()))],
-            ["pivot", "node", "distance", "linked"])
+            [pa.array([r[k] for r in out], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
+            ["pivot", "node", "distance", "link"])
 
 
-def links(sets: list[np.ndarray], radius: float = RADIUS) -> list[tuple[int, int]]:
-    """Pairs of places in ``sets`` (sorted arrays) that connect all sets linked directly or through others.
+def connect(seekers: list[tuple[int, float, np.ndarray]],
+            members: list[tuple[int, float, np.ndarray, bool]]) -> list[tuple[int, int]]:
+    """Links that connect each seeker to all members it reaches, as pairs of nodes.
 
-    Around one pivot after another: whoever is within the radius links to it and
-    leaves, unless a far set could still reach it by the triangle inequality.
+    Both come with their distance to one pivot, which rules out most pairs by
+    the triangle inequality, and with their sorted sets. Members marked true are
+    connected already; sets that are connected are not compared again.
     """
     found: list[tuple[int, int]] = []
-    left = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    while len(left) > 1:
-        pivot, rest = left[0], left[1:]
-        center = sets[pivot]
-        flat = np.concatenate([sets[i] for i in rest])
-        starts = np.cumsum([0, *[len(sets[i]) for i in rest]])
+    if not members:
+        return found
+    nodes = np.array([m[0] for m in members])
+    distances, sizes = np.array([m[1] for m in members]), np.array([len(m[2]) for m in members])
+    group = {m[0]: -1 if m[3] else k for k, m in enumerate(members)}
+    group |= {s[0]: len(members) + k for k, s in enumerate(seekers) if s[0] not in group}
+    labels = np.array([group[n] for n in nodes.tolist()])
+    for node, distance, center in seekers:
+        own = group[node]
+        near = np.flatnonzero((labels != own) & (np.abs(distances - distance) <= RADIUS + 1e-9)
+                              & (4 * sizes >= 3 * len(center)) & (4 * len(center) >= 3 * sizes))
+        if not len(near):
+            continue
+        flat = np.concatenate([members[k][2] for k in near])
+        starts = np.cumsum([0, *sizes[near]])
         at = np.minimum(np.searchsorted(center, flat), len(center) - 1)
         sums = np.concatenate([[0], np.cumsum(center[at] == flat)])
         common = sums[starts[1:]] - sums[starts[:-1]]
-        union = len(center) + np.diff(starts) - common
-        distance, near = 1 - common / union, 100 * common >= 75 * union
-        found += [(pivot, rest[k]) for k in np.flatnonzero(near)]
-        reach = distance[~near].min() - radius - 1e-9 if (~near).any() else 2.0
-        left = [rest[k] for k in np.flatnonzero(~near | (distance >= reach))]
+        for k in near[100 * common >= 75 * (len(center) + sizes[near] - common)]:
+            if labels[k] != own:
+                found.append((node, int(nodes[k])))
+                old = labels[k]
+                labels[labels == old] = own
+                group = {n: own if g == old else g for n, g in group.items()}
     return found
 
 
 def _join_block(key: tuple, groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    nodes, sets = [], []
+    seekers, members = [], []
     for batch in groups:
-        nodes += batch["node"].to_pylist()
-        sets += [np.asarray(x.values) for x in batch["found"]]
-    found = links(sets)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([nodes[p[k]] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+        for node, distance, is_open, seeks, found in zip(
+                *(batch[c].to_pylist() for c in ("node", "distance", "open", "seeks")), batch["found"], strict=True):
+            found = np.asarray(found.values)
+            if seeks:
+                seekers.append((node, distance, found))
+            else:
+                members.append((node, distance, found, not is_open))
+    found = connect(seekers, members)
+    yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def _shared_shingles(rows: DataFrame) -> DataFrame:
+    """``shingle, pivot``: the shingles that several sets have, and the least of these."""
+    return (rows.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+            .where("pivot <> last").drop("last"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -230,41 +261,58 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # Regions: all sets that have a shingle among their first ones, around the least of them.
     firsts = tables.keep(documents.where("doc_id IS NOT NULL").mapInArrow(
         _first_shingles(scale), "shingle long, node long"))
-    pivots = tables.keep(firsts.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-                         .where("pivot <> last").drop("last"))
-    members = tables.keep(firsts.join(pivots, "shingle").where("node <> pivot").select("pivot", "node").distinct())
+    shared = firsts
+    for _ in range(2):
+        shared = tables.keep(shared.join(_shared_shingles(shared), "shingle").select("shingle", "node"))
+        # The smaller of two linked sets has at least 3/4 of the larger one's size.
+        least = F.greatest(F.lit(1), F.floor(0.75 * MORE_SHARE * F.col("n_shingles") - 1))
+        busy = (shared.groupBy("node").agg(F.count("shingle").alias("held"))
+                .join(ids.select("node", "n_shingles").distinct(), "node").where(F.col("held") >= least))
+        shared = shared.join(busy.select("node"), "node")
+    shared = tables.keep(shared)
+    members = tables.keep(shared.join(_shared_shingles(shared), "shingle").where("node <> pivot")
+                          .select("pivot", "node").distinct())
     own = members.groupBy("pivot").agg(F.count("node").alias("size"))
     involved = members.select("node").union(own.select("pivot")).distinct()
     chosen = ids.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(involved, "node")
     sets = tables.keep(documents.join(chosen, "doc_id").select("node", "text")
                        .mapInArrow(_chosen_sets, "node long, found array<long>").dropDuplicates(["node"]))
 
-    # Stars: distances to the pivots; a pivot's row goes ahead of each share of its members.
+    # Stars: a region's pivot and landmarks go ahead of each share of its members.
     shares = F.ceil(F.col("size") / STAR_MEMBERS).cast("int")
+    placed = members.join(own, "pivot").select(
+        "pivot", "node", shares.alias("shares"), F.pmod(F.xxhash64("node"), shares).cast("int").alias("home"),
+        F.when(F.pmod(F.xxhash64("pivot", "node"), F.ceil(F.col("size") / LANDMARKS)) == 0, 1).otherwise(2).alias("rank"))
+    everywhere = F.sequence(F.lit(0), F.col("shares") - 1)
     dealt = (
-        members.join(own, "pivot").select("pivot", "node", F.pmod(F.xxhash64("node"), shares).cast("int").alias("share"))
-        .union(own.select("pivot", F.col("pivot").alias("node"), F.explode(F.sequence(F.lit(0), shares - 1))))
+        placed.select("pivot", "node", "rank", "home", F.explode(
+            F.when(F.col("rank") == 1, everywhere).otherwise(F.array("home"))).alias("share"))
+        .union(own.select("pivot", F.col("pivot").alias("node"), F.lit(0), F.lit(0), F.explode(
+            F.sequence(F.lit(0), shares - 1))))
     )
     stars = tables.keep(
-        dealt.join(sets, "node").select("pivot", "node", "share", "found").repartition("pivot", "share")
-        .sortWithinPartitions("pivot", "share", F.col("node") != F.col("pivot"))
-        .mapInArrow(_measure, "pivot long, node long, distance double, linked boolean"))
-
-    # Boundaries: far members, and those that the triangle inequality lets them reach.
-    far = stars.where("NOT linked").groupBy("pivot").agg(F.min("distance").alias("nearest"))
-    left = tables.keep(stars.join(far, "pivot")
-                       .where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - RADIUS - 1e-9))
-                       .select("pivot", "node"))
-    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
-    sizes = left.groupBy("pivot").agg(F.count("node").alias("size")).where("size > 1")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = (
-        left.join(sizes.select("pivot", blocks.alias("blocks")), "pivot").withColumn("own", block)
-        .select("pivot", "node", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("pivot", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
+        dealt.join(sets, "node")
+        .select("pivot", "node", "share", "rank", (F.col("home") == F.col("share")).alias("own"), "found")
+        .repartition("pivot", "share").sortWithinPartitions("pivot", "share", "rank", "node")
+        .mapInArrow(_measure, "pivot long, node long, distance double, link long"))
+
+    # Boundaries: open members seek among all whose distance allows a link.
+    is_open = F.col("link").isNull()
+    reach = (stars.groupBy("pivot").agg(
+        F.min(F.when(is_open, F.col("distance"))).alias("low"), F.max(F.when(is_open, F.col("distance"))).alias("high"),
+        F.ceil(F.count("node") / BLOCK_MEMBERS).cast("int").alias("blocks"),
+        F.ceil(F.sum(is_open.cast("int")) / BLOCK_MEMBERS).cast("int").alias("open_blocks")).where("open_blocks > 0"))
+    left = stars.join(reach, "pivot").where(
+        F.col("distance").between(F.col("low") - RADIUS - 1e-9, F.col("high") + RADIUS + 1e-9)
+    ).withColumn("open", is_open)
+    block = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ("pivot", "node", "distance", "open")
+    pairs = left.select(*columns, F.lit(False).alias("seeks"), block("blocks").alias("i"), every("open_blocks").alias("j")).union(
+        left.where("open").select(*columns, F.lit(True), every("blocks"), block("open_blocks")))
     again = pairs.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(_join_block, "a long, b long")
-    edges = tables.keep(stars.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b")).union(again))
+    edges = tables.keep(stars.where("link IS NOT NULL").select(F.col("link").alias("a"), F.col("node").alias("b"))
+                        .union(again).distinct())
 
     # Components, with each set standing for the least id that has it.
     least = tables.keep(ids.groupBy("node").agg(F.min("doc_id").alias("least")))
@@ -279,6 +327,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .alias("component_id"))
 
 
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """The documents without near duplicates: of each group, the one with the least id stays.
+
+    All columns stay as they are. Rows that repeat both id and text are reduced to one.
+    """
+    groups = WorkTables(documents.sparkSession, "one_of_each").keep(near_duplicates(documents))
+    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    left = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    repeats = groups.groupBy("doc_id").count().where("count > 1")
+    return left if repeats.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document in ``documents``."""
     return near_duplicates(read_table(spark, root, "documents"))
