@@ -36,7 +36,7 @@ def _tokens(line: Column) -> Column:
 
 def _lines(documents: DataFrame) -> DataFrame:
     """``row, doc_id, place, leaf, line``: every line that is long enough, with its wildcards and tree leaf."""
-    line = F.trim(F.regexp_replace("line", r"[ \t\r]+", " "))
+    line = F.trim(F.replace(F.replace("line", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")))
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^ ]*[0-9][^ ]*", "<*>")).otherwise(
         F.col("line"))
     tokens = F.col("tokens")
