@@ -10,7 +10,7 @@ Without dropout the result is the model's own segmentation.
 
 Characters outside the vocabulary, and the model's own mark for a blank when a
 text contains it, become byte pieces. NULL texts are taken as empty ones and have
-no pieces. Words are segmented once and kept in a bounded table in each task.
+no pieces. Words are segmented once and kept in a bounded table in each worker.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from evfleet.llm.folds import read_table
 
 DROPOUT = 0.1
-VARIANTS = 4
-KEPT_WORDS = 150_000
+VARIANTS = 2
+KEPT_WORDS = 400_000
 MODEL = "piece_bpe_32k.model"
 
 _BLANK = "▁"
@@ -45,7 +45,8 @@ class Pieces:
 
     def __init__(self, pieces: list[tuple[str, float]], first_byte: int, skip: float = DROPOUT, seed: int = 0) -> None:
         self.ids = {p: i for i, (p, _) in enumerate(pieces) if i >= first_byte + 256}
-        self.scores = [s for _, s in pieces]
+        self.merges = sorted((p for p in self.ids if len(p) > 1), key=lambda p: -pieces[self.ids[p]][1])
+        self.ranks = {p: rank for rank, p in enumerate(self.merges)}
         self.first_byte, self.limit, self.seed = first_byte, int(skip * 2**32), seed
         self.bytes = [p.replace(_BLANK, " ").encode() for p, _ in pieces]
         self.bytes[first_byte:first_byte + 256] = [bytes([b]) for b in range(256)]
@@ -54,34 +55,31 @@ class Pieces:
     def segment(self, unit: str, variant: int) -> list[int]:
         """Merge the characters of ``unit`` by falling score, leaving out the merges that the hash skips."""
         parts: list[str | None] = [_BLANK if c == " " else None if c == _BLANK else c for c in unit]
-        size = len(parts)
+        size, ranks, merges = len(parts), self.ranks, self.merges
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         key = zlib.crc32(unit.encode(), self.seed * VARIANTS + variant) * 0x9E3779B97F4A7C15
-        agenda: list[tuple[float, int, str]] = []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < size and parts[left] and parts[right]:
-                merged = parts[left] + parts[right]
-                if merged in self.ids:
-                    heapq.heappush(agenda, (-self.scores[self.ids[merged]], left, merged))
-
-        for i in range(size - 1):
-            offer(i, i + 1)
+        # A candidate is its rank among all merges, then its place; the least comes first.
+        agenda = [ranks[a + b] << 32 | i for i, (a, b) in enumerate(zip(parts, parts[1:])) if a and b and a + b in ranks]
+        heapq.heapify(agenda)
         while agenda:
-            _, left, merged = heapq.heappop(agenda)
+            candidate = heapq.heappop(agenda)
+            left, merged = candidate & 0xFFFFFFFF, merges[candidate >> 32]
             right = after[left]
-            if not parts[left] or right >= size or not parts[right] or parts[left] + parts[right] != merged:
+            if right >= size or not parts[left] or not parts[right] or parts[left] + parts[right] != merged:
                 continue
             if self.limit:
-                h = (key ^ (left * 0xD6E8FEB86659FD93 + self.ids[merged])) * 0xBF58476D1CE4E5B9 & _MASK
+                h = (key ^ candidate * 0xD6E8FEB86659FD93) * 0xBF58476D1CE4E5B9 & _MASK
                 if (h ^ h >> 29) * 0x94D049BB133111EB >> 32 & 0xFFFFFFFF < self.limit:
                     continue
             parts[left], parts[right] = merged, ""
-            after[left] = after[right]
-            if after[right] < size:
-                before[after[right]] = left
-            offer(before[left], left)
-            offer(left, after[left])
+            after[left] = right = after[right]
+            if right < size:
+                before[right] = left
+                if parts[right] and (rank := ranks.get(merged + parts[right])) is not None:
+                    heapq.heappush(agenda, rank << 32 | left)
+            left = before[left]
+            if left >= 0 and parts[left] and (rank := ranks.get(parts[left] + merged)) is not None:
+                heapq.heappush(agenda, rank << 32 | left)
         found, i = [], 0
         while i < size:
             if parts[i] in self.ids:
@@ -121,12 +119,24 @@ def load(folder: str | None = None) -> tuple[list[tuple[str, float]], int]:
     return pieces, next(i for i in range(len(pieces)) if model.is_byte(i))
 
 
+_READY: dict[tuple, Pieces] = {}
+
+
+def _ready(model: tuple[list[tuple[str, float]], int], skip: float, seed: int) -> Pieces:
+    """One vocabulary for all tasks of a Python worker, so that they share the words kept."""
+    key = (len(model[0]), zlib.crc32(repr(model).encode()), skip, seed)
+    if key not in _READY:
+        _READY.clear()
+        _READY[key] = Pieces(*model, skip, seed)
+    return _READY[key]
+
+
 def encode(documents: DataFrame, folder: str | None = None, skip: float = DROPOUT, seed: int = 0) -> DataFrame:
     """``doc_id, pieces, restored``: the ids of each text's pieces, and whether they decode to the text."""
     shared = documents.sparkSession.sparkContext.broadcast(load(folder))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(*shared.value, skip, seed)
+        pieces = _ready(shared.value, skip, seed)
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 ids, same = [], []

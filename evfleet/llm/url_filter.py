@@ -79,7 +79,8 @@ def split_address(url: str | None) -> tuple[str, str]:
 def judge(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages``; ``rule`` is the deciding entry or NULL."""
     spark = pages.sparkSession
-    path = f"{run_folder(spark, 'url_filter')}/{xxhash.xxh64_hexdigest(repr(rules))}.index"
+    folder = run_folder(spark, "url_filter")
+    path = f"{folder}/{folder.rpartition('/')[2]}.index"
     jvm = spark.sparkContext._jvm
     file = jvm.org.apache.hadoop.fs.Path(path)
     out = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(file)
