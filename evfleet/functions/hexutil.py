@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HEX_ID = r"^[0-9A-Fa-f]{1,8}$"
-HEX_DIGITS = r"^[0-9A-Fa-f]+$"
+#: Hex digits that fit a bigint.
+HEX_DIGITS = r"^0*[0-9A-Fa-f]{1,15}$"
 HEX_BYTES = r"^([0-9A-Fa-f]{2})*$"
 HEX_BYTE = r"^[0-9A-Fa-f]{2}$"
 SEPARATORS = r"[\s,]"

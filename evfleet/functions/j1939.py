@@ -46,8 +46,9 @@ def hex4(value: Column) -> Column:
 
 
 def hex8(value: Column) -> Column:
-    """A 32-bit number as eight upper-case hex digits."""
-    return F.lpad(F.upper(F.hex(value)), 8, "0")
+    """A number as eight upper-case hex digits, or as many more as it needs."""
+    digits = F.upper(F.hex(value))
+    return F.when(F.length(digits) > 8, digits).otherwise(F.lpad(digits, 8, "0"))
 
 
 def lookup_key(can_id="can_id") -> Column:

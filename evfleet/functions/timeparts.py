@@ -21,8 +21,8 @@ def _col(c) -> Column:
 
 
 def epoch_millis_to_time(millis) -> Column:
-    """int64 epoch milliseconds to an event time."""
-    return F.timestamp_millis(_col(millis))
+    """int64 epoch milliseconds to an event time; NULL outside the years 1 to 9999."""
+    return F.when(_col(millis).between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(_col(millis)))
 
 
 def utc_date(ts) -> Column:

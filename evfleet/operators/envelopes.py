@@ -33,7 +33,8 @@ _FRAME_TYPE = pa.list_(pa.struct([("can_id", pa.int64()), ("dlc", pa.int32()), (
 
 def envelope_fields(env: DataFrame) -> DataFrame:
     """source_partition, source_offset, broker_topic, header_topic, bus_id, pre_reason, value."""
-    header_topic = F.get(F.col("headers"), 0)["value"].cast("string")
+    # Bytes that are not UTF-8 make an unknown topic, not an error.
+    header_topic = F.make_valid_utf8(F.get(F.col("headers"), 0)["value"].cast("string"))
     n_headers = F.coalesce(F.size("headers"), F.lit(0))
     known = header_topic.isin(*wire.TOPICS)
     pre_reason = (
@@ -44,7 +45,7 @@ def envelope_fields(env: DataFrame) -> DataFrame:
     return env.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         F.col("topic").alias("broker_topic"), header_topic.alias("header_topic"),
-        F.get(F.col("headers"), 2)["value"].cast("string").alias("bus_id"),
+        F.make_valid_utf8(F.get(F.col("headers"), 2)["value"].cast("string")).alias("bus_id"),
         pre_reason.alias("pre_reason"), "value",
     )
 

@@ -13,6 +13,7 @@ read because equal keys collapse to one row.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -86,6 +87,8 @@ class KeyedTable:
         prefix = f"{BATCH_COLUMN}="
         batches = sorted(n[len(prefix):] for n in _children(self.spark, self.path) if n.startswith(prefix))
         marks = sorted(_children(self.spark, f"{self.path}/{COMPACTIONS}"))
+        # A merged batch without its marker is unfinished, and repeats rows of the batches it covers.
+        batches = [b for b in batches if b in marks or not re.search(r"c[0-9a-f]{8}$", b)]
         if marks:
             batches = [b for b in batches if b >= marks[-1]]
         return batches

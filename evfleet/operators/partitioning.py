@@ -9,13 +9,19 @@ left untouched, so at scale this adds no shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
+_SHUFFLES = re.compile(r"\b(Join|Aggregate|Window|Sort|Distinct|Deduplicate|Repartition\w*)\b")
+
 
 def spread(df: DataFrame) -> DataFrame:
-    if df.isStreaming:
+    """``df`` over at least as many partitions as there are cores, where it comes straight from a scan.
+
+    A shuffled input is left as it is: counting its partitions would run the shuffle.
+    """
+    if df.isStreaming or _SHUFFLES.search(df._jdf.queryExecution().analyzed().toString()):
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)

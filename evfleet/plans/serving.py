@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evfleet.functions.timeparts import utc_date, utc_hour, utc_minute, utc_second
 from evfleet.operators.keyed_table import KeyedTable
 from evfleet.operators.latest import latest_by_key, top_n_per_group
 from evfleet.session import run_folder
@@ -89,8 +90,10 @@ def as_json_records(table: DataFrame, columns: list[str]) -> DataFrame:
     for c in columns:
         dtype = dict(table.dtypes)[c]
         if dtype == "timestamp":
-            utc = F.to_utc_timestamp(F.col(c), F.current_timezone())
-            fields.append(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias(c))
+            millis = F.floor(F.pmod(F.unix_micros(c), F.lit(1_000_000)) / 1000)
+            text = F.format_string("%sT%02d:%02d:%02d.%03dZ", utc_date(c).cast("string"), utc_hour(c), utc_minute(c),
+                                   utc_second(c), millis)
+            fields.append(F.when(F.col(c).isNotNull(), text).alias(c))
         else:
             fields.append(F.col(c))
     return table.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"))

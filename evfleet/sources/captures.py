@@ -30,4 +30,5 @@ def write_capture_csv(lines: DataFrame, path: str) -> None:
     ``path`` must not exist yet; nothing already there is replaced.
     """
     out = lines.select(*[F.col(c).alias(h) for c, h in zip(CAPTURE_TEXT_COLUMNS, CAPTURE_HEADERS)])
-    out.write.mode("errorifexists").option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
+    out.write.mode("errorifexists").option("header", True).option("quoteAll", True).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
