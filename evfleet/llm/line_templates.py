@@ -62,14 +62,16 @@ def recurring(documents: DataFrame, tables: WorkTables, least_documents: int = L
         .where("a <> b").select("leaf", "seed"))
     shared = tables.keep(lines.join(leaves, "leaf").select(
         "row", "doc_id", "place", "leaf", "line", (F.col("address") == F.col("seed")).alias("is_seed")))
-    templates = shared.where("is_seed").groupBy("leaf").agg(F.min("line").alias("template"))
+    # Templates are tables of their own, so that a join on one that very many lines follow can be split.
+    templates = tables.keep(shared.where("is_seed").groupBy("leaf").agg(F.min("line").alias("template")))
     follows = (F.col("line") == F.col("template")) | (_agreement(F.col("line"), F.col("template")) >= SIMILARITY)
     parsed = tables.keep(shared.join(templates, "leaf").select(
         "row", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "place",
         F.when(follows, F.col("leaf")).otherwise(F.xxhash64("line", F.lit(1))).alias("template")))
-    found = (parsed.select("template", "doc_id", "row").distinct().groupBy("template")
-             .agg(F.count("row").alias("documents"), F.min(F.struct("doc_id", "row")).alias("first"))
-             .where(F.col("documents") >= least_documents).select("template", F.col("first.row").alias("first")))
+    found = tables.keep(
+        parsed.select("template", "doc_id", "row").distinct().groupBy("template")
+        .agg(F.count("row").alias("documents"), F.min(F.struct("doc_id", "row")).alias("first"))
+        .where(F.col("documents") >= least_documents).select("template", F.col("first.row").alias("first")))
     return (parsed.join(found, "template").groupBy("row").agg(
         F.size(F.collect_set("place")).alias("n_recurring"),
         F.collect_set(F.when(F.col("row") != F.col("first"), F.col("place"))).alias("dropped")))
@@ -83,8 +85,13 @@ def _with_lines(documents: DataFrame) -> DataFrame:
     found = tables.keep(found)
     whole = documents.select(F.struct("*").alias("doc")).withColumn("row", F.xxhash64("doc.doc_id", "doc.text"))
     lines = F.split("doc.text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
-    text = F.when(F.size("dropped") > 0, F.array_join(F.transform(left, lambda i: lines[i]), "\n"))
+
+    def undropped(all_lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("dropped"))
+        return F.array_join(F.transform(left, lambda i: all_lines[i]), "\n")
+
+    # The outer transform splits the text once, not again for every line.
+    text = F.when(F.size("dropped") > 0, F.transform(F.array(lines), undropped)[0])
     return whole.join(found, "row", "left").select(
         "doc", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
         F.coalesce("n_recurring", F.lit(0)).alias("n_recurring"),
