@@ -109,12 +109,13 @@ def signal_changes(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
                                         prev.alias("previous_value"), "value")
 
 
-def sensor_rows(frames: DataFrame, dictionary: Dictionary, key: str = "frame") -> DataFrame:
+def sensor_rows(frames: DataFrame, dictionary: Dictionary, key: str = "frame", newest: int | None = None) -> DataFrame:
     """Rows of the sensor table: one per key (see ``SENSOR_KEYS``), highest seq wins.
 
     With the default key, frames are reduced to their key winners before
     decoding, so each stored row is decoded once; the message key needs the
-    message name first, so there frames are decoded and then reduced.
+    message name first, so there frames are decoded and then reduced. With
+    ``newest``, only that many of the newest rows are decoded and returned.
     """
     keyed = frames.where(F.col("bus_id").isNotNull() & F.col("can_id").isNotNull()) \
         .select("bus_id", "timestamp", "can_id", "seq", "dlc", "data")
@@ -122,8 +123,11 @@ def sensor_rows(frames: DataFrame, dictionary: Dictionary, key: str = "frame") -
                F.upper(F.hex("data")).alias("data"), "message_name", "value", "decode_status", "seq"]
     if key == "message":
         decoded = decode.with_signal_json(keyed, dictionary).select(*columns)
-        return latest_by_key(decoded, SENSOR_KEYS[key], ["seq"])
+        rows = latest_by_key(decoded, SENSOR_KEYS[key], ["seq"])
+        return newest_sensor_rows(rows, newest) if newest else rows
     winners = latest_by_key(keyed, ["bus_id", "timestamp", "can_id"] if key == "frame" else SENSOR_KEYS[key], ["seq"])
+    if newest:
+        winners = winners.orderBy(F.col("timestamp").desc(), hex8(F.col("can_id"))).limit(newest)
     return decode.with_signal_json(winners, dictionary).select(*columns)
 
 
@@ -231,8 +235,8 @@ def sensors_all(spark: SparkSession, root: str) -> DataFrame:
 
 def sensors_recent(spark: SparkSession, root: str, bus_id: str = "EV-000000") -> DataFrame:
     frames = frames_of(spark, root).where(F.col("bus_id") == F.lit(bus_id))
-    rows = sensor_rows(frames, base_dictionary(spark, root)).select(*SENSOR_COLUMNS)
-    return newest_sensor_rows(rows, RECENT_ROWS)
+    rows = sensor_rows(frames, base_dictionary(spark, root), newest=RECENT_ROWS).select(*SENSOR_COLUMNS)
+    return newest_sensor_rows(rows)
 
 
 def sensors_by_message(spark: SparkSession, root: str, bus_id: str = "EV-000000",

@@ -4,6 +4,8 @@ decode to JSON, export with a count)."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from evfleet.plans.captures import normalize_capture
 from evfleet.session import run_folder
 from evfleet.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Slices of event time bound the fragments one task folds for a key.
 SLICE_MICROS = MICROS_PER_HOUR
 
@@ -58,10 +62,14 @@ def decode_captures(rows: DataFrame, messages: DataFrame, dictionary: Dictionary
 
 
 def export_decoded(decoded: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write decoded messages as JSON Lines (one object per message); return them and their count."""
-    seen = Observation("decoded_messages")
-    kept = decoded.persist()
-    kept.observe(seen, F.count(F.lit(1)).alias("messages")).select("value").write.mode("errorifexists").text(path)
+    """Write decoded messages as JSON Lines (one object per message); return them and their count.
+
+    The messages are decoded once, into a table beside ``path``, from which all else is read.
+    """
+    seen, table = Observation("decoded_messages"), f"{path.rstrip('/')}_table"
+    decoded.observe(seen, F.count(F.lit(1)).alias("messages")).write.mode("errorifexists").parquet(table)
+    kept = decoded.sparkSession.read.schema(decoded.schema).parquet(table)
+    kept.select("value").write.mode("errorifexists").text(path)
     return kept, int(seen.get["messages"])
 
 
@@ -75,7 +83,8 @@ def capture_decode_export(spark: SparkSession, root: str) -> DataFrame:
     messages = read_table(spark, root, "can_messages")
     dictionary = fold_dictionary(messages, read_table(spark, root, "can_signals"))
     decoded = decode_captures(read_table(spark, root, "capture_rows"), messages, dictionary)
-    kept, _ = export_decoded(decoded, f"{run_folder(spark, 'capture_decode_export')}/decoded_jsonl")
+    kept, count = export_decoded(decoded, f"{run_folder(spark, 'capture_decode_export')}/decoded_jsonl")
+    log.info("%d capture messages decoded", count)
     return kept
 
 

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evfleet.sources.tables import read_table, stream_table
+from evfleet.sources.tables import MAX_FILES_PER_TRIGGER, read_table, stream_table
 
 
 def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "envelopes")
 
 
-def stream_envelopes(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_envelopes(spark: SparkSession, root: str,
+                     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     return stream_table(spark, root, "envelopes", max_files_per_trigger)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 READING_TABLES = ("bus_positions", "fatigue_readings", "seat_readings", "can_frames")
 DICTIONARY_TABLES = ("can_messages", "can_signals", "dbc_lines", "pgn_catalogue")
+#: Files that a micro-batch takes from a backlog; the rest follow in later ones.
+MAX_FILES_PER_TRIGGER = 64
 
 
 def table_path(root: str, name: str) -> str:
@@ -29,7 +31,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """File-stream scan of one table, files taken in modification order.
 
     The stream's schema is the batch table's schema, so stream and batch share

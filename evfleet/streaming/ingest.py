@@ -28,13 +28,13 @@ from evfleet.streaming.runner import read_batches, run_to_end, start_batches, wr
 OFFSET_ORDER = ["source_offset", "source_partition"]
 ARCHIVE_SCHEMAS = {
     wire.LOCATION: "topic string, lat double, long double, timestamp timestamp, source_partition int, "
-                   "source_offset bigint, bus_id string",
+                   "source_offset bigint, bus_id string, sender string",
     wire.FATIGUE: "topic string, status int, timestamp timestamp, source_partition int, source_offset bigint, "
-                  "bus_id string",
+                  "bus_id string, sender string",
     wire.SEATS: "topic string, seat_number array<int>, timestamp timestamp, source_partition int, "
-                "source_offset bigint, bus_id string",
+                "source_offset bigint, bus_id string, sender string",
     wire.FRAMES: "topic string, source_partition int, source_offset bigint, frame_index int, can_id bigint, "
-                 "dlc int, data binary, timestamp timestamp, bus_id string",
+                 "dlc int, data binary, timestamp timestamp, bus_id string, sender string",
 }
 ARCHIVE_COLUMNS = {
     wire.LOCATION: ["topic", "bus_id", "lat", "long", "timestamp", "source_partition", "source_offset"],
@@ -86,7 +86,9 @@ class IngestLayout:
                           [*SENSOR_COLUMNS, *OFFSET_ORDER])
 
     def read_archive(self, topic: str) -> DataFrame:
-        return read_batches(self.spark, self.archive(topic), ARCHIVE_SCHEMAS[topic], ARCHIVE_COLUMNS[topic])
+        """One topic's archived rows, with each bus id exactly as it was sent."""
+        rows = read_batches(self.spark, self.archive(topic), ARCHIVE_SCHEMAS[topic], [*ARCHIVE_COLUMNS[topic], "sender"])
+        return rows.withColumn("bus_id", F.col("sender")).drop("sender")
 
     def read_quarantine(self) -> DataFrame:
         return read_batches(self.spark, self.quarantine, QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)
@@ -98,10 +100,15 @@ def _table_rows(topic: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _write_archive(layout: IngestLayout, topic: str, rows: DataFrame, batch_id: int) -> None:
+    """Archive by bus; the id is also stored as a column, since an empty folder value reads back as NULL."""
+    write_batch(rows.withColumn("sender", F.col("bus_id")), layout.archive(topic), batch_id, partition_by=["bus_id"])
+
+
 def _write_topic(layout: IngestLayout, topic: str, decoded: DataFrame, batch_id: int,
                  compact_every: int | None = None) -> DataFrame:
     rows = env.TOPIC_ROWS[topic](decoded)
-    write_batch(rows, layout.archive(topic), batch_id, partition_by=["bus_id"])
+    _write_archive(layout, topic, rows, batch_id)
     if topic in TABLE_NAMES:
         table = layout.table(topic)
         table.upsert(_table_rows(topic, rows), batch_id=batch_id)
@@ -169,7 +176,7 @@ def ingest_fleet(spark: SparkSession, envelopes: DataFrame, dictionary: Dictiona
             for topic in (wire.LOCATION, wire.FATIGUE, wire.SEATS):
                 _write_topic(layout, topic, decoded, batch_id, compact_every)
             frames = env.frames(decoded)
-            write_batch(frames, layout.archive(wire.FRAMES), batch_id, partition_by=["bus_id"])
+            _write_archive(layout, wire.FRAMES, frames, batch_id)
             sensor = layout.sensor_table()
             sensor.upsert(sensor_rows_from_frames(frames, dictionary), batch_id=batch_id)
             _maybe_compact(sensor, batch_id, compact_every)
@@ -206,8 +213,10 @@ def ingest_can_frames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def envelope_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every unusable envelope with one reason (batch validation of the whole table)."""
-    return env.quarantine(env.decode_envelopes(read_table(spark, root, "envelopes")))
+    """Write every unusable envelope, with one reason, to the quarantine table and read that back."""
+    layout = IngestLayout(spark, run_folder(spark, "envelope_quarantine"))
+    write_batch(env.quarantine(env.decode_envelopes(read_table(spark, root, "envelopes"))), layout.quarantine, batch_id=0)
+    return layout.read_quarantine()
 
 
 def fleet_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

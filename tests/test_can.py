@@ -188,3 +188,9 @@ def test_sensor_table_keys(spark, sf):
         assert rows.count() == rows.select(*cols).distinct().count()
     assert can.sensor_rows(frames, d, "frame").count() == known.select("bus_id", "timestamp", "can_id").distinct().count()
     assert can.sensor_rows(frames, d, "time").count() == known.select("bus_id", "timestamp").distinct().count()
+
+
+def test_recent_sensor_rows_are_the_newest_of_all(spark, sf):
+    everything = can.sensor_rows(can.frames_of(spark, sf).where("bus_id = 'EV-000000'"), can.base_dictionary(spark, sf))
+    expected = can.newest_sensor_rows(everything.select(*can.SENSOR_COLUMNS), can.RECENT_ROWS).collect()
+    assert can.sensors_recent(spark, sf).collect() == expected and len(expected) == can.RECENT_ROWS

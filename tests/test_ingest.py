@@ -135,3 +135,20 @@ def test_stream_equals_batch_across_restart(spark, sf, tmp_path, topic):
     if topic == wire.LOCATION:
         stored = ingest.IngestLayout(spark, out).table(topic).read()
         assert stored.count() == expected.where("bus_id IS NOT NULL").select("bus_id", "timestamp").distinct().count()
+
+
+def test_empty_bus_id_is_kept(spark, tmp_path):
+    # Made-up broker records for the test.
+    now, topic = dt.datetime(2026, 3, 2, 6, 0), "bus_location"
+    rows = [(None, wire.encode_location(1.5, 2.5, TS), topic, 0, i, now, 0, _headers(topic, bus))
+            for i, bus in enumerate(["", "EV-1"])]
+    spark.createDataFrame(rows, ENV_SCHEMA).write.parquet(str(tmp_path / "data" / "envelopes.parquet"))
+    out = str(tmp_path / "out")
+    run_to_end(ingest.ingest_topic(spark, stream_table(spark, str(tmp_path / "data"), "envelopes"), topic, out))
+    assert {r.bus_id for r in ingest.IngestLayout(spark, out).read_archive(topic).collect()} == {"", "EV-1"}
+
+
+def test_quarantine_table_holds_every_unusable_record(spark, odd):
+    expected = env.quarantine(env.decode_envelopes(read_table(spark, odd, "envelopes")))
+    got = ingest.envelope_quarantine(spark, odd)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.select(*got.columns).collect()))
