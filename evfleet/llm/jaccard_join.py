@@ -47,6 +47,8 @@ LOAD_BITS, PART_BITS = 20, 14
 MORE_SHARE = 0.04
 #: Members of a region that one task compares with their pivot, and with each other; landmarks of a region.
 STAR_MEMBERS, BLOCK_MEMBERS, LANDMARKS = 2000, 250, 8
+#: Shingles, and then regions, are joined in this many parts, which bounds the disk that shuffles hold at once.
+PARTS = 8
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -242,6 +244,25 @@ def _shared_shingles(rows: DataFrame) -> DataFrame:
             .where("pivot <> last").drop("last"))
 
 
+def _held_by_several(rows: DataFrame) -> DataFrame:
+    return rows.join(_shared_shingles(rows), "shingle").select("shingle", "node")
+
+
+def _with_enough(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows of sets that have as many shared shingles left as a link needs.
+
+    The smaller of two linked sets has at least 3/4 of the larger one's size.
+    """
+    least = F.greatest(F.lit(1), F.floor(0.75 * MORE_SHARE * F.col("n_shingles") - 1))
+    enough = rows.groupBy("node").agg(F.count("shingle").alias("held")).join(sizes, "node").where(F.col("held") >= least)
+    return rows.join(enough.select("node"), "node")
+
+
+def _in_parts(table: DataFrame, key: str) -> list[DataFrame]:
+    """The rows of ``table`` in ``PARTS`` parts, equal keys together."""
+    return [table.where(F.pmod(F.xxhash64(key), F.lit(PARTS)) == n) for n in range(PARTS)]
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents``.
 
@@ -261,15 +282,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # Regions: all sets that have a shingle among their first ones, around the least of them.
     firsts = tables.keep(documents.where("doc_id IS NOT NULL").mapInArrow(
         _first_shingles(scale), "shingle long, node long"))
-    shared = firsts
-    for _ in range(2):
-        shared = tables.keep(shared.join(_shared_shingles(shared), "shingle").select("shingle", "node"))
-        # The smaller of two linked sets has at least 3/4 of the larger one's size.
-        least = F.greatest(F.lit(1), F.floor(0.75 * MORE_SHARE * F.col("n_shingles") - 1))
-        busy = (shared.groupBy("node").agg(F.count("shingle").alias("held"))
-                .join(ids.select("node", "n_shingles").distinct(), "node").where(F.col("held") >= least))
-        shared = shared.join(busy.select("node"), "node")
-    shared = tables.keep(shared)
+    sizes = ids.select("node", "n_shingles").distinct()
+    shared = tables.keep(*(_held_by_several(part) for part in _in_parts(firsts, "shingle")))
+    tables.drop(firsts)
+    shared = tables.keep(_held_by_several(_with_enough(shared, sizes)))
+    shared = tables.keep(_with_enough(shared, sizes))
     members = tables.keep(shared.join(_shared_shingles(shared), "shingle").where("node <> pivot")
                           .select("pivot", "node").distinct())
     own = members.groupBy("pivot").agg(F.count("node").alias("size"))
@@ -290,11 +307,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .union(own.select("pivot", F.col("pivot").alias("node"), F.lit(0), F.lit(0), F.explode(
             F.sequence(F.lit(0), shares - 1))))
     )
-    stars = tables.keep(
-        dealt.join(sets, "node")
+    dealt = tables.keep(dealt)
+    stars = tables.keep(*(
+        part.join(sets, "node")
         .select("pivot", "node", "share", "rank", (F.col("home") == F.col("share")).alias("own"), "found")
         .repartition("pivot", "share").sortWithinPartitions("pivot", "share", "rank", "node")
-        .mapInArrow(_measure, "pivot long, node long, distance double, link long"))
+        .mapInArrow(_measure, "pivot long, node long, distance double, link long")
+        for part in _in_parts(dealt, "pivot")))
 
     # Boundaries: open members seek among all whose distance allows a link.
     is_open = F.col("link").isNull()
@@ -310,9 +329,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     columns = ("pivot", "node", "distance", "open")
     pairs = left.select(*columns, F.lit(False).alias("seeks"), block("blocks").alias("i"), every("open_blocks").alias("j")).union(
         left.where("open").select(*columns, F.lit(True), every("blocks"), block("open_blocks")))
-    again = pairs.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(_join_block, "a long, b long")
-    edges = tables.keep(stars.where("link IS NOT NULL").select(F.col("link").alias("a"), F.col("node").alias("b"))
-                        .union(again).distinct())
+    pairs = tables.keep(pairs)
+    near = tables.keep(*(part.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(_join_block, "a long, b long")
+                         for part in _in_parts(pairs, "pivot")))
+    edges = stars.where("link IS NOT NULL").select(F.col("link").alias("a"), F.col("node").alias("b")).union(near)
 
     # Components, with each set standing for the least id that has it.
     least = tables.keep(ids.groupBy("node").agg(F.min("doc_id").alias("least")))
