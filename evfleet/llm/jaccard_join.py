@@ -47,7 +47,7 @@ LOAD_BITS, PART_BITS = 20, 14
 MORE_SHARE = 0.04
 #: Members of a region that one task compares with their pivot, and with each other; landmarks of a region.
 STAR_MEMBERS, BLOCK_MEMBERS, LANDMARKS = 2000, 250, 8
-#: Shingles, and then regions, are joined in this many parts, which bounds the disk that shuffles hold at once.
+#: Shingles are joined in this many parts, one after another, which bounds the disk that their shuffles hold at once.
 PARTS = 8
 
 
@@ -258,11 +258,6 @@ def _with_enough(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     return rows.join(enough.select("node"), "node")
 
 
-def _in_parts(table: DataFrame, key: str) -> list[DataFrame]:
-    """The rows of ``table`` in ``PARTS`` parts, equal keys together."""
-    return [table.where(F.pmod(F.xxhash64(key), F.lit(PARTS)) == n) for n in range(PARTS)]
-
-
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents``.
 
@@ -283,7 +278,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     firsts = tables.keep(documents.where("doc_id IS NOT NULL").mapInArrow(
         _first_shingles(scale), "shingle long, node long"))
     sizes = ids.select("node", "n_shingles").distinct()
-    shared = tables.keep(*(_held_by_several(part) for part in _in_parts(firsts, "shingle")))
+    parts = [firsts.where(F.pmod(F.xxhash64("shingle"), F.lit(PARTS)) == n) for n in range(PARTS)]
+    shared = tables.keep(*map(_held_by_several, parts))
     tables.drop(firsts)
     shared = tables.keep(_held_by_several(_with_enough(shared, sizes)))
     shared = tables.keep(_with_enough(shared, sizes))
@@ -307,13 +303,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .union(own.select("pivot", F.col("pivot").alias("node"), F.lit(0), F.lit(0), F.explode(
             F.sequence(F.lit(0), shares - 1))))
     )
-    dealt = tables.keep(dealt)
-    stars = tables.keep(*(
-        part.join(sets, "node")
+    stars = tables.keep(
+        dealt.join(sets, "node")
         .select("pivot", "node", "share", "rank", (F.col("home") == F.col("share")).alias("own"), "found")
         .repartition("pivot", "share").sortWithinPartitions("pivot", "share", "rank", "node")
-        .mapInArrow(_measure, "pivot long, node long, distance double, link long")
-        for part in _in_parts(dealt, "pivot")))
+        .mapInArrow(_measure, "pivot long, node long, distance double, link long"))
 
     # Boundaries: open members seek among all whose distance allows a link.
     is_open = F.col("link").isNull()
@@ -329,9 +323,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     columns = ("pivot", "node", "distance", "open")
     pairs = left.select(*columns, F.lit(False).alias("seeks"), block("blocks").alias("i"), every("open_blocks").alias("j")).union(
         left.where("open").select(*columns, F.lit(True), every("blocks"), block("open_blocks")))
-    pairs = tables.keep(pairs)
-    near = tables.keep(*(part.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(_join_block, "a long, b long")
-                         for part in _in_parts(pairs, "pivot")))
+    near = tables.keep(pairs.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(_join_block, "a long, b long"))
     edges = stars.where("link IS NOT NULL").select(F.col("link").alias("a"), F.col("node").alias("b")).union(near)
 
     # Components, with each set standing for the least id that has it.
