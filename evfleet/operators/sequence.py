@@ -74,3 +74,24 @@ def running_count(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     joined = counted.join(offsets, on=[*group_cols, _SLICE], how="left")
     return joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")) \
         .drop(_SLICE, "_flag", "_local", "_offset")
+
+
+def with_last_known(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: str,
+                    slice_expr: Column, name: str) -> DataFrame:
+    """Add ``name``: the latest non-NULL ``value`` up to and including this row of its group.
+
+    Within a slice it comes from the rows before; a row that finds none there
+    takes the last one of all earlier slices.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    sliced = df.withColumn(_SLICE, slice_expr)
+    in_slice = Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = sliced.withColumn(_PREV, F.last(value, ignorenulls=True).over(in_slice))
+    lasts = sliced.where(F.col(value).isNotNull()).groupBy(*group_cols, _SLICE) \
+        .agg(F.max_by(value, F.struct(*order_cols)).alias("_last"))
+    slices = sliced.select(*group_cols, _SLICE).distinct().join(lasts, [*group_cols, _SLICE], "left")
+    before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = slices.select(*group_cols, _SLICE, F.last("_last", ignorenulls=True).over(before).alias(_CARRY))
+    joined = near.join(carry_in, on=[*group_cols, _SLICE], how="left")
+    return joined.withColumn(name, F.coalesce(_PREV, _CARRY)).drop(_SLICE, _PREV, _CARRY)

@@ -43,11 +43,11 @@ def merge_dictionaries(messages: DataFrame, signals: DataFrame, dbc_lines: DataF
     return winners.withColumn("source", source).drop("layer"), merged_signals.drop("layer")
 
 
-def merged_dictionary(spark: SparkSession, root: str) -> Dictionary:
-    """The layered dictionary folded for decoding."""
+def layered_dictionary(spark: SparkSession, root: str) -> tuple[DataFrame, Dictionary]:
+    """The layered dictionary's messages with their ``source``, and all of it folded for decoding."""
     msgs, sigs = merge_dictionaries(read_table(spark, root, "can_messages"), read_table(spark, root, "can_signals"),
                                     read_table(spark, root, "dbc_lines"))
-    return fold_dictionary(msgs, sigs.select("frame_id", *FULL_SIGNAL_FIELDS))
+    return msgs, fold_dictionary(msgs, sigs.select("frame_id", *FULL_SIGNAL_FIELDS))
 
 
 def read_signal_dictionary_query(spark: SparkSession, root: str) -> DataFrame:

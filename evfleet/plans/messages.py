@@ -16,6 +16,7 @@ from evfleet.operators.dictionary import Dictionary, fold_dictionary, guarded_br
 from evfleet.operators.lookup import known_frames
 from evfleet.operators.reassembly import OUTPUT_COLUMNS, long_messages, reassemble
 from evfleet.plans.captures import normalize_capture
+from evfleet.plans.dictionary import layered_dictionary
 from evfleet.session import run_folder
 from evfleet.sources.tables import read_table
 
@@ -61,6 +62,28 @@ def decode_captures(rows: DataFrame, messages: DataFrame, dictionary: Dictionary
         "file_name", "line_no", "can_id", "timestamp", "value")
 
 
+def decode_archive(frames: DataFrame, messages: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Every message of the frame archive that decodes: long ones rebuilt, others frame by frame.
+
+    ``messages`` carries a ``source``, the dictionary layer that defines each; ``seq``
+    and ``timestamp`` are those of a message's last frame.
+    """
+    columns = ["seq", "bus_id", "timestamp", "can_id", "data"]
+    rebuilt = reassemble_archive(frames, messages).withColumn("seq", F.col("last_seq")).select(*columns)
+    known = guarded_broadcast(messages.select(F.col("frame_id").alias("_k"), "source", "length"), dictionary.rows)
+    single = (
+        frames.where("can_id IS NOT NULL AND data IS NOT NULL")
+        .join(known.where("length <= 8"), lookup_key("can_id") == F.col("_k"), "left_semi")
+        .select(*columns).dropDuplicates(["seq"])
+    )
+    decoded = decode.with_signal_json(rebuilt.unionByName(single), dictionary)
+    return (
+        decoded.where(F.col("decode_status") == F.lit(decode.STATUS_OK))
+        .join(known.drop("length"), lookup_key("can_id") == F.col("_k"))
+        .select("seq", "bus_id", "timestamp", "can_id", "message_name", "source", "value")
+    )
+
+
 def export_decoded(decoded: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write decoded messages as JSON Lines (one object per message); return them and their count.
 
@@ -79,6 +102,12 @@ def reassemble_messages(spark: SparkSession, root: str) -> DataFrame:
     return reassemble_archive(read_table(spark, root, "can_frames"), read_table(spark, root, "can_messages"))
 
 
+def fleet_can_decode(spark: SparkSession, root: str) -> DataFrame:
+    """The frame archive decoded with the add-on dictionary files layered over the base."""
+    messages, dictionary = layered_dictionary(spark, root)
+    return decode_archive(read_table(spark, root, "can_frames"), messages, dictionary)
+
+
 def capture_decode_export(spark: SparkSession, root: str) -> DataFrame:
     messages = read_table(spark, root, "can_messages")
     dictionary = fold_dictionary(messages, read_table(spark, root, "can_signals"))

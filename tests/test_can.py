@@ -5,7 +5,8 @@ import pytest
 
 from evfleet.operators import decode
 from evfleet.operators.dictionary import fold_dictionary
-from evfleet.plans import can
+from evfleet.plans import can, messages
+from evfleet.plans.dictionary import layered_dictionary
 from tests.compare import assert_matches_sql, duck, norm
 
 CAN = ["can_frames", "can_messages", "can_signals"]
@@ -194,3 +195,22 @@ def test_recent_sensor_rows_are_the_newest_of_all(spark, sf):
     everything = can.sensor_rows(can.frames_of(spark, sf).where("bus_id = 'EV-000000'"), can.base_dictionary(spark, sf))
     expected = can.newest_sensor_rows(everything.select(*can.SENSOR_COLUMNS), can.RECENT_ROWS).collect()
     assert can.sensors_recent(spark, sf).collect() == expected and len(expected) == can.RECENT_ROWS
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_archive_decoded_with_layered_dictionary(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = {r.seq: r for r in messages.fleet_can_decode(spark, root).collect()}
+    assert len(got) == messages.fleet_can_decode(spark, root).count()
+    layers = {r.frame_id: r for r in layered_dictionary(spark, root)[0].collect()}
+    short = {r.seq: r for r in can.signal_json_query(spark, root).where("decode_status = 'ok'").collect()}
+    for r in got.values():
+        layer = layers[r.can_id & 0x1FFFFF00 | 0xFE]
+        assert (r.message_name, r.source) == (layer.message_name, layer.source)
+        if r.source == "base" and layer.length <= 8:
+            assert json.loads(r.value) == json.loads(short[r.seq].value)
+    base = {s for s, r in short.items() if layers[r.can_id & 0x1FFFFF00 | 0xFE].source == "base"}
+    assert base <= got.keys()
+    rebuilt = {r.last_seq for r in messages.reassemble_archive(
+        can.frames_of(spark, root), layered_dictionary(spark, root)[0]).collect()}
+    assert rebuilt <= got.keys() and {r.source for r in got.values()} > {"base"}
