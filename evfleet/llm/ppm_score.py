@@ -8,14 +8,16 @@ At the bottom all remaining byte values are equally likely. Every text ends
 with a symbol of its own (0xFF, which UTF-8 never uses), so the probabilities
 of all texts sum to one.
 
-A context and successor enter the trie if they make up ``1 / TRIE_SHARE`` of
-all training bytes or more, which bounds the trie at ``TRIE_SHARE`` entries an
-order whatever the corpus; the rule behaves alike at every size. Texts are
+The trie holds every context and successor of the corpus, however rare, as a
+table. All that a probability needs stands under the last two bytes of its
+context, apart from the counts of single bytes and pairs, so the table is dealt
+out by these two bytes and each task builds its own part of the trie. Texts are
 lower-cased (A-Z) first. NULL texts are scored as empty ones.
 
-Beside the model stands a word-frequency baseline with exact corpus counts:
-words that make up ``1 / WORD_SHARE`` of the corpus or more are looked up from
-a broadcast table of bounded size, all others by a shuffle join.
+Beside the model stands a word-frequency baseline with exact corpus counts.
+Byte grams that make up ``1 / GRAM_SHARE`` of the corpus or more, and words that
+make up ``1 / WORD_SHARE``, are looked up from broadcast tables of bounded size,
+all others by a shuffle join.
 """
 
 from __future__ import annotations
@@ -30,10 +32,11 @@ from pyspark.sql import functions as F
 
 from evfleet.llm.folds import fold, read_table
 from evfleet.llm.text_arrays import Words, words_of
+from evfleet.llm.work import WorkTables
 from evfleet.session import run_folder
 
 ORDER = 4
-TRIE_SHARE = 1 << 20
+GRAM_SHARE = 1 << 22
 WORD_SHARE = 1 << 21
 HELD_OUT_FOLDS = 10
 END = 0xFF
@@ -169,26 +172,63 @@ class ByteModel:
         result[left] -= np.log10(np.maximum(1, 256 - gone_kinds[left]))
         return result
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text, its end included."""
-        codes, begins = grams(data, offsets)
-        if not len(codes):
-            return np.zeros(0)
-        distinct, which = np.unique(codes, return_inverse=True)
-        return np.add.reduceat(self.log10(distinct)[which], begins)
+
+def _summed(codes: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Grams cut to ``order`` bytes of context, with their counts."""
+    keys, which = np.unique(codes & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
+    return keys, np.bincount(which, counts, len(keys))
 
 
 @dataclass
 class Corpus:
-    """What training gathered: the byte model, the word counts' table, and its frequent words."""
+    """What training gathered: tables of all byte grams and words, and what is frequent among them.
+
+    ``pairs`` counts all pairs of bytes. ``common_grams`` come with their log10
+    probability, ``common_words`` with their count; both are sorted.
+    """
 
-    model: ByteModel
+    grams: DataFrame
+    pairs: tuple[np.ndarray, np.ndarray]
+    common_grams: tuple[np.ndarray, np.ndarray]
     words: DataFrame
-    frequent: np.ndarray
-    counts: np.ndarray
+    common_words: tuple[np.ndarray, np.ndarray]
     tokens: int
     distinct: int
 
+    def log10(self, asked: DataFrame) -> DataFrame:
+        """``key, value``: the log10 probability of each gram in the column ``key`` of ``asked``."""
+        return _log10(self.grams.select("key", "n", F.lit(False).alias("asked")).union(
+            asked.select("key", F.lit(0), F.lit(True))), self.pairs)
+
+
+def _log10(grams: DataFrame, pairs: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``key, value`` for the rows of ``key, n, asked`` that are asked for; the others only count."""
+    shared = grams.sparkSession.sparkContext.broadcast(pairs)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [tuple(np.asarray(batch[c]) if c != "asked" else batch[c].to_numpy(zero_copy_only=False)
+                      for c in ("key", "n", "asked")) for batch in batches]
+        if not held:
+            return
+        codes, counts, asked = (np.concatenate(x) for x in zip(*held, strict=True))
+        codes, seen = codes.astype(np.uint64), counts > 0
+        model = ByteModel.build([_summed(*shared.value, order) for order in (0, 1)] + [
+            _summed(codes[seen], counts[seen], order) for order in range(2, ORDER + 1)])
+        wanted = codes[asked]
+        for start in range(0, len(wanted), _MERGE_AT):
+            part = wanted[start:start + _MERGE_AT]
+            yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(model.log10(part))], ["key", "value"])
+
+    return (grams.repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF))
+            .mapInArrow(solve, "key long, value double"))
+
+
+def _sorted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and values of a table by ascending key."""
+    keys = np.asarray(table[0]).astype(np.int64).view(np.uint64)
+    by = np.argsort(keys)
+    return keys[by], np.asarray(table[1])[by]
+
 
 def train(documents: DataFrame) -> Corpus:
     """Count every text of ``documents``; the counts are kept as a table in the shared work folder."""
@@ -198,20 +238,12 @@ def train(documents: DataFrame) -> Corpus:
      .groupBy("kind", "key").agg(F.sum("n").alias("n"))
      .write.parquet(path))
     counts = documents.sparkSession.read.parquet(path)
-    words, codes = counts.where("kind = 0").select("key", "n"), counts.where("kind = 1")
+    words, codes = counts.where("kind = 0").select("key", "n"), counts.where("kind = 1").select("key", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    size = codes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    orders = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("order"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("code"))
-        for k in range(ORDER + 1)])).alias("o")
-    trie = (codes.select("n", orders).groupBy("o.order", "o.code").agg(F.sum("n").alias("n"))
-            .where(F.col("n") * TRIE_SHARE >= size).toArrow())
-    order, code, n = (np.asarray(trie[c]) for c in ("order", "code", "n"))
-    model = ByteModel.build([(code[order == k].astype(np.uint64), n[order == k]) for k in range(ORDER + 1)])
-    often = words.where(F.col("n") * WORD_SHARE >= tokens).toArrow()
-    keys = np.asarray(often["key"]).astype(np.int64).view(np.uint64)
-    by = np.argsort(keys)
-    return Corpus(model, words, keys[by], np.asarray(often["n"])[by], tokens, distinct)
+    pairs = _sorted(codes.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")).toArrow())
+    common = F.col("n") * GRAM_SHARE >= int(pairs[1].sum())
+    return Corpus(codes, pairs, _sorted(_log10(codes.select("key", "n", common.alias("asked")), pairs).toArrow()),
+                  words, _sorted(words.where(F.col("n") * WORD_SHARE >= tokens).toArrow()), tokens, distinct)
 
 
 def score(documents: DataFrame, corpus: Corpus) -> DataFrame:
@@ -221,50 +253,66 @@ def score(documents: DataFrame, corpus: Corpus) -> DataFrame:
     its words and end by their smoothed corpus frequencies, ``n_known`` how many
     of them the corpus has. Repeated ids are scored row by row.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((corpus.model, corpus.frequent, corpus.counts))
+    shared = documents.sparkSession.sparkContext.broadcast((corpus.common_grams, corpus.common_words))
     smoothed = float(np.log10(corpus.tokens + 0.1 * (corpus.distinct + 1)))
+    names = ["row", "kind", "key", "times", "whole"]
 
     def rows_of(words: Words, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        model, frequent, counts = shared.value
-        rows = batch["row"].slice(words.first, words.texts)
+        (common, logs), (frequent, counts) = shared.value
+        rows = np.asarray(batch["row"].slice(words.first, words.texts))
         sizes = np.diff(words.bounds)
         text = np.repeat(np.arange(words.texts), sizes)
         at, known = _find(frequent, words.hashes)
-        _, ended = _find(frequent, np.array([END_WORD]))
+        end_at, ended = _find(frequent, np.array([END_WORD]))
         base = np.bincount(text[known], np.log10(counts[at[known]] + 0.1) if known.any() else None, words.texts)
-        end_at, _ = _find(frequent, np.array([END_WORD]))
         base = base + np.log10((counts[end_at[0]] if ended[0] else 0) + 0.1) - (sizes + 1) * smoothed
+        codes, begins = grams(words.data, words.offsets)
+        distinct, which = np.unique(codes, return_inverse=True)
+        place, often = _find(common, distinct)
+        values = np.zeros(len(distinct))
+        values[often] = logs[place[often]]
         whole = pa.StructArray.from_arrays(
             [batch["doc_id"].slice(words.first, words.texts), pa.array(sizes + 1),
              pa.array(np.bincount(text[known], minlength=words.texts) + int(ended[0])), pa.array(base),
-             pa.array(model.score(words.data, words.offsets))],
+             pa.array(np.add.reduceat(values[which], begins))],
             ["doc_id", "n_tokens", "n_known", "base", "score"])
-        spread = np.asarray(rows).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        yield pa.RecordBatch.from_arrays(
-            [rows, pa.array(spread.view(np.int64)), whole], ["row", "word", "whole"])
-        owner = np.asarray(rows)[text[~known]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(owner), pa.array(words.hashes[~known].view(np.int64)), pa.nulls(len(owner), whole.type)],
-            ["row", "word", "whole"])
+
+        def out(kind: int, row: np.ndarray, key: np.ndarray, times: np.ndarray, whole: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(row), pa.array(np.full(len(row), kind, np.int8)), pa.array(key.view(np.int64)),
+                 pa.array(times.astype(np.int64)), whole], names)
+
+        # Whole rows join with nothing; their keys only spread them.
+        yield out(2, rows, rows.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.ones(len(rows)), whole)
+        owner = rows[text[~known]]
+        yield out(0, owner, words.hashes[~known], np.ones(len(owner)), pa.nulls(len(owner), whole.type))
+        rare = np.flatnonzero(~often[which])
+        found, times = np.unique((np.searchsorted(begins, rare, "right") - 1) * len(distinct) + which[rare],
+                                 return_counts=True)
+        yield out(1, rows[found // len(distinct)], distinct[found % len(distinct)], times, pa.nulls(len(found), whole.type))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch["text"]):
                 yield from rows_of(words, batch)
 
-    seen = F.coalesce(F.col("n"), F.lit(0))
-    rare = F.col("whole").isNull()
-    return (
+    parts = WorkTables(documents.sparkSession, "ppm_score").keep(
         documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                          F.col("text").cast("string").alias("text"))
-        .mapInArrow(read, "row long, word long, whole struct<doc_id:long,n_tokens:long,n_known:long,"
-                          "base:double,score:double>")
-        .join(corpus.words.withColumnRenamed("key", "word"), "word", "left")
+        .mapInArrow(read, "row long, kind byte, key long, times long, whole struct<doc_id:long,n_tokens:long,"
+                          "n_known:long,base:double,score:double>"))
+    rare = corpus.log10(parts.where("kind = 1").select("key").distinct())
+    values = (corpus.words.select(F.lit(0).cast("byte").alias("kind"), "key", F.col("n").cast("double").alias("value"))
+              .union(rare.select(F.lit(1).cast("byte"), "key", "value")))
+    seen = F.coalesce(F.col("value"), F.lit(0.0))
+    is_word = F.col("kind") == 0
+    return (
+        parts.join(values, ["kind", "key"], "left")
         .groupBy("row").agg(
             F.max("whole.doc_id").alias("doc_id"), F.max("whole.n_tokens").alias("n_tokens"),
-            (F.max("whole.n_known") + F.sum((rare & (seen > 0)).cast("long"))).alias("n_known"),
-            (F.max("whole.base") + F.sum(F.when(rare, F.log10(seen + 0.1)).otherwise(0.0))).alias("base_score"),
-            F.max("whole.score").alias("score"))
+            (F.max("whole.n_known") + F.sum((is_word & (seen > 0)).cast("long"))).alias("n_known"),
+            (F.max("whole.base") + F.sum(F.when(is_word, F.log10(seen + 0.1)).otherwise(0.0))).alias("base_score"),
+            (F.max("whole.score") + F.sum(F.when(F.col("kind") == 1, seen * F.col("times")).otherwise(0.0))).alias("score"))
         .drop("row")
     )
 

@@ -182,12 +182,29 @@ def test_language_scores(docs, empty):
         for _, t in texts(docs))
     assert np.allclose(got, expected)
     # After any context, the probabilities of all bytes sum to one.
-    for context in (b"the ", b"zzzz", b"\xff\xff\xff\xff", b"e of"):
-        codes = np.arange(256, dtype=np.uint64) | np.uint64(int.from_bytes(context) << 8)
-        assert abs((10 ** corpus.model.log10(codes)).sum() - 1) < 1e-9
+    contexts = [int.from_bytes(c) for c in (b"the ", b"zzzz", b"\xff\xff\xff\xff", b"e of")]
+    asked = docs.sparkSession.createDataFrame([(c << 8 | b,) for c in contexts for b in range(256)], "key long")
+    sums = Counter()
+    for r in corpus.log10(asked).collect():
+        sums[r["key"] >> 8] += 10 ** r["value"]
+    assert set(sums) == set(contexts) and all(abs(x - 1) < 1e-9 for x in sums.values())
     assert ppm_score.score(empty, ppm_score.train(empty)).count() == 0
 
 
+def test_language_scores_remember_rare_contexts(spark):
+    """Grams that stand once in megabytes of text count like all others."""
+    rows = [(1, "plain words " * 400_000), (2, "the Quixpf river"), (3, "near Quixpf"), (4, "near Zvybkw")]
+    frame = spark.createDataFrame([(a, b, "x", 1) for a, b in rows], SCHEMA)
+    corpus = ppm_score.train(frame.where("doc_id < 3"))
+    coded = [ppm_score.grams(np.frombuffer(t.lower().encode(), np.uint8), np.array([0, len(t)]))[0] for _, t in rows]
+    keys = np.concatenate(coded[:2])
+    model = ppm_score.ByteModel.build([
+        np.unique(keys & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True) for k in range(ppm_score.ORDER + 1)])
+    got = {r["doc_id"]: r["score"] for r in ppm_score.score(frame, corpus).collect()}
+    assert np.allclose([got[i] for i, _ in rows], [model.log10(c).sum() for c in coded])
+    assert got[3] > got[4] + 5
+
+
 def test_quality_classifier_on_unseen_documents(spark, empty):
     rng = random.Random(1)
     rows = [(i, prose(rng, 60) if i % 3 else prose(rng, 60).replace(" ", "%% ")) for i in range(300)]
