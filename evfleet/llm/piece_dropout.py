@@ -1,25 +1,28 @@
 """Varied subword segmentations that decode to exactly the text they came from.
 
 Texts are cut into pieces of a SentencePiece model of the merge type. The pairs
-of neighbouring pieces that could merge wait in an agenda, best score first. When
-a merge comes up, a keyed hash of the seed, the word, its variant and the place
-decides whether it is skipped, so about a ``DROPOUT`` share of all merges is, and
-every run gives the same result. A word has ``VARIANTS`` segmentations, which
-take turns within a document and start with another one in each document.
-Without dropout the result is the model's own segmentation.
+of neighbouring pieces that could merge wait in an agenda, best score first. Each
+merge that comes up is skipped with a chance of ``DROPOUT``. Every occurrence of a
+word draws anew, by a keyed hash of the seed, the document and the word's place in
+it, so every run gives the same result. Without dropout the result is the model's
+own segmentation.
 
 Characters outside the vocabulary, and the model's own mark for a blank when a
 text contains it, become byte pieces. NULL texts are taken as empty ones and have
-no pieces. Words are segmented once and kept in a bounded table in each worker.
+no pieces. What a word becomes when given merges are skipped does not depend on the
+draw; it is worked out once and kept in a bounded table in each worker.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +30,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evfleet.llm.folds import read_table
+from evfleet.llm.text_arrays import mix
 
 DROPOUT = 0.1
-VARIANTS = 2
-KEPT_WORDS = 400_000
+#: Outcomes that a worker keeps, and the longest words, in characters, that it keeps any of.
+KEPT_OUTCOMES = 400_000
+KEPT_LENGTH = 32
 MODEL = "piece_bpe_32k.model"
 
 _BLANK = "▁"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Pieces join blanks with what follows them, but nothing with a blank or line break after it, nor a letter with [.,].
 _UNIT = re.compile(rf" *[{_LETTERS}]+(?=[.,])| *[^ \n]+|\n| +")
-_MASK = 2**64 - 1
+
+
+@dataclass(slots=True)
+class Outcome:
+    """Piece ids of a word when the merges ``skipped`` (by the order they come up in) are, of ``drawn`` in all."""
+
+    unit: str
+    skipped: tuple[int, ...]
+    ids: bytes
+    drawn: int
+    then: dict[int, Outcome] = field(default_factory=dict)
 
 
 class Pieces:
@@ -47,17 +62,21 @@ class Pieces:
         self.ids = {p: i for i, (p, _) in enumerate(pieces) if i >= first_byte + 256}
         self.merges = sorted((p for p in self.ids if len(p) > 1), key=lambda p: -pieces[self.ids[p]][1])
         self.ranks = {p: rank for rank, p in enumerate(self.merges)}
-        self.first_byte, self.limit, self.seed = first_byte, int(skip * 2**32), seed
+        self.first_byte, self.skip, self.seed = first_byte, skip, seed
         self.bytes = [p.replace(_BLANK, " ").encode() for p, _ in pieces]
         self.bytes[first_byte:first_byte + 256] = [bytes([b]) for b in range(256)]
-        self.kept: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        self.kept: dict[str, Outcome] = {}
+        self.outcomes = 0
 
-    def segment(self, unit: str, variant: int) -> list[int]:
-        """Merge the characters of ``unit`` by falling score, leaving out the merges that the hash skips."""
+    def segment(self, unit: str, skips: Iterator[int]) -> tuple[list[int], int]:
+        """Merge the characters of ``unit`` by falling score, leaving out those merges, counted as they come up.
+
+        Returns the piece ids and how many merges came up.
+        """
         parts: list[str | None] = [_BLANK if c == " " else None if c == _BLANK else c for c in unit]
         size, ranks, merges = len(parts), self.ranks, self.merges
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        key = zlib.crc32(unit.encode(), self.seed * VARIANTS + variant) * 0x9E3779B97F4A7C15
+        drawn, skipped = 0, next(skips, -1)
         # A candidate is its rank among all merges, then its place; the least comes first.
         agenda = [ranks[a + b] << 32 | i for i, (a, b) in enumerate(zip(parts, parts[1:])) if a and b and a + b in ranks]
         heapq.heapify(agenda)
@@ -67,10 +86,10 @@ class Pieces:
             right = after[left]
             if right >= size or not parts[left] or not parts[right] or parts[left] + parts[right] != merged:
                 continue
-            if self.limit:
-                h = (key ^ candidate * 0xD6E8FEB86659FD93) * 0xBF58476D1CE4E5B9 & _MASK
-                if (h ^ h >> 29) * 0x94D049BB133111EB >> 32 & 0xFFFFFFFF < self.limit:
-                    continue
+            drawn += 1
+            if drawn - 1 == skipped:
+                skipped = next(skips, -1)
+                continue
             parts[left], parts[right] = merged, ""
             after[left] = right = after[right]
             if right < size:
@@ -87,24 +106,58 @@ class Pieces:
             else:
                 found += [self.first_byte + b for b in (parts[i] or _BLANK).encode()]
             i = after[i]
-        return found
-
-    def encode(self, text: str, turn: int = 0) -> np.ndarray:
-        """Piece ids of the text; ``turn`` selects the variant of its first word."""
+        return found, drawn
+
+    def _outcome(self, unit: str, skipped: tuple[int, ...] = ()) -> Outcome:
+        ids, drawn = self.segment(unit, iter(skipped))
+        self.outcomes += 1
+        return Outcome(unit, skipped, np.array(ids, np.int32).tobytes(), drawn)
+
+    def _gaps(self, key: int, places: np.ndarray, turn: int) -> np.ndarray:
+        """How many merges the words at these places make before they skip one, for the ``turn``-th time."""
+        drawn = mix(mix(places.astype(np.uint64) + np.uint64(key)) + np.uint64(turn))
+        chance = ((drawn >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53
+        return (np.log(chance) / (math.log1p(-self.skip) if self.skip < 1 else -math.inf)).astype(np.int64)
+
+    def _skips(self, key: int, place: int) -> Iterator[int]:
+        """The merges that the word at this place skips."""
+        at = -1
+        for turn in count():
+            at += 1 + int(self._gaps(key, np.array([place]), turn)[0])
+            yield at
+
+    def encode(self, text: str, doc: int = 0) -> np.ndarray:
+        """Piece ids of the text of document ``doc``."""
         if not text:
             return np.zeros(0, np.int32)
         units = _UNIT.findall(" " + text)
-        coded: list[bytes] = [b""] * len(units)
-        for k in range(min(VARIANTS, len(units))):
-            variant = (turn + k) % VARIANTS
-            kept = self.kept[variant]
-            mine = units[k::VARIANTS]
-            for unit in set(mine).difference(kept):
-                kept[unit] = np.array(self.segment(unit, variant), np.int32).tobytes()
-            coded[k::VARIANTS] = map(kept.__getitem__, mine)
-            if len(kept) > KEPT_WORDS:
-                kept.clear()
-        return np.frombuffer(b"".join(coded), np.int32)
+        if self.outcomes > KEPT_OUTCOMES:
+            self.kept.clear()
+            self.outcomes = 0
+        kept = self.kept
+        key = int(mix(np.array([doc % 2**64], np.uint64) + mix(np.array([self.seed % 2**64], np.uint64)))[0]) >> 1
+        for unit in set(units).difference(kept):
+            if len(unit) <= KEPT_LENGTH:
+                kept[unit] = self._outcome(unit)
+        found = list(map(kept.get, units))
+        for place, unit in enumerate(units):
+            if found[place] is None:
+                ids, _ = self.segment(unit, self._skips(key, place) if self.skip else iter(()))
+                found[place] = Outcome(unit, (), np.array(ids, np.int32).tobytes(), 0)
+        places, skips = np.arange(len(units) if self.skip else 0), np.full(len(units) if self.skip else 0, -1)
+        for turn in count():
+            if not len(places):
+                break
+            skips = skips + 1 + self._gaps(key, places, turn)
+            hit = skips < np.array([found[i].drawn for i in places.tolist()])
+            places, skips = places[hit], skips[hit]
+            for place, skip in zip(places.tolist(), skips.tolist(), strict=True):
+                before = found[place]
+                after = before.then.get(skip)
+                if after is None:
+                    after = before.then[skip] = self._outcome(before.unit, (*before.skipped, skip))
+                found[place] = after
+        return np.frombuffer(b"".join([x.ids for x in found]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode()[1:]

@@ -235,6 +235,21 @@ def test_pieces_restore_the_text_and_vary(docs, empty):
     assert piece_dropout.Pieces(*piece_dropout.load(), 0.0).encode(plain).tolist() == model.encode(plain)
 
 
+def test_every_occurrence_of_a_word_draws_its_own_merges(monkeypatch):
+    make = lambda: piece_dropout.Pieces(*piece_dropout.load(), 0.1)
+    pieces, text = make(), "unbelievable " * 500
+    assert len({pieces.encode("unbelievable", doc).tobytes() for doc in range(500)}) > 5
+    ids = pieces.encode(text)
+    words = " ".join(pieces.bytes[i].decode() + "|" for i in ids.tolist()).split("  ")
+    assert pieces.decode(ids) == text and len(set(words)) > 5
+    # Each merge is skipped with the chance asked for.
+    gaps = pieces._gaps(7, np.arange(20_000), 0)
+    assert all(abs((gaps >= n).mean() - 0.9 ** n) < 0.02 for n in range(1, 20))
+    # Words too long to be kept are cut in the same way.
+    monkeypatch.setattr(piece_dropout, "KEPT_LENGTH", 0)
+    assert make().encode(text).tolist() == ids.tolist()
+
+
 def test_connect_reaches_what_brute_force_reaches():
     rng = np.random.default_rng(4)
     pool = np.arange(200)
