@@ -1,7 +1,9 @@
 """License notices in documents, by an exact set-similarity join with notice templates.
 
-A block of text (one line) carries a template when it contains at least
-``CONTAINMENT`` of the template's distinct words. The join keeps all words in
+A block of text carries a template when it contains at least ``CONTAINMENT`` of
+the template's distinct words. Blocks are all lines and, since notices are often
+wrapped, all runs of as many words as the template has, which cross line breaks.
+The join keeps all words in
 one global order, rarest in the corpus first, and uses three filters that lose
 nothing: a block that reaches the threshold holds one of the template's first
 ``size - needed + 1`` words (prefix), holds at least ``needed`` template words
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +64,22 @@ class Template:
     label: str
     words: np.ndarray
     needed: int
+    length: int
+
+    @property
+    def prefix(self) -> np.ndarray:
+        """Words of which every block that reaches the threshold has one."""
+        return self.words[:len(self.words) - self.needed + 1]
 
 
 def ordered(templates: tuple[tuple[str, str], ...], counts: dict[int, int], containment: float) -> list[Template]:
     """Templates as distinct words, rarest in the corpus first."""
     found = []
     for label, text in templates:
-        words = sorted(set(hashed(text).tolist()), key=lambda w: (counts.get(w, 0), w))
-        found.append(Template(label, np.array(words, np.uint64), max(1, int(np.ceil(containment * len(words) - 1e-9)))))
+        every = hashed(text).tolist()
+        words = sorted(set(every), key=lambda w: (counts.get(w, 0), w))
+        needed = max(1, int(np.ceil(containment * len(words) - 1e-9)))
+        found.append(Template(label, np.array(words, np.uint64), needed, len(every)))
     return found
 
 
@@ -102,7 +113,7 @@ def _phrases(words: Words) -> Iterator[tuple[int, int, str]]:
             yield t, i - int(words.bounds[t]), label
 
 
-def _blocks(words: Words, templates: list[Template], prefix: np.ndarray) -> Iterator[tuple[int, str, float]]:
+def _lines(words: Words, templates: list[Template], prefix: np.ndarray) -> Iterator[tuple[int, str, float]]:
     """(text, label, containment) of every line that reaches a template's threshold."""
     at = np.minimum(np.searchsorted(prefix, words.hashes), len(prefix) - 1)
     hits = np.flatnonzero(prefix[at] == words.hashes)
@@ -120,7 +131,7 @@ def _blocks(words: Words, templates: list[Template], prefix: np.ndarray) -> Iter
             size, needed = len(template.words), template.needed
             if len(block) < needed:
                 continue
-            first = next((i for i, w in enumerate(template.words[:size - needed + 1].tolist()) if w in block), None)
+            first = next((i for i, w in enumerate(template.prefix.tolist()) if w in block), None)
             if first is None or size - first < needed:
                 continue
             common = sum(w in block for w in template.words[first:].tolist())
@@ -128,15 +139,30 @@ def _blocks(words: Words, templates: list[Template], prefix: np.ndarray) -> Iter
                 yield t, template.label, common / size
 
 
+def _runs(words: Words, templates: list[Template]) -> Iterator[tuple[int, str, float]]:
+    """(text, label, containment) of runs of a template's length that reach its threshold."""
+    for template in templates:
+        wanted, length = set(template.words.tolist()), template.length
+        hits = np.flatnonzero(np.isin(words.hashes, template.prefix))
+        text = np.searchsorted(words.bounds, hits, "right") - 1
+        for i, t in zip(hits.tolist(), text.tolist(), strict=True):
+            around = words.hashes[max(int(words.bounds[t]), i - length + 1):min(int(words.bounds[t + 1]), i + length)].tolist()
+            if len(wanted.intersection(around)) < template.needed:
+                continue
+            common = max(len(wanted.intersection(around[k:k + length])) for k in range(max(1, len(around) - length + 1)))
+            if common >= template.needed:
+                yield t, template.label, common / len(wanted)
+
+
 def scan(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
          containment: float = CONTAINMENT) -> DataFrame:
     """One row per document: its phrases' places, the labels found, and the best containment of a template.
 
-    ``score`` is 0 where no line reaches a template; ``base_labels`` and
+    ``score`` is 0 where no block reaches a template; ``base_labels`` and
     ``labels`` are empty where nothing was found.
     """
     ready = ordered(templates, corpus_counts(documents, templates), containment)
-    prefix = np.unique(np.concatenate([t.words[:len(t.words) - t.needed + 1] for t in ready]))
+    prefix = np.unique(np.concatenate([t.prefix for t in ready]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +175,7 @@ def scan(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATE
                 for t, place, label in _phrases(words):
                     places[t].append(place)
                     base[t].add(label)
-                for t, label, share in _blocks(words, ready, prefix):
+                for t, label, share in chain(_lines(words, ready, prefix), _runs(words, ready)):
                     more[t].add(label)
                     best[t] = max(best[t], share)
                 join = lambda sets: pa.array([",".join(sorted(s)) for s in sets])

@@ -140,6 +140,16 @@ def test_license_notices(spark, empty):
     assert license_scan.scan(empty).count() == 0
 
 
+def test_license_notices_across_line_breaks(spark):
+    mit = ("# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this\n# software and "
+           "associated files")
+    isc = "Permission to use, copy, modify, and distribute\nthis software for any purpose with or\nwithout fee is granted"
+    apart = mit.replace("granted,", "granted " + "and so on " * 20).replace("charge,", "charge " + "and so on " * 20)
+    frame = spark.createDataFrame([(1, mit, "x", 1), (2, isc, "x", 1), (3, apart, "x", 1)], SCHEMA)
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in license_scan.scan(frame).collect()}
+    assert got == {1: ("mit", 1.0), 2: ("isc", 1.0), 3: ("", 0.0)}
+
+
 @pytest.mark.parametrize("slack", [0.0, 0.25])
 def test_ring_balance(docs, empty, slack):
     rows = hash_ring.place(docs, shards=7, slack=slack).collect()
