@@ -1,6 +1,6 @@
 """Lines that recur across documents, found by their templates in a fixed-depth tree.
 
-Every line is split at blanks, and tokens with a digit become the wildcard
+Every line is split at runs of blanks, and tokens with a digit become the wildcard
 ``<*>``. The tree has a level for the number of tokens and one for each of the
 first ``DEPTH`` tokens. Each leaf has one template, set by one of its lines; the
 lines that agree with it at ``SIMILARITY`` of all places follow the template,
@@ -37,12 +37,14 @@ def _tokens(line: Column) -> Column:
 def _lines(documents: DataFrame) -> DataFrame:
     """``row, doc_id, place, leaf, line``: every line that is long enough, with its wildcards and tree leaf."""
     line = F.trim(F.replace(F.replace("line", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")))
+    # Most lines have single blanks only and are spared the regular expression.
+    single = F.when(F.contains("line", F.lit("  ")), F.regexp_replace("line", " +", " ")).otherwise(F.col("line"))
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^ ]*[0-9][^ ]*", "<*>")).otherwise(
         F.col("line"))
     tokens = F.col("tokens")
     return (
         documents.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .withColumn("line", line).withColumn("line", masked).withColumn("tokens", _tokens(F.col("line")))
+        .withColumn("line", line).withColumn("line", single).withColumn("line", masked).withColumn("tokens", _tokens(F.col("line")))
         .where(F.size(tokens) >= LEAST_TOKENS)
         .select("row", "doc_id", "place", "line", F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH)).alias("leaf"))
     )

@@ -84,6 +84,12 @@ def test_recurring_lines(spark, empty):
     assert line_templates.without_recurring_lines(empty).count() == 0
 
 
+def test_recurring_lines_with_other_spacing(spark):
+    rows = [(1, "job  7   took  12 ms on the host"), (2, "job 15 took\t 3 ms on  the host\nand words of its own")]
+    frame = spark.createDataFrame([(a, b, "x", 1) for a, b in rows], SCHEMA)
+    assert sorted(texts(line_templates.without_recurring_lines(frame))) == [rows[0], (2, "and words of its own")]
+
+
 def test_leaks_within_the_edit_budget(spark, docs, empty):
     rng = random.Random(9)
     item = prose(rng, 40)
