@@ -8,7 +8,8 @@ whatever stands at the other places, and any other line is a template of its own
 
 A template that occurs in ``LEAST_DOCUMENTS`` documents or more recurs. Its lines
 stay in the first document that has it, by id, and are dropped from all others.
-Lines of fewer than ``LEAST_TOKENS`` tokens recur by chance and are left alone.
+Lines of fewer than ``SHORT_TOKENS`` tokens also recur by chance, so they need
+``SHORT_DOCUMENTS`` documents, and a letter outside their wildcards.
 
 Rows with equal id and text count as one document and share its result. NULL
 texts have no lines and stay NULL; documents without an id come after all others.
@@ -26,8 +27,9 @@ from evfleet.llm.work import WorkTables
 
 DEPTH = 3
 SIMILARITY = 0.7
-LEAST_TOKENS = 5
 LEAST_DOCUMENTS = 2
+SHORT_TOKENS = 5
+SHORT_DOCUMENTS = 5
 
 
 def _tokens(line: Column) -> Column:
@@ -35,7 +37,7 @@ def _tokens(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``row, doc_id, place, leaf, line``: every line that is long enough, with its wildcards and tree leaf."""
+    """``row, doc_id, place, leaf, line, short``: every line that can recur, with its wildcards and tree leaf."""
     line = F.trim(F.replace(F.replace("line", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")))
     # Most lines have single blanks only and are spared the regular expression.
     single = F.when(F.contains("line", F.lit("  ")), F.regexp_replace("line", " +", " ")).otherwise(F.col("line"))
@@ -45,8 +47,8 @@ def _lines(documents: DataFrame) -> DataFrame:
     return (
         documents.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .withColumn("line", line).withColumn("line", single).withColumn("line", masked).withColumn("tokens", _tokens(F.col("line")))
-        .where(F.size(tokens) >= LEAST_TOKENS)
-        .select("row", "doc_id", "place", "line", F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH)).alias("leaf"))
+        .withColumn("short", F.size(tokens) < SHORT_TOKENS).where(~F.col("short") | F.col("line").rlike(r"\p{L}"))
+        .select("row", "doc_id", "place", "line", "short", F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH)).alias("leaf"))
     )
 
 
@@ -63,17 +65,18 @@ def recurring(documents: DataFrame, tables: WorkTables, least_documents: int = L
         lines.groupBy("leaf").agg(F.min("address").alias("seed"), F.min("row").alias("a"), F.max("row").alias("b"))
         .where("a <> b").select("leaf", "seed"))
     shared = tables.keep(lines.join(leaves, "leaf").select(
-        "row", "doc_id", "place", "leaf", "line", (F.col("address") == F.col("seed")).alias("is_seed")))
+        "row", "doc_id", "place", "leaf", "line", "short", (F.col("address") == F.col("seed")).alias("is_seed")))
     # Templates are tables of their own, so that a join on one that very many lines follow can be split.
     templates = tables.keep(shared.where("is_seed").groupBy("leaf").agg(F.min("line").alias("template")))
     follows = (F.col("line") == F.col("template")) | (_agreement(F.col("line"), F.col("template")) >= SIMILARITY)
     parsed = tables.keep(shared.join(templates, "leaf").select(
-        "row", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "place",
+        "row", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "place", "short",
         F.when(follows, F.col("leaf")).otherwise(F.xxhash64("line", F.lit(1))).alias("template")))
     found = tables.keep(
-        parsed.select("template", "doc_id", "row").distinct().groupBy("template")
+        parsed.select("template", "short", "doc_id", "row").distinct().groupBy("template", "short")
         .agg(F.count("row").alias("documents"), F.min(F.struct("doc_id", "row")).alias("first"))
-        .where(F.col("documents") >= least_documents).select("template", F.col("first.row").alias("first")))
+        .where(F.col("documents") >= F.when(F.col("short"), max(SHORT_DOCUMENTS, least_documents)).otherwise(least_documents))
+        .select("template", F.col("first.row").alias("first")))
     return (parsed.join(found, "template").groupBy("row").agg(
         F.size(F.collect_set("place")).alias("n_recurring"),
         F.collect_set(F.when(F.col("row") != F.col("first"), F.col("place"))).alias("dropped")))

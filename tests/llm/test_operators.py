@@ -90,6 +90,14 @@ def test_recurring_lines_with_other_spacing(spark):
     assert sorted(texts(line_templates.without_recurring_lines(frame))) == [rows[0], (2, "and words of its own")]
 
 
+def test_short_lines_recur_in_more_documents(spark):
+    own = ["amber", "birch", "cedar", "daisy", "elder", "fern"]
+    rows = [(i, f"{w} stands here\nAll rights reserved.\n}}\n42" + "\nSee also" * (i < 4)) for i, w in enumerate(own)]
+    frame = spark.createDataFrame([(a, b, "x", 1) for a, b in rows], SCHEMA)
+    assert sorted(texts(line_templates.without_recurring_lines(frame))) == [
+        (i, t if i == 0 else t.replace("All rights reserved.\n", "")) for i, t in rows]
+
+
 def test_leaks_within_the_edit_budget(spark, docs, empty):
     rng = random.Random(9)
     item = prose(rng, 40)
