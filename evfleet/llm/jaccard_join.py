@@ -67,7 +67,7 @@ def _set_id(found: np.ndarray) -> int:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and id of every document's set; at the end, how often each cell's shingles occurred."""
-    names = ["doc_id", "n_shingles", "node", "part", "loads"]
+    names = ["doc_id", "copy", "n_shingles", "node", "part", "loads"]
     loads = np.zeros(1 << LOAD_BITS, np.uint32)
     for batch in batches:
         sizes, nodes, seen = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), []
@@ -79,12 +79,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen = []
         none = pa.nulls(batch.num_rows)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes), pa.array(nodes), none.cast(pa.int32()), none.cast(pa.binary())], names)
+            [batch["doc_id"], batch["copy"], pa.array(sizes), pa.array(nodes), none.cast(pa.int32()), none.cast(pa.binary())], names)
     parts = loads.reshape(-1, 1 << PART_BITS)
     if loads.any():
         none = pa.nulls(len(parts), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(len(parts)), pa.int32()), pa.array([x.tobytes() for x in parts])], names)
+            [none, none, none, none, pa.array(range(len(parts)), pa.int32()), pa.array([x.tobytes() for x in parts])], names)
 
 
 def _add_loads(part: str):
@@ -264,12 +264,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ``component_id`` is the least id that a document reaches by links, its own
     included. Rows that repeat an id are taken as documents of their own.
     """
+    return _groups(documents).drop("copy")
+
+
+def _groups(documents: DataFrame) -> DataFrame:
+    """The near duplicates with ``copy``, the hash of the row's text, which tells rows of one id apart."""
     spark = documents.sparkSession
     tables = WorkTables(spark, "near_duplicates")
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
+    documents = documents.withColumn("copy", F.xxhash64("text"))
     signed = tables.keep(documents.mapInArrow(
-        _sign, "doc_id long, n_shingles long, node long, part int, loads binary"))
-    rows = signed.where("part IS NULL").select("doc_id", "n_shingles", "node")
+        _sign, "doc_id long, copy long, n_shingles long, node long, part int, loads binary"))
+    rows = signed.where("part IS NULL").select("doc_id", "copy", "n_shingles", "node")
     ids = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     with freed_shuffles(spark):
         scale = spark.sparkContext.broadcast(_frequencies(signed))
@@ -326,15 +332,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     near = tables.keep(pairs.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(_join_block, "a long, b long"))
     edges = stars.where("link IS NOT NULL").select(F.col("link").alias("a"), F.col("node").alias("b")).union(near)
 
-    # Components, with each set standing for the least id that has it.
+    # Components of sets, named by the least id in them. Ids that repeat connect nothing.
     least = tables.keep(ids.groupBy("node").agg(F.min("doc_id").alias("least")))
-    named = (edges.join(least.withColumnRenamed("node", "a"), "a").select("b", F.col("least").alias("x"))
-             .join(least.withColumnRenamed("node", "b"), "b").select(F.col("x").alias("a"), F.col("least").alias("b")))
-    found = components(named, tables)
-    labels = least.join(found, least["least"] == found["a"], "left").select(
-        "node", F.coalesce("b", "least").alias("label"))
+    found = components(edges, tables).select(F.col("a").alias("node"), F.col("b").alias("top"))
+    found = tables.keep(found.union(found.select(F.col("top").alias("node"), "top").distinct()))
+    names = found.join(least, "node").groupBy("top").agg(F.min("least").alias("name"))
+    labels = least.join(found.join(names, "top").select("node", "name"), "node", "left").select(
+        "node", F.coalesce("name", "least").alias("label"))
     return rows.join(labels, "node", "left").select(
-        "doc_id", "n_shingles",
+        "doc_id", "copy", "n_shingles",
         F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("label")).otherwise(F.col("doc_id"))
         .alias("component_id"))
 
@@ -344,9 +350,10 @@ def one_of_each(documents: DataFrame) -> DataFrame:
 
     All columns stay as they are. Rows that repeat both id and text are reduced to one.
     """
-    groups = WorkTables(documents.sparkSession, "one_of_each").keep(near_duplicates(documents))
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    left = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    groups = WorkTables(documents.sparkSession, "one_of_each").keep(_groups(documents))
+    dropped = groups.where("doc_id <> component_id").select("doc_id", "copy").distinct()
+    same = (documents["doc_id"] == dropped["doc_id"]) & (F.xxhash64(documents["text"].cast("string")) == dropped["copy"])
+    left = documents.join(dropped, same, "left_anti")
     repeats = groups.groupBy("doc_id").count().where("count > 1")
     return left if repeats.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 

@@ -73,6 +73,14 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert len([i for i, _ in texts(kept) if i and 100 <= i < 112]) == len({c for (i, _), c in zip(rows, label) if 100 <= i < 112})
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, 50) for _ in range(3))
+    rows = [(3, a), (7, a), (7, b), (5, c), (7, c)]
+    frame = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
+    assert sorted(texts(jaccard_join.one_of_each(frame))) == sorted([(3, a), (7, b), (5, c)])
+
+
 def test_recurring_lines(spark, empty):
     shared = "The job number 17 has ended on the main host"
     rows = [(1, f"first line of one document here\n{shared}"), (2, f"{shared.replace('17', '250')}\nits own closing words are these"),
