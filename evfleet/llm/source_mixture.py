@@ -4,10 +4,10 @@
    repeated more than ``MOST_REPEATS`` times; what it cannot take goes to the others.
 2. A source's documents stand in a hashed order and are taken from its start, as often
    round as the target asks. Short documents after the last whole one fill up the rest.
-3. The order is cut into blocks of ``BLOCK_WORDS`` words. ``deal_blocks`` halves the
-   shards again and again, and at each step draws how many blocks of every source go
-   left: a multivariate hypergeometric draw, as if all blocks had been shuffled. Shards
-   thus get equal numbers of blocks, and every block goes to one shard.
+3. The order is cut into equal blocks, ``SHARD_BLOCKS`` for each shard. ``deal_blocks``
+   halves the shards again and again, and at each step draws how many blocks of every
+   source go left: a multivariate hypergeometric draw, as if all blocks had been shuffled.
+   Shards thus get equal numbers of blocks, and every block goes to one shard.
 4. ``write_shards`` writes each shard in a hashed order of its own.
 
 Words are runs of anything but blanks. Documents without words, with a NULL text
@@ -30,7 +30,7 @@ from evfleet.llm.folds import read_table
 from evfleet.llm.work import WorkTables
 
 SHARDS = 40
-BLOCK_WORDS = 1024
+SHARD_BLOCKS = 256
 MOST_REPEATS = 2
 #: A source's hashed order is summed up in this many parts, so no task holds a whole source.
 CELLS = 1024
@@ -99,7 +99,7 @@ def _drawn(marked: Column, rest: Column, picks: Column, chance: Column) -> Colum
                 F.when(k < high, step(at["odds"], k)).otherwise(0.0).alias("odds"), (at["sum"] + at["odds"]).alias("sum"),
                 (at["below"] + F.when(at["sum"] + at["odds"] < least, 1).otherwise(0)).alias("below")))
 
-        return F.least(low + walk(chance * walk(F.lit(0.0))["sum"])["below"], high)
+        return F.least(low + _let(chance * walk(F.lit(0.0))["sum"], lambda least: walk(least)["below"]), high)
 
     return F.when((picks == 0) | (marked == 0), F.lit(0)).when(picks == rest, marked).otherwise(
         _let(F.struct(low.alias("low"), high.alias("high")), lambda x: quantile(x["low"], x["high"]))).cast("long")
@@ -171,7 +171,7 @@ def mix(documents: DataFrame, weigh, share: float = 1.0, most_repeats: float = M
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = tables.keep(targets(weigh(sizes), share, most_repeats).select(
         "source", "source_size", "target", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).alias("rounds"),
-        F.ceil(F.col("target") / BLOCK_WORDS).alias("blocks")))
+        F.greatest(F.lit(1), F.ceil(F.sum("target").over(Window.partitionBy()) / (shards * SHARD_BLOCKS))).alias("block")))
     rest = F.col("target") - F.col("rounds") * F.col("source_size")
     whole = (F.col("start") + F.col("size")) <= rest
 
@@ -188,15 +188,15 @@ def mix(documents: DataFrame, weigh, share: float = 1.0, most_repeats: float = M
                            (at["room"] - d["size"]).alias("room"), F.array_append(at["fill"], d["start"]).alias("fill")))
                        .otherwise(at))["fill"]
     fill = _with_plan(nearby, ended).select("source", fits.alias("fill"))
-    dealt = deal_blocks(plan.select("source", "blocks"), shards, seed)
-    plan = tables.keep(_with_plan(_with_plan(plan.drop("blocks"), fill), dealt))
+    dealt = deal_blocks(plan.select("source", F.ceil(F.col("target") / F.col("block")).alias("blocks")), shards, seed)
+    plan = tables.keep(_with_plan(_with_plan(plan, fill), dealt))
 
     drawn = whole | F.coalesce(F.array_contains("fill", F.col("start")), F.lit(False))
     rounds = F.col("rounds").cast("int") + drawn.cast("int")
 
     def draw(k: Column) -> Column:
         word = F.least(F.col("start") + k * F.col("source_size"), F.ceil("target") - 1)
-        block = F.floor(word / BLOCK_WORDS)
+        block = F.floor(word / F.col("block"))
         return F.struct(F.size(F.filter("ends", lambda end: end <= block)).alias("shard"),
                         F.xxhash64("hash", k).alias("place"))
 
