@@ -29,9 +29,12 @@ STATUS_UNKNOWN = "unknown_id"
 STATUS_SHORT = "short_payload"
 
 
-def attach_messages(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Frames with message_name, length, signals (NULL when unknown) and payload words."""
-    keyed = spread(frames).withColumn("_key", lookup_key("can_id"))
+def attach_messages(frames: DataFrame, dictionary: Dictionary, key: Column | None = None) -> DataFrame:
+    """Frames with message_name, length, signals (NULL when unknown) and payload words.
+
+    ``key`` names each frame's message; by default it is the lookup key of ``can_id``.
+    """
+    keyed = spread(frames).withColumn("_key", lookup_key("can_id") if key is None else key)
     side = dictionary.side().withColumnRenamed("frame_id", "_key")
     joined = keyed.join(side, "_key", "left").withColumn("_w", payload_words(F.col("data"), dictionary.n_words))
     selector = raw_value(extract_bits(F.col("_w"), F.col("sel_layout")), F.col("sel_layout")["sign_shift"],
@@ -128,9 +131,9 @@ def signal_map(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
 
 
-def with_signal_json(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
+def with_signal_json(frames: DataFrame, dictionary: Dictionary, key: Column | None = None) -> DataFrame:
     """Frames (all columns kept) with message_name, value (JSON text or NULL) and decode_status."""
-    attached = attach_messages(frames, dictionary)
+    attached = attach_messages(frames, dictionary, key)
     status = decode_status()
     return (
         attached.withColumn("decode_status", status)

@@ -29,19 +29,30 @@ def message_names(frames: DataFrame, messages: DataFrame, rows: int | None = Non
     return keyed.join(side, "lookup_key", "left").select("seq", "can_id", "lookup_key", "message_name")
 
 
-def message_names_fallback(frames: DataFrame, messages: DataFrame, rows: int | None = None) -> DataFrame:
-    """Exact key first; only on a miss the key with PS wildcarded. matched_by says which."""
+def match_messages(frames: DataFrame, messages: DataFrame, rows: int | None = None, fallback: bool = True) -> DataFrame:
+    """Frames with ``message_key``, ``message_name`` and ``matched_by``, all NULL for unknown ids.
+
+    The exact key comes first; only on a miss, and with ``fallback``, the key with PS wildcarded.
+    """
     side = _messages_side(messages, rows)
     exact = side.select(F.col("frame_id").alias("_k1"), F.col("message_name").alias("_exact"))
+    found = frames.withColumn("_k1", lookup_key("can_id")).join(exact, "_k1", "left")
+    known = F.col("_exact").isNotNull()
+    if not fallback:
+        return found.withColumns({"message_key": F.when(known, F.col("_k1")), "message_name": F.col("_exact"),
+                                  "matched_by": F.when(known, F.lit("exact"))}).drop("_k1", "_exact")
     loose = side.select(F.col("frame_id").alias("_k2"), F.col("message_name").alias("_loose"))
-    keyed = frames.select("seq", "can_id", lookup_key("can_id").alias("_k1"), fallback_key("can_id").alias("_k2"))
-    joined = keyed.join(exact, "_k1", "left").join(loose, "_k2", "left")
-    return joined.select(
-        "seq", "can_id",
-        F.coalesce("_exact", "_loose").alias("message_name"),
-        F.when(F.col("_exact").isNotNull(), F.lit("exact"))
-        .when(F.col("_loose").isNotNull(), F.lit("fallback")).alias("matched_by"),
-    )
+    found = found.withColumn("_k2", fallback_key("can_id")).join(loose, "_k2", "left")
+    guessed = F.col("_loose").isNotNull()
+    return found.withColumns({
+        "message_key": F.when(known, F.col("_k1")).when(guessed, F.col("_k2")),
+        "message_name": F.coalesce("_exact", "_loose"),
+        "matched_by": F.when(known, F.lit("exact")).when(guessed, F.lit("fallback"))}).drop("_k1", "_exact", "_k2", "_loose")
+
+
+def message_names_fallback(frames: DataFrame, messages: DataFrame, rows: int | None = None) -> DataFrame:
+    """Exact key first; only on a miss the key with PS wildcarded. matched_by says which."""
+    return match_messages(frames.select("seq", "can_id"), messages, rows).drop("message_key")
 
 
 def known_frames(frames: DataFrame, messages: DataFrame, key_col=None, rows: int | None = None) -> DataFrame:

@@ -39,15 +39,16 @@ from evfleet.operators.dictionary import guarded_broadcast
 OUTPUT_COLUMNS = ["bus_id", "can_id", "message_name", "timestamp", "first_seq", "last_seq", "fragments", "data"]
 
 
-def long_messages(frames: DataFrame, messages: DataFrame, rows: int | None = None) -> DataFrame:
+def long_messages(frames: DataFrame, messages: DataFrame, rows: int | None = None, key: Column | None = None) -> DataFrame:
     """Frames of messages longer than 8 bytes, with message_name and length.
 
     With ``rows`` (the dictionary's measured size) the message side is broadcast
-    under the limit; without it Catalyst chooses by its size estimate.
+    under the limit; without it Catalyst chooses by its size estimate. ``key``
+    names each frame's message; by default it is the lookup key of ``can_id``.
     """
     side = messages.where(F.col("length") > 8).select(F.col("frame_id").alias("_key"), "message_name", "length")
     side = guarded_broadcast(side, rows) if rows is not None else side
-    return frames.withColumn("_key", lookup_key("can_id")).join(side, "_key").drop("_key")
+    return frames.withColumn("_key", lookup_key("can_id") if key is None else key).join(side, "_key").drop("_key")
 
 
 # ---- fold primitives (plain Python / numpy, shared by batch and stream) ----

@@ -13,11 +13,12 @@ from evfleet.functions.timeparts import MICROS_PER_HOUR
 from evfleet.operators import decode
 from evfleet.functions.j1939 import lookup_key
 from evfleet.operators.dictionary import Dictionary, fold_dictionary, guarded_broadcast
-from evfleet.operators.lookup import known_frames
+from evfleet.operators.lookup import match_messages
 from evfleet.operators.reassembly import OUTPUT_COLUMNS, long_messages, reassemble
 from evfleet.plans.captures import normalize_capture
 from evfleet.plans.dictionary import layered_dictionary
 from evfleet.session import run_folder
+from evfleet.sources.captures import read_capture_files
 from evfleet.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -42,24 +43,37 @@ def reassemble_archive(frames: DataFrame, messages: DataFrame) -> DataFrame:
                           F.col("fragments").cast("int"), "data").select(*OUTPUT_COLUMNS)
 
 
-def decode_captures(rows: DataFrame, messages: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Decoded capture messages: file_name, line_no (last line), can_id, timestamp, value."""
+def decode_captures(rows: DataFrame, messages: DataFrame, dictionary: Dictionary, fallback: bool = False) -> DataFrame:
+    """Decoded capture messages: file_name, line_no (last line), can_id, timestamp, message_name, matched_by, value.
+
+    With ``fallback``, ids that the dictionary does not know are looked up again with their PS byte wildcarded.
+    """
+    key = F.col("message_key")
+    named = lambda frames: match_messages(frames, messages, dictionary.rows, fallback)
     lines = normalize_capture(rows).where(F.col("can_id").isNotNull() & F.col("data").isNotNull())
-    known = known_frames(lines, messages, rows=dictionary.rows)
+    known = named(lines).where(key.isNotNull()).drop("message_name", "matched_by")
     ident = F.struct(F.col("line_no").alias("first"), F.col("file_name").alias("name"))
-    fragments = long_messages(known, messages, rows=dictionary.rows)
+    fragments = long_messages(known, messages, rows=dictionary.rows, key=key)
+    columns = ["file_name", "line_no", "can_id", "timestamp", "data"]
     rebuilt = reassemble(fragments, order=[F.col("timestamp"), F.col("file_name"), F.col("line_no")],
                          slice_expr=_hour_slice(), ident=ident) \
-        .select(F.col("_last.name").alias("file_name"), F.col("_last.first").alias("line_no"),
-                "bus_id", "can_id", "timestamp", "data")
+        .select(F.col("_last.name").alias("file_name"), F.col("_last.first").alias("line_no"), "can_id", "timestamp", "data")
     short_messages = guarded_broadcast(messages.where(F.col("length") <= 8).select(F.col("frame_id").alias("_k")),
                                        dictionary.rows)
-    single = known.join(short_messages, lookup_key("can_id") == F.col("_k"), "left_semi") \
-        .select("file_name", "line_no", "bus_id", "can_id", "timestamp", "data")
-    candidates = rebuilt.unionByName(single).withColumn("seq", F.col("line_no"))
-    decoded = decode.with_signal_json(candidates, dictionary)
+    single = known.join(short_messages, key == F.col("_k"), "left_semi").select(*columns)
+    found = named(rebuilt.unionByName(single)).drop("message_name")
+    decoded = decode.with_signal_json(found, dictionary, key)
     return decoded.where(F.col("decode_status") == F.lit(decode.STATUS_OK)).select(
-        "file_name", "line_no", "can_id", "timestamp", "value")
+        "file_name", "line_no", "can_id", "timestamp", "message_name", "matched_by", "value")
+
+
+def decode_capture_files(spark: SparkSession, paths: list[str] | str, messages: DataFrame, dictionary: Dictionary,
+                         folder: str, fallback: bool = False) -> DataFrame:
+    """Logger CSV files on disk as decoded messages, exported as JSON Lines to the new folder ``folder/decoded_jsonl``."""
+    lines = read_capture_files(spark, paths, f"{folder}/lines")
+    kept, count = export_decoded(decode_captures(lines, messages, dictionary, fallback), f"{folder}/decoded_jsonl")
+    log.info("%d messages decoded from capture files", count)
+    return kept
 
 
 def decode_archive(frames: DataFrame, messages: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -114,7 +128,7 @@ def capture_decode_export(spark: SparkSession, root: str) -> DataFrame:
     decoded = decode_captures(read_table(spark, root, "capture_rows"), messages, dictionary)
     kept, count = export_decoded(decoded, f"{run_folder(spark, 'capture_decode_export')}/decoded_jsonl")
     log.info("%d capture messages decoded", count)
-    return kept
+    return kept.select("file_name", "line_no", "can_id", "timestamp", "value")
 
 
 # ---- reference SQL (DuckDB): the fold applied row by row with a recursive query ----
