@@ -14,12 +14,21 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+#: Units in which senders count event times.
+SECONDS, MILLISECONDS = "seconds", "milliseconds"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def epoch_millis(count, unit: str) -> Column:
+    """An int64 epoch count in ``unit`` as milliseconds; NULL where that no longer fits."""
+    if unit not in (SECONDS, MILLISECONDS):
+        raise ValueError(f"unknown time unit {unit!r}")
+    return _col(count) if unit == MILLISECONDS else F.try_multiply(_col(count), F.lit(1000).cast("bigint"))
+
+
 def epoch_millis_to_time(millis) -> Column:
     """int64 epoch milliseconds to an event time; NULL outside the years 1 to 9999."""
     return F.when(_col(millis).between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(_col(millis)))

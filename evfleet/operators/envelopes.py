@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evfleet.functions import protobuf_wire as wire
-from evfleet.functions.timeparts import epoch_millis_to_time
+from evfleet.functions.timeparts import MILLISECONDS, epoch_millis, epoch_millis_to_time
 from evfleet.operators.partitioning import spread
 
 UNKNOWN_TOPIC, MISSING_BUS_ID, NULL_VALUE, BAD_PAYLOAD = "unknown_topic", "missing_bus_id", "null_value", "bad_payload"
@@ -31,6 +31,12 @@ _FRAME_TYPE = pa.list_(pa.struct([("can_id", pa.int64()), ("dlc", pa.int32()), (
                                   ("ts_ms", pa.int64())]))
 
 
+def header_text(name: str, headers: str = "headers") -> Column:
+    """Text of the first header called ``name``, at whatever position it stands; NULL without one or without a value."""
+    found = F.get(F.filter(F.col(headers), lambda h: h["key"] == name), 0)
+    return F.make_valid_utf8(found["value"].cast("string"))
+
+
 def envelope_fields(env: DataFrame) -> DataFrame:
     """source_partition, source_offset, broker_topic, header_topic, bus_id, pre_reason, value."""
     # Bytes that are not UTF-8 make an unknown topic, not an error.
@@ -82,9 +88,16 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             names=names + ["parsed", "lat", "long", "status", "seat_number", "ts_ms", "frames"])
 
 
-def decode_envelopes(env: DataFrame) -> DataFrame:
-    """Every envelope with its routing fields, decoded payload and ``reason`` (NULL when usable)."""
+def decode_envelopes(env: DataFrame, time_unit: str = MILLISECONDS) -> DataFrame:
+    """Every envelope with its routing fields, decoded payload and ``reason`` (NULL when usable).
+
+    ``time_unit`` is what the senders count their event times in.
+    """
     decoded = spread(envelope_fields(env)).mapInArrow(_decode_batches, DECODED_SCHEMA)
+    if time_unit != MILLISECONDS:
+        decoded = decoded.withColumns({
+            "ts_ms": epoch_millis("ts_ms", time_unit),
+            "frames": F.transform("frames", lambda f: f.withField("ts_ms", epoch_millis(f["ts_ms"], time_unit)))})
     reason = F.coalesce(F.col("pre_reason"), F.when(~F.col("parsed"), F.lit(BAD_PAYLOAD)))
     return decoded.withColumn("reason", reason).drop("pre_reason")
 

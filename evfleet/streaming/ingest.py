@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from evfleet.functions import protobuf_wire as wire
 from evfleet.functions.j1939 import hex8
+from evfleet.functions.timeparts import MILLISECONDS
 from evfleet.operators import decode
 from evfleet.operators import envelopes as env
 from evfleet.operators.dictionary import Dictionary, fold_dictionary
@@ -146,16 +147,17 @@ def outbound_records(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 
 def ingest_topic(spark: SparkSession, envelopes: DataFrame, topic: str, root: str,
-                 processing_time: str | None = None, compact_every: int | None = None):
+                 processing_time: str | None = None, compact_every: int | None = None, time_unit: str = MILLISECONDS):
     """Start one topic's ingest: archive, keyed table (not for CAN frames) and quarantine.
 
     ``compact_every`` folds the keyed table's upsert batches every that many micro-batches.
+    ``time_unit`` is what this stream's senders count event times in, milliseconds or seconds.
     """
     layout = IngestLayout(spark, root)
     routed = envelopes.where(F.get(F.col("headers"), 0)["value"].cast("string") == F.lit(topic))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = env.decode_envelopes(batch).persist()
+        decoded = env.decode_envelopes(batch, time_unit).persist()
         try:
             _write_topic(layout, topic, decoded, batch_id, compact_every)
             write_batch(env.quarantine(decoded), layout.quarantine, batch_id)

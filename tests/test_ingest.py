@@ -152,3 +152,14 @@ def test_quarantine_table_holds_every_unusable_record(spark, odd):
     expected = env.quarantine(env.decode_envelopes(read_table(spark, odd, "envelopes")))
     got = ingest.envelope_quarantine(spark, odd)
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.select(*got.columns).collect()))
+
+
+def test_event_time_in_seconds(spark):
+    records = [("bus_location", wire.encode_location(1.5, 2.5, TS // 1000), 3), ("canbus_test", wire.encode_frames([(5, 8, b"x", TS // 1000)]), 3),
+               ("seat_detection", wire.encode_seats([3], 2**62), 3)]
+    decoded = env.decode_envelopes(_envelopes(spark, records), "seconds").cache()
+    second = dt.datetime(2023, 11, 14, 22, 13, 20)
+    assert [env.locations(decoded).first().timestamp, env.frames(decoded).first().timestamp] == [second, second]
+    assert env.seats(decoded).first().timestamp is None
+    with pytest.raises(ValueError):
+        env.decode_envelopes(_envelopes(spark, records), "minutes")
