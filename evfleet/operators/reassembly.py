@@ -13,9 +13,9 @@ Batch plan (no key is ever gathered whole into one task):
    partition summarises every slice it holds: for each possible starting
    buffer length ``s < length``, the end length and whether a message
    completed.
-2. Per key, slice summaries are composed in order with Spark higher-order
-   functions, giving each slice its true starting length and the next slice
-   in which its trailing bytes complete a message. One row per slice.
+2. Per key, the summaries are followed in order, one row per slice, which gives
+   each slice its true starting length; a window then finds the next slice in
+   which its trailing bytes complete a message. Both steps are linear in slices.
 3. Each slice is folded again from its true start, labelling every fragment
    with the message it belongs to (completion slice, ordinal).
 4. Fragments are grouped per message (a message has at most ``length``
@@ -30,7 +30,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evfleet.functions.j1939 import lookup_key
@@ -162,29 +162,30 @@ def _in_slice_order(df: DataFrame) -> DataFrame:
         *GROUP, F.col("o1").asc_nulls_last(), F.col("o2").asc_nulls_last(), F.col("o3").asc_nulls_last())
 
 
+def _starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Carry the buffer length through each key's slices, which come in order."""
+    key, length = None, 0
+    for pdf in batches:
+        starts, emits = [], []
+        for k1, k2, ends, emitted in zip(pdf["k1"], pdf["k2"], pdf["_end"], pdf["_emit"]):
+            if (k1, k2) != key:
+                key, length = (k1, k2), 0
+            starts.append(length)
+            emits.append(bool(emitted[length]))
+            length = int(ends[length])
+        yield pdf[GROUP].assign(start=starts, emits=emits)
+
+
 def _compose(summaries: DataFrame) -> DataFrame:
-    """Per key, fold slice summaries in order: (slice, true start, slice where its tail completes)."""
-    ordered = summaries.groupBy("k1", "k2").agg(
-        F.sort_array(F.collect_list(F.struct("_slice", "_end", "_emit"))).alias("sl"))
-    forward = F.aggregate(
-        "sl",
-        F.struct(F.lit(0).alias("cur"),
-                 F.array().cast("array<struct<s:bigint,start:int,emits:boolean>>").alias("acc")),
-        lambda a, x: F.struct(
-            F.element_at(x["_end"], a["cur"] + 1).alias("cur"),
-            F.array_append(a["acc"], F.struct(x["_slice"].alias("s"), a["cur"].alias("start"),
-                                              F.element_at(x["_emit"], a["cur"] + 1).alias("emits"))).alias("acc")),
-    )["acc"]
-    backward = F.aggregate(
-        F.reverse(forward),
-        F.struct(F.lit(None).cast("bigint").alias("nxt"),
-                 F.array().cast("array<struct<s:bigint,start:int,completes_in:bigint>>").alias("acc")),
-        lambda a, x: F.struct(
-            F.when(x["emits"], x["s"]).otherwise(a["nxt"]).alias("nxt"),
-            F.array_append(a["acc"], F.struct(x["s"].alias("s"), x["start"].alias("start"),
-                                              a["nxt"].alias("completes_in"))).alias("acc")),
-    )["acc"]
-    return ordered.select("k1", "k2", F.inline(backward)).withColumnRenamed("s", "_slice")
+    """Per key, follow its slices in order: (slice, true start, slice where its tail completes).
+
+    A key has one small row per slice here, so its slices stream through one task.
+    """
+    ordered = summaries.repartition("k1", "k2").sortWithinPartitions(*GROUP)
+    started = ordered.mapInPandas(_starts, "k1 string, k2 bigint, _slice bigint, start int, emits boolean")
+    later = Window.partitionBy("k1", "k2").orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    completing = F.last(F.when(F.col("emits"), F.col("_slice")), ignorenulls=True)
+    return started.withColumn("completes_in", completing.over(later)).drop("emits")
 
 
 def reassemble(frames: DataFrame, order: Sequence[Column], slice_expr: Column, ident: Column,
