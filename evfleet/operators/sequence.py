@@ -6,10 +6,10 @@ into slices of a column that is monotone in the ordering (for example a time
 bucket). ``lag`` then runs per slice, and the first row of each slice receives
 the last row of the nearest earlier non-empty slice of the same group.
 
-Shuffles: rows are exchanged once on (group, slice). Slice summaries are
-aggregated from that already-partitioned data and re-windowed per group; a
-summary table holds one row per slice, so its size is bounded by the number of
-slices, not by the number of rows.
+Shuffles: rows are exchanged once on (group, slice), and each slice's last row is
+taken from that same exchange, so the input is read and worked out once. What
+passes between slices is one row per slice, windowed per group; its size is bounded
+by the number of slices, not by the number of rows.
 """
 
 from __future__ import annotations
@@ -24,6 +24,23 @@ _PREV = "_prev"
 _CARRY = "_carry_in"
 
 
+def _by_slice(df: DataFrame, group_cols: list[str], slice_expr: Column) -> DataFrame:
+    # Said here for all readers, this keeps Spark from filtering one of them on its own.
+    for c in group_cols:
+        df = df.where(F.col(c).isNotNull())
+    return df.withColumn(_SLICE, slice_expr).repartition(*group_cols, _SLICE)
+
+
+def _last_rows(rows: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
+    """The last row of every slice as ``_last``.
+
+    The row is kept whole: Spark shares an exchange only between readers of the same
+    columns. Select the columns that are needed before calling the functions below.
+    """
+    last = F.max_by(F.struct(*rows.columns), F.struct(*order_cols))
+    return rows.groupBy(*group_cols, _SLICE).agg(last.alias("_last"))
+
+
 def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                   carry_cols: Sequence[str], slice_expr: Column, prev_name: str = "prev") -> DataFrame:
     """Add struct column ``prev_name`` holding ``carry_cols`` of the previous row.
@@ -34,18 +51,14 @@ def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     NULL keys first): slice boundaries are stitched with an equi-join.
     """
     group_cols, order_cols, carry_cols = list(group_cols), list(order_cols), list(carry_cols)
-    sliced = df.withColumn(_SLICE, slice_expr)
+    sliced = _by_slice(df, group_cols, slice_expr)
     in_slice = Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols)
-    carried = F.struct(*[F.col(c) for c in carry_cols])
-    with_lag = sliced.withColumn(_PREV, F.lag(carried).over(in_slice))
-
-    order_key = F.struct(*[F.col(c) for c in order_cols])
-    summaries = (
-        with_lag.groupBy(*group_cols, _SLICE)
-        .agg(F.max_by(carried, order_key).alias("_last"))
-    )
+    with_lag = sliced.withColumn(_PREV, F.lag(F.struct(*carry_cols)).over(in_slice))
+
     across = Window.partitionBy(*group_cols).orderBy(_SLICE)
-    carry_in = summaries.select(*group_cols, _SLICE, F.lag("_last").over(across).alias(_CARRY))
+    carried = F.struct(*[F.col(f"_last.{c}") for c in carry_cols])
+    carry_in = _last_rows(sliced, group_cols, order_cols).select(
+        *group_cols, _SLICE, F.lag(carried).over(across).alias(_CARRY))
 
     joined = with_lag.join(carry_in, on=[*group_cols, _SLICE], how="left")
     return joined.withColumn(prev_name, F.coalesce(F.col(_PREV), F.col(_CARRY))).drop(_SLICE, _PREV, _CARRY)
@@ -63,14 +76,14 @@ def running_count(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     group is ever sorted in one piece.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    sliced = df.withColumn(_SLICE, slice_expr).withColumn("_flag", F.when(flag, 1).otherwise(0))
+    sliced = _by_slice(df.withColumn("_flag", F.when(flag, 1).otherwise(0)), group_cols, slice_expr)
     # Rows equal in order (replays) take flagged rows first, so equal rows share one count.
     in_slice = Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols, F.col("_flag").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = sliced.withColumn("_local", F.sum("_flag").over(in_slice))
-    totals = counted.groupBy(*group_cols, _SLICE).agg(F.sum("_flag").alias("_total"))
     before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, _SLICE, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    offsets = _last_rows(counted, group_cols, [*order_cols, "_local"]).select(
+        *group_cols, _SLICE, F.coalesce(F.sum("_last._local").over(before), F.lit(0)).alias("_offset"))
     joined = counted.join(offsets, on=[*group_cols, _SLICE], how="left")
     return joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")) \
         .drop(_SLICE, "_flag", "_local", "_offset")
@@ -84,14 +97,11 @@ def with_last_known(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     takes the last one of all earlier slices.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    sliced = df.withColumn(_SLICE, slice_expr)
     in_slice = Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    near = sliced.withColumn(_PREV, F.last(value, ignorenulls=True).over(in_slice))
-    lasts = sliced.where(F.col(value).isNotNull()).groupBy(*group_cols, _SLICE) \
-        .agg(F.max_by(value, F.struct(*order_cols)).alias("_last"))
-    slices = sliced.select(*group_cols, _SLICE).distinct().join(lasts, [*group_cols, _SLICE], "left")
+    near = _by_slice(df, group_cols, slice_expr).withColumn(_PREV, F.last(value, ignorenulls=True).over(in_slice))
     before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry_in = slices.select(*group_cols, _SLICE, F.last("_last", ignorenulls=True).over(before).alias(_CARRY))
+    carry_in = _last_rows(near, group_cols, order_cols).select(
+        *group_cols, _SLICE, F.last(f"_last.{_PREV}", ignorenulls=True).over(before).alias(_CARRY))
     joined = near.join(carry_in, on=[*group_cols, _SLICE], how="left")
     return joined.withColumn(name, F.coalesce(_PREV, _CARRY)).drop(_SLICE, _PREV, _CARRY)

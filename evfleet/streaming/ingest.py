@@ -27,6 +27,7 @@ from evfleet.sources.tables import read_table
 from evfleet.streaming.runner import read_batches, run_to_end, start_batches, write_batch
 
 OFFSET_ORDER = ["source_offset", "source_partition"]
+FRAME_ORDER = [*OFFSET_ORDER, "frame_index"]
 ARCHIVE_SCHEMAS = {
     wire.LOCATION: "topic string, lat double, long double, timestamp timestamp, source_partition int, "
                    "source_offset bigint, bus_id string, sender string",
@@ -83,8 +84,8 @@ class IngestLayout:
 
     def sensor_table(self) -> KeyedTable:
         from evfleet.plans.can import SENSOR_COLUMNS, SENSOR_KEY
-        return KeyedTable(self.spark, f"{self.root}/tables/sensor_data_bus", SENSOR_KEY, OFFSET_ORDER,
-                          [*SENSOR_COLUMNS, *OFFSET_ORDER])
+        return KeyedTable(self.spark, f"{self.root}/tables/sensor_data_bus", SENSOR_KEY, FRAME_ORDER,
+                          [*SENSOR_COLUMNS, *FRAME_ORDER])
 
     def read_archive(self, topic: str) -> DataFrame:
         """One topic's archived rows, with each bus id exactly as it was sent."""
@@ -123,18 +124,15 @@ def _maybe_compact(table: KeyedTable, batch_id: int, compact_every: int | None)
         table.compact()
 
 
-def sensor_rows_from_frames(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Keyed sensor rows from ingested frames; the newest source offset wins per key."""
-    keyed = frames.where(F.col("bus_id").isNotNull() & F.col("can_id").isNotNull())
-    decoded = decode.with_signal_json(keyed, dictionary)
-    return decoded.select("bus_id", "timestamp", hex8(F.col("can_id")).alias("can_id"), "dlc",
-                          F.upper(F.hex("data")).alias("data"), "message_name", "value", "decode_status",
-                          *OFFSET_ORDER)
+def sensor_rows(decoded: DataFrame) -> DataFrame:
+    """Keyed sensor rows from decoded frames; per key the newest source offset wins, then the last frame of its record."""
+    return decoded.where(F.col("bus_id").isNotNull() & F.col("can_id").isNotNull()).select(
+        "bus_id", "timestamp", hex8(F.col("can_id")).alias("can_id"), "dlc", F.upper(F.hex("data")).alias("data"),
+        "message_name", "value", "decode_status", *FRAME_ORDER)
 
 
-def outbound_records(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Republished records: topic canbus_data, MQTT bridge headers, decoded JSON value."""
-    decoded = decode.with_signal_json(frames, dictionary)
+def outbound_records(decoded: DataFrame) -> DataFrame:
+    """Republished records from decoded frames: topic canbus_data, MQTT bridge headers, JSON value."""
     header_keys = F.array(F.lit("MqttTopic"), F.lit("MqttSenderClientId"))
     return decoded.select(
         F.lit("canbus_data").alias("out_topic"), header_keys.alias("header_keys"),
@@ -169,22 +167,23 @@ def ingest_topic(spark: SparkSession, envelopes: DataFrame, topic: str, root: st
 
 def ingest_fleet(spark: SparkSession, envelopes: DataFrame, dictionary: Dictionary, root: str,
                  processing_time: str | None = None, compact_every: int | None = None):
-    """The deployed entry point: all topics from one stream, decoded once per micro-batch."""
+    """The deployed entry point: all topics from one stream; payloads and CAN signals are decoded once per micro-batch."""
     layout = IngestLayout(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = env.decode_envelopes(batch).persist()
+        frames = decode.with_signal_json(env.frames(decoded), dictionary).persist()
         try:
             for topic in (wire.LOCATION, wire.FATIGUE, wire.SEATS):
                 _write_topic(layout, topic, decoded, batch_id, compact_every)
-            frames = env.frames(decoded)
-            _write_archive(layout, wire.FRAMES, frames, batch_id)
+            _write_archive(layout, wire.FRAMES, frames.select(*ARCHIVE_COLUMNS[wire.FRAMES]), batch_id)
             sensor = layout.sensor_table()
-            sensor.upsert(sensor_rows_from_frames(frames, dictionary), batch_id=batch_id)
+            sensor.upsert(sensor_rows(frames), batch_id=batch_id)
             _maybe_compact(sensor, batch_id, compact_every)
-            write_batch(outbound_records(frames, dictionary).drop("header_keys"), layout.outbound, batch_id)
+            write_batch(outbound_records(frames).drop("header_keys"), layout.outbound, batch_id)
             write_batch(env.quarantine(decoded), layout.quarantine, batch_id)
         finally:
+            frames.unpersist()
             decoded.unpersist()
 
     return start_batches(envelopes, handle, layout.checkpoint("ingest_fleet"), processing_time=processing_time)

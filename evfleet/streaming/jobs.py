@@ -184,26 +184,24 @@ SIGNAL_ARCHIVE_COLUMNS = ["seq", "bus_id", "timestamp", "date", "can_id", "messa
                           "raw", "value", "label", "unit"]
 
 
+SIGNAL_ARCHIVE_SCHEMA = ("seq bigint, bus_id string, timestamp timestamp, can_id bigint, signal_name string, "
+                         "raw decimal(20,0), value double, label string, unit string, date date, message_name string")
+
+
 def start_signal_archive(frames: DataFrame, dictionary, folder: str, processing_time: str | None = None):
-    """Stream-static decode against the broadcast dictionary into a date/message partitioned archive."""
-    values = decode.signal_values(frames, dictionary).withColumn("date", utc_date("timestamp"))
-    # One writer task per (date, message) of a micro-batch, rather than every task writing every folder;
-    # a micro-batch is bounded by the source's per-trigger limit, so no value grows without bound.
-    clustered = values.select(*SIGNAL_ARCHIVE_COLUMNS).repartition("date", "message_name")
-    writer = (clustered.writeStream.format("parquet")
-              .option("path", f"{folder}/archive").option("checkpointLocation", _checkpoint(folder))
-              .partitionBy("date", "message_name"))
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    """Decode each micro-batch against the broadcast dictionary into an archive of dates and messages."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        values = decode.signal_values(batch, dictionary).withColumn("date", utc_date("timestamp"))
+        write_batch(values.select(*SIGNAL_ARCHIVE_COLUMNS), f"{folder}/archive", batch_id, ["date", "message_name"])
+
+    return start_batches(frames, handle, _checkpoint(folder), processing_time=processing_time)
 
 
 def signal_archive_stream(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "signal_archive_stream")
     dictionary = fold_dictionary(read_table(spark, root, "can_messages"), read_table(spark, root, "can_signals"))
     run_to_end(start_signal_archive(stream_table(spark, root, "can_frames"), dictionary, folder))
-    schema = ("seq bigint, bus_id string, timestamp timestamp, can_id bigint, signal_name string, "
-              "raw decimal(20,0), value double, label string, unit string, date date, message_name string")
-    return spark.read.schema(schema).parquet(f"{folder}/archive").select(*SIGNAL_ARCHIVE_COLUMNS)
+    return read_batches(spark, f"{folder}/archive", SIGNAL_ARCHIVE_SCHEMA, SIGNAL_ARCHIVE_COLUMNS)
 
 
 # ---- republished signals ----
@@ -214,7 +212,7 @@ REPUBLISH_COLUMNS = ["seq", "out_topic", "header_keys", "sender", "value", "time
 def start_republish(frames: DataFrame, dictionary, folder: str, kafka_servers: str | None = None,
                     processing_time: str | None = None):
     """Outbound records to Kafka (topic canbus_data) when servers are given, else to Parquet."""
-    records = outbound_records(frames, dictionary)
+    records = outbound_records(decode.with_signal_json(frames, dictionary))
     if kafka_servers:
         out = records.select(F.col("out_topic").alias("topic"), F.col("sender").cast("binary").alias("key"),
                              F.col("value").cast("binary").alias("value"), "headers")

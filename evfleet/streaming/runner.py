@@ -38,12 +38,12 @@ def batch_path(root: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows into its own folder, replacing a replay's partial output.
 
-    With ``partition_by``, rows are first clustered on those columns so each
-    folder gets one file per batch rather than one per task; a micro-batch is
-    bounded by the source's intake limit, so one value never grows unbounded.
+    With ``partition_by``, rows are first brought together by those columns, so a
+    folder gets few files rather than one per task. A value with more rows than
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` is shared out among tasks.
     """
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

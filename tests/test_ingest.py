@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from evfleet.functions import protobuf_wire as wire
 from evfleet.operators import envelopes as env
+from evfleet.operators.dictionary import fold_dictionary
 from evfleet.sources.tables import read_table, stream_table
 from evfleet.streaming import ingest
 from evfleet.streaming.runner import run_to_end
@@ -137,6 +138,47 @@ def test_stream_equals_batch_across_restart(spark, sf, tmp_path, topic):
         assert stored.count() == expected.where("bus_id IS NOT NULL").select("bus_id", "timestamp").distinct().count()
 
 
+def _dictionary(spark, sf):
+    return fold_dictionary(read_table(spark, sf, "can_messages"), read_table(spark, sf, "can_signals"))
+
+
+def test_fleet_ingest_across_restart(spark, sf, tmp_path):
+    """Every sink holds the same after three micro-batches and restarts as after one."""
+    table = pq.read_table(f"{sf}/envelopes.parquet")
+    folder = tmp_path / "data" / "envelopes.parquet"
+    folder.mkdir(parents=True)
+    step = (table.num_rows + 2) // 3
+    layout = {}
+    for name, parts in (("split", [0, 1, 2]), ("whole", [None])):
+        layout[name] = ingest.IngestLayout(spark, str(tmp_path / name))
+        for part in parts:
+            if part is not None:
+                pq.write_table(table.slice(part * step, step), str(folder / f"part-{part}.parquet"))
+            run_to_end(ingest.ingest_fleet(spark, stream_table(spark, str(tmp_path / "data"), "envelopes"), _dictionary(spark, sf),
+                                           layout[name].root, compact_every=2))
+    sinks = lambda at: [*[at.read_archive(t) for t in wire.TOPICS], *[at.table(t).read() for t in ingest.TABLE_NAMES],
+                        at.sensor_table().read(), at.read_quarantine(), spark.read.parquet(at.outbound).drop("batch_id", "headers")]
+    for split, whole in zip(sinks(layout["split"]), sinks(layout["whole"]), strict=True):
+        assert_same_rows(rows_of(split), rows_of(whole.select(*split.columns)))
+
+
+def test_last_frame_of_a_record_wins(spark, sf, tmp_path):
+    # Made-up frames with one id and time in a single record, over more data than fits one writer task.
+    frames = [(0x0CFE4827, 8, bytes([n] * 8), TS) for n in range(20)]
+    source = str(tmp_path / "data" / "envelopes.parquet")
+    _envelopes(spark, [("canbus_test", wire.encode_frames(frames), 3)] * 500).write.parquet(source)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    try:
+        run_to_end(ingest.ingest_fleet(spark, stream_table(spark, str(tmp_path / "data"), "envelopes"), _dictionary(spark, sf),
+                                       str(tmp_path / "out")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    stored, = ingest.IngestLayout(spark, str(tmp_path / "out")).sensor_table().read().collect()
+    assert (stored["data"], stored["source_offset"], stored["frame_index"]) == ("13" * 8, 499, 19)
+    assert len(list((tmp_path / "out" / "archive" / "topic=canbus_test").glob("batch_id=*/bus_id=EV-1/*.parquet"))) > 1
+
+
 def test_empty_bus_id_is_kept(spark, tmp_path):
     # Made-up broker records for the test.
     now, topic = dt.datetime(2026, 3, 2, 6, 0), "bus_location"

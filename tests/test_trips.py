@@ -38,3 +38,10 @@ def test_replayed_fix_stays_in_its_trip(spark):
     for _ in range(3):
         got = [(r.trip_no, r.fixes) for r in trips.trip_segments(df.repartition(3)).orderBy("trip_no").collect()]
         assert got == [(1, 1), (2, 3)]
+
+
+def test_trips_read_their_positions_once(spark, sf):
+    df = trips.trip_segments_query(spark, sf)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
