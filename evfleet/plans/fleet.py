@@ -41,7 +41,8 @@ def fatigue_per_minute(fatigue: DataFrame) -> DataFrame:
 
 def seat_count(seats: str = "seat_number"):
     """Entries of the seat list, repeats included; 0 for NULL or empty."""
-    return F.coalesce(F.size(F.col(seats)), F.lit(0)).cast("int")
+    # array_size gives NULL for NULL in every session; size may give -1.
+    return F.coalesce(F.array_size(F.col(seats)), F.lit(0)).cast("int")
 
 
 def seat_counts(seat_readings: DataFrame) -> DataFrame:

@@ -141,19 +141,29 @@ SEEN_SCHEMA = "seq bigint, topic string, bus_id string, lat double, long double,
               "date date, batch_id bigint"
 
 
+#: Micro-batches after which the mileage tables' upserts are folded into one.
+MILEAGE_COMPACT_EVERY = 50
+
+
 def start_mileage_incremental(spark: SparkSession, positions: DataFrame, folder: str,
-                              processing_time: str | None = None):
+                              processing_time: str | None = None, compact_every: int | None = MILEAGE_COMPACT_EVERY):
     """Per micro-batch: store its fixes, recompute only the bus-days it touched, upsert them,
-    then recompute totals of the buses it touched from the daily table.
+    then move the totals of its buses by what these days changed.
 
-    Fixes are stored as ``seen/date=<d>/batch_id=<n>/``, written with dynamic
-    partition overwrite: a replayed batch replaces only its own folders, and
-    the recomputation reads only the dates the batch touched.
+    Fixes are stored as ``seen/date=<d>/batch_id=<n>/``, written with dynamic partition
+    overwrite: a replayed batch replaces only its own folders. The daily table has a folder per
+    date too, so a batch reads the dates it touches and no others. Differences are taken
+    from the tables as they were before the batch, which makes a replay give the same totals.
     """
-    day_table, bus_table = mileage.mileage_tables(spark, folder)
+    day_table = KeyedTable(spark, f"{folder}/total_mileage_day", ["bus_id", "date"], ["date"], mileage.DAILY_COLUMNS, ["date"])
+    bus_table = KeyedTable(spark, f"{folder}/total_mileage_bus", ["bus_id"], ["bus_id"], [*mileage.TOTAL_COLUMNS, "days"])
     seen_root = f"{folder}/seen"
+    exact = lambda km: F.coalesce(F.col(km).cast(mileage.LEG_SUM_TYPE), F.lit(0))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            day_table.compact(before=batch_id)
+            bus_table.compact(before=batch_id)
         fixes = batch.where(F.col("bus_id").isNotNull()).select(
             "seq", "topic", "bus_id", "lat", "long", "timestamp",
             utc_date("timestamp").alias("date"), F.lit(batch_id).cast("bigint").alias("batch_id"))
@@ -161,12 +171,21 @@ def start_mileage_incremental(spark: SparkSession, positions: DataFrame, folder:
             .partitionBy("date", "batch_id").parquet(seen_root)
         seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_root)
         touched = seen.where(F.col("batch_id") == F.lit(batch_id)).select("bus_id", "date").distinct()
-        # The semi-join on the date partition column lets dynamic partition pruning skip untouched days.
-        affected = seen.join(touched, ["bus_id", "date"], "left_semi").drop("date", "batch_id")
-        day_table.upsert(mileage.daily_mileage(mileage.trip_legs(affected)), batch_id=batch_id)
-        buses = touched.select("bus_id").distinct()
-        daily = day_table.read().join(buses, "bus_id", "left_semi")
-        bus_table.upsert(mileage.total_mileage(daily), batch_id=batch_id)
+        # One value per calendar day at most, which prunes the folders of all other days.
+        dates = F.col("date").isin([r["date"] for r in touched.select("date").distinct().collect()])
+        of_touched = lambda rows: rows.where(dates).join(touched, ["bus_id", "date"], "left_semi")
+
+        day_table.upsert(mileage.daily_mileage(mileage.trip_legs(of_touched(seen).drop("date", "batch_id"))), batch_id=batch_id)
+        now = of_touched(day_table.read())
+        earlier = of_touched(day_table.read(before=batch_id, default=now))
+        known = F.col("day_km").isNotNull().cast("bigint")
+        changes = now.select("bus_id", exact("day_km").alias("km"), known.alias("days")).unionByName(
+            earlier.select("bus_id", (-exact("day_km")).alias("km"), (-known).alias("days")))
+        before = bus_table.read(before=batch_id, default=changes.select("bus_id", F.lit(0.0).alias("total_km"), "days"))
+        totals = before.join(touched, "bus_id", "left_semi").select("bus_id", exact("total_km").alias("km"), "days")
+        moved = totals.unionByName(changes).groupBy("bus_id").agg(F.sum("km").alias("km"), F.sum("days").alias("days"))
+        bus_table.upsert(moved.select("bus_id", F.when(F.col("days") > 0, F.col("km").cast("double")).alias("total_km"), "days"),
+                         batch_id=batch_id)
 
     return start_batches(positions, handle, _checkpoint(folder), processing_time=processing_time)
 

@@ -83,6 +83,26 @@ def test_compaction_keeps_content_and_later_upserts_win(spark, sf, tmp_path):
     assert table.read().count() == len(before)
 
 
+def test_compacted_table_keeps_each_bus_together(spark, sf, tmp_path):
+    import pyarrow.parquet as pq
+    from evfleet.sources.tables import read_table
+    table = s.location_table(spark, str(tmp_path / "bus_location"))
+    table.upsert(s.location_rows(read_table(spark, sf, "bus_positions")), batch_id=1)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        compacted = table.compact()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    groups = []
+    for file in (tmp_path / "bus_location" / f"upsert_batch={compacted}").glob("*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        column = next(i for i in range(meta.num_columns) if meta.schema.column(i).name == "bus_id")
+        groups += [meta.row_group(g).column(column).statistics for g in range(meta.num_row_groups)]
+    groups.sort(key=lambda g: (g.min, g.max))
+    assert len(groups) > 2 and all(a.max <= b.min for a, b in zip(groups, groups[1:]))
+
+
 def test_oldest_first_reads(spark, sf):
     from evfleet.sources.tables import read_table
     table = s.stored(s.fatigue_rows(read_table(spark, sf, "fatigue_readings")))

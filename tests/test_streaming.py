@@ -54,7 +54,7 @@ def test_mileage_incremental_across_batches_and_restart(spark, sf, tmp_path):
     data = tmp_path / "data"
     later = _split_table(f"{sf}/bus_positions.parquet", data, "bus_positions", parts=4, first=2)
     folder = str(tmp_path / "job")
-    run_to_end(jobs.start_mileage_incremental(spark, stream_table(spark, str(data), "bus_positions", 1), folder))
+    run_to_end(jobs.start_mileage_incremental(spark, stream_table(spark, str(data), "bus_positions", 1), folder, compact_every=2))
     for write in later:
         write()
     # Restart from the same checkpoint: only the new files are read.
@@ -65,6 +65,21 @@ def test_mileage_incremental_across_batches_and_restart(spark, sf, tmp_path):
     assert_matches_sql(bus_table.read(), sf, ["bus_positions"], mileage.TOTAL_MILEAGE_SQL)
 
 
+def test_mileage_batch_replayed_after_a_lost_commit(spark, sf, tmp_path):
+    data, folder = tmp_path / "data", tmp_path / "job"
+    later = _split_table(f"{sf}/bus_positions.parquet", data, "bus_positions", parts=3, first=2)
+    start = lambda: jobs.start_mileage_incremental(spark, stream_table(spark, str(data), "bus_positions", 1), str(folder), compact_every=1)
+    run_to_end(start())
+    # Without its commit the second batch runs again over the tables it has already changed.
+    for name in ("1", ".1.crc"):
+        (folder / "_checkpoint" / "commits" / name).unlink()
+    later[0]()
+    run_to_end(start())
+    day_table, bus_table = mileage.mileage_tables(spark, str(folder))
+    assert_matches_sql(day_table.read(), sf, ["bus_positions"], mileage.DAILY_MILEAGE_SQL)
+    assert_matches_sql(bus_table.read(), sf, ["bus_positions"], mileage.TOTAL_MILEAGE_SQL)
+
+
 def test_seat_totals_restart(spark, sf, tmp_path):
     data = tmp_path / "data"
     later = _split_table(f"{sf}/seat_readings.parquet", data, "seat_readings", parts=3, first=1)
