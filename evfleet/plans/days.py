@@ -19,25 +19,29 @@ PACK_MESSAGE = "PACK"
 MEASURES = ["day_km", "charge_gained", "crowdedness", "avg_fatigue"]
 
 
-def charge_sessions(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Unbroken series of readings with current flowing into the battery that raised its level.
+def battery_readings(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Each bus's battery readings: seq, bus_id, timestamp, current, voltage, charge and ``series``.
 
-    Readings without such current are counted along each bus's history; those
-    between two of them share a count and form one series.
+    Readings without current into the battery are counted along each bus's history; those
+    with it between two of them share a count and form one series.
     """
     once = frames.where(F.col("bus_id").isNotNull()).dropDuplicates(["seq"])
-    readings = decode.signals_wide(once, dictionary, PACK_MESSAGE, ["current", "charge"])
-    counted = running_count(readings, ["bus_id"], ["timestamp", "seq"], ~(F.coalesce("current", F.lit(0.0)) > 0),
-                            truncate_micros("timestamp", MICROS_PER_HOUR), "series")
+    readings = decode.signals_wide(once, dictionary, PACK_MESSAGE, ["current", "voltage", "charge"])
+    return running_count(readings, ["bus_id"], ["timestamp", "seq"], ~(F.coalesce("current", F.lit(0.0)) > 0),
+                         truncate_micros("timestamp", MICROS_PER_HOUR), "series")
+
+
+def charge_sessions(readings: DataFrame) -> DataFrame:
+    """Unbroken series of battery readings with current flowing in that raised the charge."""
     order, reading = F.struct("timestamp", "seq"), F.struct("timestamp", "seq", "charge")
     return (
-        counted.where("current > 0").groupBy("bus_id", "series")
+        readings.where("current > 0").groupBy("bus_id", "series")
         .agg(F.min_by(reading, order).alias("first"), F.max_by(reading, order).alias("last"))
         .where("last.charge > first.charge")
         .select("bus_id", F.col("first.seq").alias("first_seq"), F.col("first.timestamp").alias("start_time"),
                 F.col("last.timestamp").alias("end_time"), F.col("first.charge").alias("start_charge"),
                 F.col("last.charge").alias("end_charge"),
-                (F.col("last.charge") - F.col("first.charge")).alias("charge_gained"))
+                (F.col("last.charge") - F.col("first.charge")).alias("charge_gained"), "series")
     )
 
 
@@ -72,7 +76,8 @@ def bus_day_report(daily_km: DataFrame, sessions: DataFrame, seat_readings: Data
 # ---- registered queries ----
 
 def charge_sessions_query(spark: SparkSession, root: str) -> DataFrame:
-    return charge_sessions(read_table(spark, root, "pack_frames"), base_dictionary(spark, root))
+    readings = battery_readings(read_table(spark, root, "pack_frames"), base_dictionary(spark, root))
+    return charge_sessions(readings).drop("series")
 
 
 def fatigue_positions_query(spark: SparkSession, root: str) -> DataFrame:

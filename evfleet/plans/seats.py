@@ -1,11 +1,13 @@
-"""Seat layouts from the vehicle registry, and what seat readings say against them."""
+"""Seat layouts from the vehicle registry, what seat readings say against them, and passenger-kilometres."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evfleet.functions.timeparts import utc_date
+from evfleet.functions.timeparts import truncate_micros, utc_date
+from evfleet.operators.sequence import with_last_known
+from evfleet.plans.mileage import LEG_SLICE_MICROS, LEG_SUM_TYPE, TRIP_LEGS_SQL, trip_legs
 from evfleet.sources.tables import read_table
 
 
@@ -47,6 +49,30 @@ def seat_occupancy_ratio(seat_readings: DataFrame, layouts: DataFrame) -> DataFr
 
 # ---- registered queries ----
 
+def passenger_km(legs: DataFrame, seat_readings: DataFrame, layouts: DataFrame) -> DataFrame:
+    """bus_id, date, km, passenger_km, mean_passengers over the legs for which the day has an earlier seat reading.
+
+    Passengers are the taken seats that the bus has; buses without known seats are left out.
+    """
+    taken = F.size(F.array_intersect(F.coalesce("seat_number", F.array().cast("array<int>")), F.col("valid")))
+    counts = seat_readings.join(_valid_seats(layouts).where("capacity > 0"), "bus_id").select(
+        "bus_id", utc_date("timestamp").alias("date"), "timestamp", F.lit(0).alias("turn"), "seq",
+        F.lit(None).cast("double").alias("leg_km"), taken.alias("passengers"))
+    driven = legs.where("leg_km IS NOT NULL").select(
+        "bus_id", "date", "timestamp", F.lit(1).alias("turn"), "seq", "leg_km", F.lit(None).cast("int").alias("passengers"))
+    known = with_last_known(counts.unionByName(driven), ["bus_id", "date"], ["timestamp", "turn", "seq"], "passengers",
+                            truncate_micros("timestamp", LEG_SLICE_MICROS), "aboard")
+    km = F.col("leg_km").cast(LEG_SUM_TYPE)
+    return known.where("turn = 1 AND aboard IS NOT NULL").groupBy("bus_id", "date").agg(
+        F.sum(km).cast("double").alias("km"), F.sum(km * F.col("aboard")).cast("double").alias("passenger_km")).where("km > 0").select(
+        "bus_id", "date", "km", "passenger_km", (F.col("passenger_km") / F.col("km")).alias("mean_passengers"))
+
+
+def passenger_km_query(spark: SparkSession, root: str) -> DataFrame:
+    return passenger_km(trip_legs(read_table(spark, root, "bus_positions")), read_table(spark, root, "seat_readings"),
+                        seat_layouts_query(spark, root))
+
+
 def seat_layouts_query(spark: SparkSession, root: str) -> DataFrame:
     return seat_layouts(read_table(spark, root, "seat_plans"))
 
@@ -83,3 +109,16 @@ SELECT r.bus_id, CAST(timezone('UTC', r."timestamp") AS DATE) AS date, max(l.cap
              coalesce(len(list_intersect(list_distinct(r.seat_number), l.seat_numbers)), 0) / l.capacity END) AS occupancy
 FROM seat_readings r LEFT JOIN layouts l ON r.bus_id = l.bus_id GROUP BY ALL
 """
+
+PASSENGER_KM_SQL = f"""
+WITH legs AS ({TRIP_LEGS_SQL}), layouts AS ({SEAT_LAYOUTS_SQL}), counts AS (
+  SELECT r.bus_id, CAST(timezone('UTC', r."timestamp") AS DATE) AS date, r."timestamp",
+         arg_max(len(list_intersect(coalesce(r.seat_number, []::INT[]), l.seat_numbers)), r.seq) AS passengers
+  FROM seat_readings r JOIN layouts l ON r.bus_id = l.bus_id AND l.capacity > 0 GROUP BY ALL
+), aboard AS (
+  SELECT l.bus_id, l.date, l.leg_km, c.passengers FROM (SELECT * FROM legs WHERE leg_km IS NOT NULL) l
+  ASOF JOIN counts c ON l.bus_id = c.bus_id AND l.date = c.date AND l."timestamp" >= c."timestamp")
+SELECT bus_id, date, sum(leg_km) AS km, sum(leg_km * passengers) AS passenger_km,
+       sum(leg_km * passengers) / sum(leg_km) AS mean_passengers
+FROM aboard GROUP BY bus_id, date HAVING sum(leg_km) > 0
+"""

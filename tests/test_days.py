@@ -1,10 +1,13 @@
 import pytest
 
-from evfleet.plans import days, seats
+from evfleet.plans import days, energy, seats
 from tests.compare import assert_matches_sql
 
 CAN = ["pack_frames", "can_messages", "can_signals"]
 JOBS = {
+    "energy_per_km": (energy.energy_per_km_query, energy.ENERGY_PER_KM_SQL, [*CAN, "bus_positions"]),
+    "charging_load": (energy.charging_load_query, energy.CHARGING_LOAD_SQL, CAN),
+    "passenger_km": (seats.passenger_km_query, seats.PASSENGER_KM_SQL, ["bus_positions", "seat_readings", "seat_plans"]),
     "seat_layouts": (seats.seat_layouts_query, seats.SEAT_LAYOUTS_SQL, ["seat_plans"]),
     "out_of_range_seat_reports": (seats.out_of_range_seat_reports_query, seats.OUT_OF_RANGE_SEAT_REPORTS_SQL,
                                   ["seat_readings", "seat_plans"]),
