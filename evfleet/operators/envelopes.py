@@ -37,8 +37,8 @@ def header_text(name: str, headers: str = "headers") -> Column:
     return F.make_valid_utf8(found["value"].cast("string"))
 
 
-def envelope_fields(env: DataFrame) -> DataFrame:
-    """source_partition, source_offset, broker_topic, header_topic, bus_id, pre_reason, value."""
+def envelope_fields(env: DataFrame, *more: str) -> DataFrame:
+    """source_partition, source_offset, broker_topic, header_topic, bus_id, pre_reason, value, and ``more`` columns as they are."""
     # Bytes that are not UTF-8 make an unknown topic, not an error.
     header_topic = F.make_valid_utf8(F.get(F.col("headers"), 0)["value"].cast("string"))
     n_headers = F.coalesce(F.size("headers"), F.lit(0))
@@ -52,7 +52,7 @@ def envelope_fields(env: DataFrame) -> DataFrame:
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         F.col("topic").alias("broker_topic"), header_topic.alias("header_topic"),
         F.make_valid_utf8(F.get(F.col("headers"), 2)["value"].cast("string")).alias("bus_id"),
-        pre_reason.alias("pre_reason"), "value",
+        pre_reason.alias("pre_reason"), "value", *more,
     )
 
 

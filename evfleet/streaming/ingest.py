@@ -96,7 +96,8 @@ class IngestLayout:
         return read_batches(self.spark, self.quarantine, QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)
 
 
-def _table_rows(topic: str, rows: DataFrame) -> DataFrame:
+def table_rows(topic: str, rows: DataFrame) -> DataFrame:
+    """Decoded rows as the topic's keyed table stores them."""
     if topic == wire.SEATS:
         return rows.withColumn("seat_number", seat_set())
     return rows
@@ -113,7 +114,7 @@ def _write_topic(layout: IngestLayout, topic: str, decoded: DataFrame, batch_id:
     _write_archive(layout, topic, rows, batch_id)
     if topic in TABLE_NAMES:
         table = layout.table(topic)
-        table.upsert(_table_rows(topic, rows), batch_id=batch_id)
+        table.upsert(table_rows(topic, rows), batch_id=batch_id)
         _maybe_compact(table, batch_id, compact_every)
     return rows
 
