@@ -1,10 +1,11 @@
 import pytest
 
-from evfleet.plans import days, energy, seats
+from evfleet.plans import bunching, days, energy, seats
 from tests.compare import assert_matches_sql
 
 CAN = ["pack_frames", "can_messages", "can_signals"]
 JOBS = {
+    "bus_bunching": (bunching.bus_bunching_query, bunching.BUS_BUNCHING_SQL, ["bus_positions"]),
     "energy_per_km": (energy.energy_per_km_query, energy.ENERGY_PER_KM_SQL, [*CAN, "bus_positions"]),
     "charging_load": (energy.charging_load_query, energy.CHARGING_LOAD_SQL, CAN),
     "passenger_km": (seats.passenger_km_query, seats.PASSENGER_KM_SQL, ["bus_positions", "seat_readings", "seat_plans"]),
