@@ -19,15 +19,19 @@ PACK_MESSAGE = "PACK"
 MEASURES = ["day_km", "charge_gained", "crowdedness", "avg_fatigue"]
 
 
+def decoded_battery(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Each bus's battery readings, replays once: seq, bus_id, timestamp, current, voltage and charge."""
+    once = frames.where(F.col("bus_id").isNotNull()).dropDuplicates(["seq"])
+    return decode.signals_wide(once, dictionary, PACK_MESSAGE, ["current", "voltage", "charge"])
+
+
 def battery_readings(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Each bus's battery readings: seq, bus_id, timestamp, current, voltage, charge and ``series``.
+    """The readings of ``decoded_battery`` with ``series``.
 
     Readings without current into the battery are counted along each bus's history; those
     with it between two of them share a count and form one series.
     """
-    once = frames.where(F.col("bus_id").isNotNull()).dropDuplicates(["seq"])
-    readings = decode.signals_wide(once, dictionary, PACK_MESSAGE, ["current", "voltage", "charge"])
-    return running_count(readings, ["bus_id"], ["timestamp", "seq"], ~(F.coalesce("current", F.lit(0.0)) > 0),
+    return running_count(decoded_battery(frames, dictionary), ["bus_id"], ["timestamp", "seq"], ~(F.coalesce("current", F.lit(0.0)) > 0),
                          truncate_micros("timestamp", MICROS_PER_HOUR), "series")
 
 

@@ -125,3 +125,21 @@ SELECT s.frame_id, t.message_name, t.length, s.signal_name, s.start_bit, s.width
        s.scale, s."offset", CASE WHEN t.tier = 0 THEN 'base' ELSE t.file END AS source
 FROM sigs s JOIN top t ON t.frame_id = s.frame_id AND t.tier = s.tier AND t.file = s.file
 """
+
+# The layered dictionary as tables of the base dictionary's names, for use in a WITH list.
+LAYERED_TABLES_SQL = f"""
+files AS (
+  SELECT * FROM ({DBC_SIGNALS_SQL})
+), can_messages AS (
+  SELECT frame_id, unnest(arg_max(struct_pack(message_name, length, layer), layer)) FROM (
+    SELECT frame_id, message_name, length, '' AS layer FROM main.can_messages
+    UNION ALL SELECT CAST(regexp_extract(t, {_BO}, 1) AS BIGINT) & 536870911, regexp_extract(t, {_BO}, 2),
+                     CAST(regexp_extract(t, {_BO}, 3) AS INT), file_name
+    FROM {_CLEAN} WHERE regexp_matches(t, {_BO}))
+  GROUP BY frame_id
+), can_signals AS (
+  SELECT s.* EXCLUDE (layer) FROM (
+    SELECT {', '.join(f'"{c}"' for c in ['frame_id', *FULL_SIGNAL_FIELDS])}, '' AS layer FROM main.can_signals
+    UNION ALL SELECT {', '.join(f'"{c}"' for c in ['frame_id', *FULL_SIGNAL_FIELDS])}, file_name FROM files) s
+  JOIN can_messages m ON m.frame_id = s.frame_id AND m.layer = s.layer
+)"""

@@ -4,7 +4,6 @@
 * archive_seats_by_time – seat readings archived by UTC year/month/day
 * fatigue_windows      – one-minute tumbling windows of driver fatigue
 * mileage_incremental  – daily and per-bus mileage recomputed for touched bus-days
-* signal_archive_stream – decoded signals archived by date and message
 * republish_can_signals – decoded frames republished with MQTT bridge headers
 
 Windowed fatigue is kept as per-batch partial sums (sum of statuses, sample
@@ -197,32 +196,6 @@ def mileage_incremental(spark: SparkSession, root: str) -> DataFrame:
     return day_table.read().orderBy("bus_id", "date")
 
 
-# ---- decoded signal archive ----
-
-SIGNAL_ARCHIVE_COLUMNS = ["seq", "bus_id", "timestamp", "date", "can_id", "message_name", "signal_name",
-                          "raw", "value", "label", "unit"]
-
-
-SIGNAL_ARCHIVE_SCHEMA = ("seq bigint, bus_id string, timestamp timestamp, can_id bigint, signal_name string, "
-                         "raw decimal(20,0), value double, label string, unit string, date date, message_name string")
-
-
-def start_signal_archive(frames: DataFrame, dictionary, folder: str, processing_time: str | None = None):
-    """Decode each micro-batch against the broadcast dictionary into an archive of dates and messages."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        values = decode.signal_values(batch, dictionary).withColumn("date", utc_date("timestamp"))
-        write_batch(values.select(*SIGNAL_ARCHIVE_COLUMNS), f"{folder}/archive", batch_id, ["date", "message_name"])
-
-    return start_batches(frames, handle, _checkpoint(folder), processing_time=processing_time)
-
-
-def signal_archive_stream(spark: SparkSession, root: str) -> DataFrame:
-    folder = run_folder(spark, "signal_archive_stream")
-    dictionary = fold_dictionary(read_table(spark, root, "can_messages"), read_table(spark, root, "can_signals"))
-    run_to_end(start_signal_archive(stream_table(spark, root, "can_frames"), dictionary, folder))
-    return read_batches(spark, f"{folder}/archive", SIGNAL_ARCHIVE_SCHEMA, SIGNAL_ARCHIVE_COLUMNS)
-
-
 # ---- republished signals ----
 
 REPUBLISH_COLUMNS = ["seq", "out_topic", "header_keys", "sender", "value", "timestamp"]

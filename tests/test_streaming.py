@@ -36,11 +36,6 @@ def test_fatigue_windows_equal_per_minute(spark, sf):
     assert_matches_sql(jobs.fatigue_windows(spark, sf), sf, ["fatigue_readings"], jobs.FATIGUE_WINDOWS_SQL)
 
 
-def test_signal_archive(spark, sf):
-    assert_matches_sql(jobs.signal_archive_stream(spark, sf), sf, ["can_frames", "can_messages", "can_signals"],
-                       can.SIGNAL_ARCHIVE_SQL)
-
-
 def test_republish_matches_signal_json(spark, sf):
     out = {r.seq: (r.out_topic, r.header_keys, r.sender, r.value) for r in jobs.republish_can_signals(spark, sf).collect()}
     ref = {r.seq: (r.bus_id, r.value) for r in can.signal_json_query(spark, sf).collect()}
