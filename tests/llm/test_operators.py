@@ -282,6 +282,38 @@ def test_every_occurrence_of_a_word_draws_its_own_merges(monkeypatch):
     assert make().encode(text).tolist() == ids.tolist()
 
 
+def test_merges_side_by_side_equal_a_plain_loop(docs):
+    """The loop looks at all neighbours for each merge and asks for the same draws."""
+    pieces = piece_dropout.Pieces(*piece_dropout.load(), 0.2)
+
+    def plain(unit, skips):
+        parts, held, skip, n = ["▁" if c == " " else "\0" if c == "▁" else c for c in unit], set(), next(skips), 0
+        while True:
+            spans = [(pieces.ranks.get(a + b), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+            start = lambda i: sum(map(len, parts[:i]))
+            open_ = [(r, i) for r, i in spans if r is not None and (start(i), r) not in held]
+            if not open_:
+                break
+            rank, i = min(open_)
+            if n == skip:
+                held.add((start(i), rank))
+                skip = next(skips)
+            else:
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            n += 1
+        return [x for p in parts for x in ([pieces.ids[p]] if p in pieces.ids else [
+            pieces.first_byte + b for b in p.replace("\0", "▁").encode()])]
+
+    rows = [(7, "unbelievable  underpinnings,\n\n日本語 ▁é \U0001F600 " + "ab" * 40), (8, ""), (2**63 - 1, " "), *texts(docs)[:20]]
+    rows = [(doc or 0, text or "") for doc, text in rows]
+    ids, ends = pieces.encode_all([text for _, text in rows], [doc for doc, _ in rows])
+    for (doc, text), a, b in zip(rows, ends, ends[1:]):
+        key = int(piece_dropout.mix(np.array([doc], np.uint64) + piece_dropout.mix(np.array([0], np.uint64)))[0]) >> 1
+        units = piece_dropout._UNIT.findall(" " + text) if text else []
+        assert ids[a:b].tolist() == [i for place, unit in enumerate(units) for i in plain(unit, pieces._skips(key, place))]
+        assert pieces.decode(ids[a:b]) == text
+
+
 def test_connect_reaches_what_brute_force_reaches():
     rng = np.random.default_rng(4)
     pool = np.arange(200)
