@@ -21,8 +21,9 @@ MEASURES = ["day_km", "charge_gained", "crowdedness", "avg_fatigue"]
 
 def decoded_battery(frames: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Each bus's battery readings, replays once: seq, bus_id, timestamp, current, voltage and charge."""
-    once = frames.where(F.col("bus_id").isNotNull()).dropDuplicates(["seq"])
-    return decode.signals_wide(once, dictionary, PACK_MESSAGE, ["current", "voltage", "charge"])
+    # Decoded straight from the scan, frames keep all cores busy; replays decode alike and are dropped afterwards.
+    readings = decode.signals_wide(frames.where(F.col("bus_id").isNotNull()), dictionary, PACK_MESSAGE, ["current", "voltage", "charge"])
+    return readings.dropDuplicates(["seq"])
 
 
 def battery_readings(frames: DataFrame, dictionary: Dictionary) -> DataFrame:

@@ -3,8 +3,11 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from evfleet.plans import forecast
+from evfleet.plans.can import base_dictionary
+from evfleet.plans.days import decoded_battery
 from tests.compare import duck
 
 START = datetime(2026, 3, 1, 12, tzinfo=timezone.utc)
@@ -54,3 +57,13 @@ def test_later_readings_do_not_change_forecasts(spark):
     whole, cut = made(days), made(days[:-15])
     assert len(cut) == 25 and cut == {seq: whole[seq] for seq in cut}
     assert whole[80] == pytest.approx(76.0)
+
+
+def test_frames_of_one_file_are_decoded_on_all_cores(spark, sf):
+    # Made-up frames: three readings, each sent twice.
+    frames = spark.range(0, 6, 1, 1).select(
+        (F.col("id") % 3).alias("seq"), F.lit("A").alias("bus_id"), F.lit(START).alias("timestamp"), F.lit(419373301).cast("long").alias("can_id"),
+        F.lit(8).alias("dlc"), F.unhex(F.lit("182EFA57ACFFFFFF")).alias("data"))
+    readings = decoded_battery(frames, base_dictionary(spark, sf))
+    assert "Repartition" in readings._jdf.queryExecution().analyzed().toString()
+    assert sorted(r.seq for r in readings.collect()) == [0, 1, 2]
