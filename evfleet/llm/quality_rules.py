@@ -1,13 +1,13 @@
 """Rule-based quality of documents: counts of words and repetitions, and a likelihood ratio.
 
 The ratio compares two multinomials over hashed n-grams: one counted in trusted
-documents, one in the whole corpus. An n-gram is the first or the last three
-characters of a word, so both spelling and attached symbols count. A document's
-score is the mean log ratio of its n-grams, which does not grow with its length,
-and it passes from ``LEAST_RATIO`` on. Every document is judged alike.
+documents, one in the whole corpus. The n-grams are all runs of three characters
+in a word, so both spelling and attached symbols count. A word's log ratio is the mean
+of its n-grams', and a document's score the mean of its words', so neither grows with length.
+It passes from ``LEAST_RATIO`` on. Every document is judged alike.
 
-Both multinomials cover whole texts and every document, trusted or not. A text is reduced
-to the cells of its n-grams before it meets the trusted ids, so no text is shuffled. NULL and
+Both multinomials cover whole texts and every document, trusted or not. Texts meet the
+trusted ids in one shuffle; they take less room there than their n-grams would. NULL and
 empty texts have no words and fail. Without trusted documents the ratio of every text is about zero.
 Everything is built from DataFrame functions.
 """
@@ -27,18 +27,29 @@ WINDOW_WORDS = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
+#: Words longer than this are cut into n-grams by a pattern, whose time grows with their length alone.
+LONG_WORD = 64
+
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
 def words(text: Column) -> Column:
-    return F.filter(F.split(text, _SPACE), lambda w: w != "")
+    return F.array_remove(F.split(text, _SPACE), "")
+
+
+def ngrams(word: Column) -> Column:
+    """The three characters at every position of a word; a shorter word is one n-gram."""
+    return F.when(F.length(word) <= LONG_WORD, F.transform(
+        F.sequence(F.lit(1), n_ngrams(word)), lambda i: F.substring(word, i, 3))).otherwise(
+        F.regexp_extract_all(word, F.lit("(?s)(?=(...))."), F.lit(1)))
+
+
+def n_ngrams(word: Column) -> Column:
+    return F.greatest(F.lit(1), F.length(word) - 2)
 
 
-def ngrams(found: Column) -> Column:
-    """The cells of the first and last three characters of each word."""
-    cell = lambda part, side: F.pmod(F.xxhash64(part, F.lit(side)), F.lit(CELLS)).cast("int")
-    return F.concat(F.transform(found, lambda w: cell(F.substring(w, 1, 3), 0)),
-                    F.transform(found, lambda w: cell(F.substring(w, -3, 3), 1)))
+def cell(ngram: Column) -> Column:
+    return F.pmod(F.hash(ngram), F.lit(CELLS))
 
 
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -46,15 +57,22 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``trusted`` has one row for each trusted ``doc_id``.
     """
-    reduced = documents.select("doc_id", ngrams(words(F.col("text"))).cast("array<short>").alias("cells"))
-    marked = reduced.join(trusted.select("doc_id", F.lit(1).alias("is_trusted")), "doc_id", "left")
-    counts = (marked.select("is_trusted", F.explode("cells").alias("cell"))
+    # The trusted ids grow with the corpus, so they are never broadcast.
+    ids = trusted.select("doc_id", F.lit(1).alias("is_trusted")).hint("shuffle_hash")
+    word = F.col("word")
+    # Cut into its n-grams, each of which has a single one, a long word counts like many short ones.
+    short = F.when(F.length(word) <= LONG_WORD, F.array(word)).otherwise(ngrams(word))
+    counts = (documents.select("doc_id", "text").join(ids, "doc_id", "left")
+              .select("is_trusted", F.explode(F.split("text", _SPACE)).alias("word")).where("word <> ''")
+              .select("is_trusted", F.explode(short).alias("word"))
+              .select("is_trusted", "word", F.explode(F.sequence(F.lit(1), n_ngrams(word))).alias("start"))
+              .select("is_trusted", cell(F.substring(word, F.col("start"), F.lit(3))).alias("cell"))
               .groupBy("cell").agg(F.count("cell").alias("n"), F.count("is_trusted").alias("good")))
-    cells = documents.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell")).join(counts, "cell", "left")
+    every = documents.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell")).join(counts, "cell", "left")
     share = lambda c, total: (F.coalesce(c, F.lit(0)) + 1) / (F.coalesce(total, F.lit(0)) + CELLS)
     rows = F.array_sort(F.collect_list(F.struct("cell", "n", "good")))
     ratio = lambda r: F.log(share(r["good"], F.col("all_good")) / share(r["n"], F.col("all_n")))
-    return (cells.agg(rows.alias("rows"), F.sum("n").alias("all_n"), F.sum("good").alias("all_good"))
+    return (every.agg(rows.alias("rows"), F.sum("n").alias("all_n"), F.sum("good").alias("all_good"))
             .select(F.transform("rows", ratio).alias("ratios")))
 
 
@@ -93,18 +111,18 @@ def judge(documents: DataFrame, ratios: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     # A constant array of CELLS numbers.
     table = F.split(F.lit(",".join(f"{x:.6g}" for x in ratios.first()["ratios"])), ",").cast("array<double>")
-    total = F.aggregate("cells", F.lit(0.0), lambda a, c: a + F.get(table, c))
+    of_word = lambda w: F.aggregate(ngrams(w), F.lit(0.0), lambda a, g: a + F.get(table, cell(g)))
+    total = F.aggregate("words", F.lit(0.0), lambda a, w: a + of_word(w) / n_ngrams(w))
     counted = (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
         .withColumn("words", words(F.col("text")))
         .select(
             "doc_id", F.size("words").cast("long").alias("n_words"),
-            F.length(F.regexp_replace("text", _SPACE, "")).cast("long").alias("word_chars"),
-            (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+            F.length(F.translate("text", " \t\n\v\f\r", "")).cast("long").alias("word_chars"),
+            F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
             _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _let(F.transform("words", lambda w: F.xxhash64(w)), _repeated_words).cast("long").alias("n_repeat_words"),
-            ngrams(F.col("words")).alias("cells"))
-        .withColumn("ratio", F.when(F.size("cells") > 0, total / F.size("cells")).otherwise(0.0)).drop("cells")
+            F.when(F.size("words") > 0, total / F.size("words")).otherwise(0.0).alias("ratio"))
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))

@@ -1,5 +1,6 @@
 """The corpus operators on small invented rows: against brute force, round trips, and odd input."""
 
+import math
 import os
 import random
 import re
@@ -8,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from evfleet.llm import (
     decontaminate, hash_ring, jaccard_join, license_scan, line_templates, piece_dropout, ppm_score,
@@ -151,6 +153,24 @@ def test_quality_rules_equal_brute_force(docs, spark, empty):
     assert quality_rules.judge(empty, quality_rules.log_ratios(empty, trusted)).count() == 0
 
 
+def test_quality_ratio_counts_every_position(spark):
+    # Made-up words: the second text differs from the first only in the middle, the last has long words.
+    long_word = "é\U0001F600xy" * 30
+    rows = [(1, "straight on of I"), (2, "strxight on of I"), (3, f"{long_word} {long_word[:65]}\tstraight"), (4, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    grams = {i: [[w[k:k + 3] for k in range(max(1, len(w) - 2))] for w in (text or "").split()] for i, text in rows}
+    pieces = spark.createDataFrame([(g,) for g in {g for ws in grams.values() for w in ws for g in w}], "g string")
+    cells = {r["g"]: r["cell"] for r in pieces.select("g", quality_rules.cell(F.col("g")).alias("cell")).collect()}
+    every = Counter(cells[g] for ws in grams.values() for w in ws for g in w)
+    good = Counter(cells[g] for i in (1, 3) for w in grams[i] for g in w)
+    share = lambda counts, g: (counts[cells[g]] + 1) / (counts.total() + quality_rules.CELLS)
+    mean = lambda values: sum(values) / len(values) if values else 0.0
+    expected = {i: mean([mean([math.log(share(good, g) / share(every, g)) for g in w]) for w in ws]) for i, ws in grams.items()}
+    ratios = quality_rules.log_ratios(frame, spark.createDataFrame([(1,), (3,)], "doc_id long"))
+    got = {r["doc_id"]: r["ratio"] for r in quality_rules.judge(frame, ratios).collect()}
+    assert got == pytest.approx(expected, abs=1e-5) and got[1] > got[2]
+
+
 def test_license_notices(spark, empty):
     rows = [(1, "Released under the MIT License.\nmore"), (2, "licensed under the apache-license, version 2.0"), (3, None),
             (4, "mit\nlicense mit license"), (5, "the license of the work")]
