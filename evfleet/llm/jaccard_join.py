@@ -9,15 +9,20 @@ The join divides the metric space around pivots and works region by region:
    In one global order of all shingles, two linked documents have m shingles in
    common among the first ``size - ceil(0.75 * size) + m`` of either. Documents
    that share fewer than m with any others leave. All that hold one shingle go
-   to the region of one pivot, the least of them, so every link lies inside a
-   region. The order puts shingles that many documents have last, by a table of
+   to the region of one pivot, the least of them. A document in r regions stays
+   in those where it has m / r of its shingles or more: two linked ones have as
+   many in common in one region at least, so every link lies inside a region.
+   The order puts shingles that many documents have last, by a table of
    frequencies over the corpus.
 2. *Stars.* Every member's exact distance to its pivot is computed. Members
    within 1/4 link to it; others may link to a few landmarks of the region.
 3. *Boundaries.* A member still open is compared with all others whose distance
    to the pivot differs from its own by 1/4 at most, since by the triangle
-   inequality it cannot link to any other. Both sides are cut into blocks, so a
-   task holds a bounded number of sets, and stops when its sets are connected.
+   inequality it cannot link to any other. Small regions do so at once. In large
+   ones both sides are cut into blocks, so a task holds a bounded number of sets,
+   and stops when its sets are connected.
+
+Regions get their members as texts, which are about half as long as their sets.
 
 Links found this way need not be all pairs, but connect the same documents.
 Documents with equal sets count as one throughout, so exact copies cost
@@ -31,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evfleet.llm.components import components
@@ -45,6 +50,8 @@ RADIUS = 0.25
 LOAD_BITS, PART_BITS = 20, 14
 #: A document compares its first shingles with others' on this share of its set beyond the least number.
 MORE_SHARE = 0.04
+#: Ids of documents in regions are marked in a bitmap of 2**MARK_BITS bits (4 MB), in blocks of 2**15.
+MARK_BITS = 25
 #: Members of a region that one task compares with their pivot, and with each other; landmarks of a region.
 STAR_MEMBERS, BLOCK_MEMBERS, LANDMARKS = 2000, 250, 8
 #: Shingles are joined in this many parts, one after another, which bounds the disk that their shuffles hold at once.
@@ -140,17 +147,6 @@ def _pairs(rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes)], ["shingle", "node"])
 
 
-def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes, kept, sets = batch["node"].to_pylist(), [], []
-        for i, found in _sets(batch["text"]):
-            if _set_id(found) == nodes[i]:
-                kept.append(nodes[i])
-                sets.append(np.sort(found.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                                         ["node", "found"])
-
-
 def _common(one: np.ndarray, other: np.ndarray) -> int:
     """Elements that two sorted arrays without repeats share."""
     both = np.concatenate([one, other])
@@ -162,30 +158,45 @@ def _linked(size: int, other: int, common: int) -> bool:
     return 100 * common >= 75 * (size + other - common)
 
 
+def _star_rows(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
+        ["pivot", "node", "distance", "link"])
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distance of each member to its region's pivot, and the set that it links to: the pivot or a landmark.
 
     A share of a region comes with the pivot (rank 0) and the landmarks (rank 1) ahead of other members.
+    Of regions that come whole, the rows are all links that connect their members, and no others.
     """
-    center, landmarks = np.zeros(0, np.int64), []
+    pivot, center, landmarks, members = 0, np.zeros(0, np.uint64), [], []
+
+    def among_members() -> list[tuple]:
+        seekers = [m[:3] for m in members if not m[3]] if len(members) > 1 else []
+        return [(pivot, a, None, b) for a, b in connect(seekers, members)]
+
     for batch in batches:
         out = []
-        for p, node, rank, own, found in zip(*(batch[c].to_pylist() for c in ("pivot", "node", "rank", "own")),
-                                             batch["found"], strict=True):
-            found = np.asarray(found.values)
+        columns = [batch[c].to_pylist() for c in ("pivot", "node", "rank", "own", "whole")]
+        for i, found in _sets(batch["text"]):
+            p, node, rank, own, whole = (c[i] for c in columns)
             if rank == 0:
-                center, landmarks = found, []
+                out += among_members()
+                pivot, center, landmarks, members = p, found, [], []
                 continue
             common = _common(center, found)
+            distance = 1 - common / (len(center) + len(found) - common)
             link = p if _linked(len(center), len(found), common) else next(
                 (n for n, x in landmarks if _linked(len(x), len(found), _common(x, found))), None)
             if rank == 1 and link is not None:
                 landmarks.append((node, found))
-            if own:
-                out.append((p, node, 1 - common / (len(center) + len(found) - common), link))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in out], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
-            ["pivot", "node", "distance", "link"])
+            if whole:
+                members.append((node, distance, found, link is not None))
+            if own and not (whole and link is None):
+                out.append((p, node, distance, link))
+        yield _star_rows(out)
+    yield _star_rows(among_members())
 
 
 def connect(seekers: list[tuple[int, float, np.ndarray]],
@@ -227,9 +238,9 @@ def connect(seekers: list[tuple[int, float, np.ndarray]],
 def _join_block(key: tuple, groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seekers, members = [], []
     for batch in groups:
-        for node, distance, is_open, seeks, found in zip(
-                *(batch[c].to_pylist() for c in ("node", "distance", "open", "seeks")), batch["found"], strict=True):
-            found = np.asarray(found.values)
+        columns = [batch[c].to_pylist() for c in ("node", "distance", "open", "seeks")]
+        for i, found in _sets(batch["text"]):
+            node, distance, is_open, seeks = (c[i] for c in columns)
             if seeks:
                 seekers.append((node, distance, found))
             else:
@@ -248,16 +259,42 @@ def _held_by_several(rows: DataFrame) -> DataFrame:
     return rows.join(_shared_shingles(rows), "shingle").select("shingle", "node")
 
 
-def _with_enough(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The rows of sets that have as many shared shingles left as a link needs.
+def _least_common() -> Column:
+    """How many of its first shingles a set of ``n_shingles`` shares with any that it links to, at least.
 
     The smaller of two linked sets has at least 3/4 of the larger one's size.
     """
-    least = F.greatest(F.lit(1), F.floor(0.75 * MORE_SHARE * F.col("n_shingles") - 1))
-    enough = rows.groupBy("node").agg(F.count("shingle").alias("held")).join(sizes, "node").where(F.col("held") >= least)
+    return F.greatest(F.lit(1), F.floor(0.75 * MORE_SHARE * F.col("n_shingles") - 1))
+
+
+def _with_enough(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows of sets that have as many shared shingles left as a link needs."""
+    enough = rows.groupBy("node").agg(F.count("shingle").alias("held")).join(sizes, "node").where(F.col("held") >= _least_common())
     return rows.join(enough.select("node"), "node")
 
 
+def _region_members(shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``pivot, node``: the members of each region but its pivot, from the shared ``shingle, node``.
+
+    What two linked sets share is spread over the regions of either, so one region has its part or more.
+    """
+    held = shared.join(_shared_shingles(shared), "shingle").groupBy("node", "pivot").agg(F.count("shingle").alias("held"))
+    regions = F.count("pivot").over(Window.partitionBy("node"))
+    return (held.withColumn("regions", regions).join(sizes, "node")
+            .where((F.col("held") * F.col("regions") >= _least_common()) & (F.col("node") != F.col("pivot")))
+            .select("pivot", "node"))
+
+
+def _marked(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose id is in ``chosen``, and few others, without a shuffle of their texts."""
+    mark = F.xxhash64("doc_id").bitwiseAND((1 << MARK_BITS) - 1)
+    block, bit = F.shiftright(mark, 15).alias("block"), mark.bitwiseAND((1 << 15) - 1).alias("bit")
+    maps = chosen.select(block, bit).repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", (F.shiftright("bit", 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (documents.select("*", block, bit).join(F.broadcast(maps), "block")
+            .where(F.getbit(byte, F.col("bit").bitwiseAND(7).cast("int")) == 1).drop("block", "bit", "bits"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents``.
 
@@ -287,35 +324,34 @@ def _groups(documents: DataFrame) -> DataFrame:
     parts = [firsts.where(F.pmod(F.xxhash64("shingle"), F.lit(PARTS)) == n) for n in range(PARTS)]
     shared = tables.keep(*map(_held_by_several, parts))
     tables.drop(firsts)
-    shared = tables.keep(_held_by_several(_with_enough(shared, sizes)))
-    shared = tables.keep(_with_enough(shared, sizes))
-    members = tables.keep(shared.join(_shared_shingles(shared), "shingle").where("node <> pivot")
-                          .select("pivot", "node").distinct())
+    for narrowed in (lambda rows: _held_by_several(_with_enough(rows, sizes)), lambda rows: _with_enough(rows, sizes)):
+        before, shared = shared, tables.keep(narrowed(shared))
+        tables.drop(before)
+    members = tables.keep(_region_members(shared, sizes))
+    tables.drop(shared)
     own = members.groupBy("pivot").agg(F.count("node").alias("size"))
     involved = members.select("node").union(own.select("pivot")).distinct()
-    chosen = ids.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(involved, "node")
-    sets = tables.keep(documents.join(chosen, "doc_id").select("node", "text")
-                       .mapInArrow(_chosen_sets, "node long, found array<long>").dropDuplicates(["node"]))
+    chosen = tables.keep(ids.join(involved, "node").groupBy("node").agg(F.min(F.struct("doc_id", "copy")).alias("row"))
+                         .select("node", "row.*"))
+    texts = tables.keep(_marked(documents, chosen).join(chosen, ["doc_id", "copy"])
+                        .dropDuplicates(["doc_id", "copy"]).select("node", "text"))
 
     # Stars: a region's pivot and landmarks go ahead of each share of its members.
-    shares = F.ceil(F.col("size") / STAR_MEMBERS).cast("int")
+    shares = F.ceil(F.col("size") / STAR_MEMBERS).cast("int").alias("shares")
+    whole = (F.col("size") <= BLOCK_MEMBERS).alias("whole")
     placed = members.join(own, "pivot").select(
-        "pivot", "node", shares.alias("shares"), F.pmod(F.xxhash64("node"), shares).cast("int").alias("home"),
-        F.when(F.pmod(F.xxhash64("pivot", "node"), F.ceil(F.col("size") / LANDMARKS)) == 0, 1).otherwise(2).alias("rank"))
+        "pivot", "node", whole, shares, F.pmod(F.xxhash64("node"), shares).cast("int").alias("home"),
+        F.when(F.pmod(F.xxhash64("pivot", "node"), F.ceil(F.col("size") / LANDMARKS)) == 0, 1).otherwise(2).alias("rank")
+    ).union(own.select("pivot", "pivot", whole, shares, F.lit(0), F.lit(0)))
     everywhere = F.sequence(F.lit(0), F.col("shares") - 1)
-    dealt = (
-        placed.select("pivot", "node", "rank", "home", F.explode(
-            F.when(F.col("rank") == 1, everywhere).otherwise(F.array("home"))).alias("share"))
-        .union(own.select("pivot", F.col("pivot").alias("node"), F.lit(0), F.lit(0), F.explode(
-            F.sequence(F.lit(0), shares - 1))))
-    )
     stars = tables.keep(
-        dealt.join(sets, "node")
-        .select("pivot", "node", "share", "rank", (F.col("home") == F.col("share")).alias("own"), "found")
+        placed.join(texts, "node")
+        .withColumn("share", F.explode(F.when(F.col("rank") < 2, everywhere).otherwise(F.array("home"))))
+        .select("pivot", "node", "share", "rank", (F.col("home") == F.col("share")).alias("own"), "whole", "text")
         .repartition("pivot", "share").sortWithinPartitions("pivot", "share", "rank", "node")
         .mapInArrow(_measure, "pivot long, node long, distance double, link long"))
 
-    # Boundaries: open members seek among all whose distance allows a link.
+    # Boundaries: open members of large regions seek among all whose distance allows a link.
     is_open = F.col("link").isNull()
     reach = (stars.groupBy("pivot").agg(
         F.min(F.when(is_open, F.col("distance"))).alias("low"), F.max(F.when(is_open, F.col("distance"))).alias("high"),
@@ -329,7 +365,8 @@ def _groups(documents: DataFrame) -> DataFrame:
     columns = ("pivot", "node", "distance", "open")
     pairs = left.select(*columns, F.lit(False).alias("seeks"), block("blocks").alias("i"), every("open_blocks").alias("j")).union(
         left.where("open").select(*columns, F.lit(True), every("blocks"), block("open_blocks")))
-    near = tables.keep(pairs.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(_join_block, "a long, b long"))
+    near = tables.keep(pairs.join(texts, "node").groupBy("pivot", "i", "j").applyInArrow(_join_block, "a long, b long"))
+    tables.drop(texts)
     edges = stars.where("link IS NOT NULL").select(F.col("link").alias("a"), F.col("node").alias("b")).union(near)
 
     # Components of sets, named by the least id in them. Ids that repeat connect nothing.

@@ -1,5 +1,6 @@
 """The corpus operators on small invented rows: against brute force, round trips, and odd input."""
 
+import glob
 import math
 import os
 import random
@@ -8,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from evfleet.llm import (
     decontaminate, hash_ring, jaccard_join, license_scan, line_templates, piece_dropout, ppm_score,
     quality_classifier, quality_rules, url_filter,
 )
+from evfleet.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, row string, node long"
 
@@ -75,6 +78,47 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert len([i for i, _ in texts(kept) if i and 100 <= i < 112]) == len({c for (i, _), c in zip(rows, label) if 100 <= i < 112})
 
 
+def test_near_duplicates_in_regions_of_many_blocks(spark, monkeypatch):
+    """Chains of texts around shared passages, with regions cut into shares and blocks of a few members."""
+    for name, value in (("STAR_MEMBERS", 9), ("BLOCK_MEMBERS", 4), ("LANDMARKS", 2)):
+        monkeypatch.setattr(jaccard_join, name, value)
+    rng = random.Random(11)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    rows = []
+    for family in range(3):
+        words = [word() for _ in range(160)]
+        for k in range(20):
+            at, n = rng.randrange(125), rng.randint(8, 26)
+            words[at:at + n] = [word() for _ in range(n)]
+            rows.append((family * 100 + k * 7 % 20, " ".join(words)))
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    label = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                label = {i: min(label[a], label[b]) if x in (label[a], label[b]) else x for i, x in label.items()}
+    assert 3 < len(set(label.values())) < 40
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == label
+
+
+def test_near_duplicates_keep_no_texts_or_shingles(spark, docs):
+    """What is left in the work folder does not grow with the length of the texts."""
+    files = lambda: set(glob.glob(f"{checkpoint_root(spark)}/near_duplicates/**/*.parquet", recursive=True))
+    before = files()
+    jaccard_join.near_duplicates(docs).count()
+    left = {name for file in files() - before for name in pq.read_schema(file).names}
+    assert "n_shingles" in left and not left & {"text", "found", "shingle"}
+
+
+def test_sets_leave_regions_where_they_share_too_little(spark):
+    """Sets of 400 shingles link with 11 in common or more; 2 and 3 share 12 with each other, and 1 with set 1."""
+    shared = [(s, n) for s in range(12) for n in (2, 3)] + [(50, 1), (50, 2), (51, 1), (51, 3)]
+    sizes = spark.createDataFrame([(n, 400) for n in (1, 2, 3)], "node long, n_shingles long")
+    members = jaccard_join._region_members(spark.createDataFrame(shared, "shingle long, node long"), sizes)
+    assert [tuple(r) for r in members.collect()] == [(2, 3)]
+
+
 def test_near_duplicates_with_repeated_ids(spark):
     rng = random.Random(8)
     a, b, c = (prose(rng, 50) for _ in range(3))
